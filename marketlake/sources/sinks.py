@@ -6,8 +6,9 @@ cluster's shared ``spark.checkpoint.dir``, one per source root, so that two
 sources never mix their outputs. On a local master with no checkpoint folder a
 fresh temporary folder is used, as in tests.
 
-Writes replace partitions dynamically: re-running a job replaces what that job
-wrote for the same partitions and leaves the others alone.
+Partitioned writes replace partitions dynamically: re-running a job replaces
+what it wrote for the same partitions and leaves the others alone. A full
+publication replaces the whole table.
 """
 
 from __future__ import annotations
@@ -16,9 +17,10 @@ import hashlib
 import os
 import tempfile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
-LAKE_ROOT_CONF = "marketlake.lake.root"
+LAKE_ROOT_CONF = "spark.marketlake.lake.root"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -52,17 +54,29 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: list[str] | tuple[str, ...] = (),
-    mode: str = "overwrite",
-) -> None:
-    """Write ``df`` as Parquet; with partitions, overwrite only those present in ``df``."""
-    writer = df.write.mode(mode)
+    replace: str = "partitions",
+) -> int:
+    """Write ``df`` as Parquet and return the number of rows written.
+
+    ``replace="partitions"`` overwrites only the partitions present in ``df``;
+    ``replace="table"`` replaces the whole table; ``replace="none"`` appends.
+    The row count is observed during the write, so it costs no extra pass.
+    """
+    obs = Observation()
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    mode = "append" if replace == "none" else "overwrite"
+    writer = observed.write.mode(mode)
     if partition_by:
-        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", "dynamic")
+        writer = writer.partitionBy(*partition_by)
+        overwrite_mode = "dynamic" if replace == "partitions" else "static"
+        writer = writer.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path)
+    return int(obs.get.get("rows", 0))
 
 
-def read_back(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read a table this library wrote; ``schema`` keeps partition column types exact."""
     reader = spark.read
-    if schema:
+    if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)

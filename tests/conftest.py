@@ -24,7 +24,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
-        .config("marketlake.lake.root", os.path.join(scratch, "lake"))
+        .config("spark.marketlake.lake.root", os.path.join(scratch, "lake"))
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
