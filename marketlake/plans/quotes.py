@@ -37,6 +37,86 @@ FROM k WHERE rn = 1
 """
 
 
+# Current regular-session bars as a DuckDB common table expression named bars.
+_BARS_CTE = """
+WITH q AS (
+  SELECT *, CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                 THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS day
+  FROM quotes
+), v AS (
+  SELECT ticker, day, data.open AS open, data.high AS high, data.low AS low, data.close AS close,
+         data.volume AS volume,
+         row_number() OVER (PARTITION BY ticker, day ORDER BY loaded_at DESC, _id DESC) AS rn
+  FROM q WHERE ticker IS NOT NULL AND data IS NOT NULL AND data.is_extended_hours = false
+    AND day IS NOT NULL
+), bars AS (SELECT * EXCLUDE (rn) FROM v WHERE rn = 1),
+rets AS (
+  SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY day) AS prev_close FROM bars
+)
+"""
+
+# Reference SQL for the daily returns.
+DAILY_RETURNS_SQL = _BARS_CTE + """
+SELECT ticker, day, close, prev_close,
+       CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS daily_return
+FROM rets
+"""
+
+# Reference SQL for the twenty-bar moving average.
+MOVING_AVERAGE_CLOSE_SQL = _BARS_CTE + """
+SELECT ticker, day,
+  avg(close) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma20,
+  CAST(count(close) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS INTEGER) AS bars
+FROM bars
+"""
+
+# Reference SQL for the monthly bars.
+MONTHLY_QUOTE_BARS_SQL = _BARS_CTE + """
+SELECT ticker, date_trunc('month', day)::DATE AS month_start,
+  arg_min(open, day) FILTER (WHERE open IS NOT NULL) AS open,
+  max(high) AS high, min(low) AS low,
+  arg_max(close, day) FILTER (WHERE close IS NOT NULL) AS close,
+  CAST(sum(volume) AS BIGINT) AS volume, CAST(count(*) AS INTEGER) AS days
+FROM bars GROUP BY 1, 2
+"""
+
+# Reference SQL for the monthly volatility of log returns.
+MONTHLY_VOLATILITY_SQL = _BARS_CTE + """
+SELECT ticker, date_trunc('month', day)::DATE AS month_start,
+  CAST(count(lr) AS INTEGER) AS returns,
+  CASE WHEN count(lr) >= 2 THEN stddev_samp(lr) END AS volatility
+FROM (SELECT *, CASE WHEN close > 0 AND prev_close > 0 THEN ln(close / prev_close) END AS lr FROM rets)
+GROUP BY 1, 2
+"""
+
+# Reference SQL for the five largest absolute daily moves per day.
+TOP_MOVERS_DAILY_SQL = _BARS_CTE + """
+SELECT day, CAST(rnk AS INTEGER) AS rank, ticker, daily_return FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY abs(daily_return) DESC, ticker) AS rnk
+  FROM (SELECT ticker, day, CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS daily_return FROM rets)
+  WHERE daily_return IS NOT NULL)
+WHERE rnk <= 5
+"""
+
+# Reference SQL for the maximum drawdown per ticker.
+MAX_DRAWDOWN_SQL = _BARS_CTE + """
+, p AS (
+  SELECT ticker, day, close,
+         max(close) OVER (PARTITION BY ticker ORDER BY day ROWS UNBOUNDED PRECEDING) AS peak
+  FROM bars WHERE close > 0
+), d AS (SELECT *, 1 - close / peak AS dd FROM p),
+t AS (
+  SELECT ticker, max(dd) AS max_drawdown, arg_min(day, day) FILTER (WHERE dd = mx) AS trough_day,
+         arg_min(peak, day) FILTER (WHERE dd = mx) AS tp
+  FROM (SELECT *, max(dd) OVER (PARTITION BY ticker) AS mx FROM d) GROUP BY ticker
+)
+SELECT t.ticker, t.max_drawdown,
+  (SELECT min(day) FROM d WHERE d.ticker = t.ticker AND d.day <= t.trough_day AND d.close = t.tp) AS peak_day,
+  t.trough_day
+FROM t
+"""
+
+
 def bar_versions(quotes: DataFrame) -> DataFrame:
     """Quote rows that identify a bar: ticker, valid day and session kind present."""
     return quotes.select(

@@ -27,6 +27,31 @@ SELECT symbol, period_start, strongBuy, buy, hold, sell, strongSell, versions FR
 """
 
 
+# Reference SQL for the consensus score.
+RECOMMENDATION_CONSENSUS_SQL = """
+WITH d AS (""" + DEDUPE_RECOMMENDATIONS_SQL + """), c AS (
+  SELECT symbol, period_start, coalesce(strongBuy, 0) AS sb, coalesce(buy, 0) AS b,
+         coalesce(hold, 0) AS h, coalesce(sell, 0) AS s, coalesce(strongSell, 0) AS ss FROM d)
+SELECT symbol, period_start, CAST(sb + b + h + s + ss AS INTEGER) AS analysts,
+  CASE WHEN sb + b + h + s + ss <> 0 THEN (2 * sb + b - s - 2 * ss) / (sb + b + h + s + ss) END AS consensus
+FROM c
+"""
+
+# Reference SQL for the month-over-month changes.
+RECOMMENDATION_CHANGES_SQL = """
+WITH d AS (""" + DEDUPE_RECOMMENDATIONS_SQL + """), c AS (
+  SELECT symbol, period_start,
+    coalesce(strongBuy, 0) + coalesce(buy, 0) AS bs, coalesce(sell, 0) + coalesce(strongSell, 0) AS ss,
+    lag(period_start) OVER (PARTITION BY symbol ORDER BY period_start) AS prev_period,
+    lag(coalesce(strongBuy, 0) + coalesce(buy, 0)) OVER (PARTITION BY symbol ORDER BY period_start) AS pb,
+    lag(coalesce(sell, 0) + coalesce(strongSell, 0)) OVER (PARTITION BY symbol ORDER BY period_start) AS ps
+  FROM d)
+SELECT symbol, period_start, prev_period, CAST(bs - pb AS INTEGER) AS buy_side_change,
+       CAST(ss - ps AS INTEGER) AS sell_side_change
+FROM c WHERE prev_period IS NOT NULL
+"""
+
+
 def latest_counts(recommendations: DataFrame) -> DataFrame:
     """Latest analyst counts per (symbol, period_start), with the number of versions."""
     rows = recommendations.select(

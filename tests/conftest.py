@@ -55,6 +55,10 @@ def scratch_dir() -> str:
 
 
 def _norm(v):
+    import datetime as dt
+
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
@@ -69,6 +73,24 @@ def normalise(rows) -> list[tuple]:
     return sorted(out, key=lambda r: tuple((x is not None, str(x)) for x in r))
 
 
+def _sort_key(r):
+    return tuple((x is not None, str(round(x, 6)) if isinstance(x, float) else str(x)) for x in r)
+
+
+def assert_same_rows(got, want, rel=1e-9, abs_tol=1e-12):
+    """Compare two row bags, ignoring order; floats compare within a tolerance."""
+    g = sorted(([_norm(v) for v in r] for r in got), key=_sort_key)
+    w = sorted(([_norm(v) for v in r] for r in want), key=_sort_key)
+    assert len(g) == len(w), f"{len(g)} rows, expected {len(w)}"
+    for a, b in zip(g, w):
+        assert len(a) == len(b)
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, (float, int)):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=abs_tol), (a, b)
+            else:
+                assert x == y, (a, b)
+
+
 def duckdb_rows(root: str, tables: list[str], sql: str) -> list[tuple]:
     import duckdb
 
