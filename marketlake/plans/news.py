@@ -12,6 +12,92 @@ from marketlake.operators.timeseries import top_k_per_group
 from marketlake.sources.tables import read_table
 
 
+# News rows with typed document fields, and one row per article, as DuckDB CTEs r and a.
+_ARTICLES_CTE = """
+WITH r AS (
+  SELECT _id, request_ticker, loaded_at,
+    CASE WHEN json_valid(doc) AND json_type(doc::JSON, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(doc, '$.id') AS BIGINT) END AS article_id,
+    CASE WHEN json_valid(doc) AND json_type(doc::JSON, '$.datetime') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(doc, '$.datetime') AS BIGINT) END AS epoch,
+    CASE WHEN json_valid(doc) AND json_type(doc::JSON, '$.headline') = 'VARCHAR' THEN json_extract_string(doc, '$.headline') END AS headline,
+    CASE WHEN json_valid(doc) AND json_type(doc::JSON, '$.source') = 'VARCHAR' THEN json_extract_string(doc, '$.source') END AS source,
+    CASE WHEN json_valid(doc) AND json_type(doc::JSON, '$.related') = 'VARCHAR' THEN json_extract_string(doc, '$.related') END AS related
+  FROM news
+), a AS (
+  SELECT article_id, any_value(epoch) AS epoch, any_value(headline) AS headline,
+         any_value(source) AS source, any_value(related) AS related
+  FROM r WHERE article_id IS NOT NULL GROUP BY article_id
+)
+"""
+
+# Reference SQL for one row per article.
+DEDUPE_NEWS_SQL = _ARTICLES_CTE + """
+, f AS (
+  SELECT *, row_number() OVER (PARTITION BY article_id ORDER BY loaded_at, _id) AS rn,
+         count(*) OVER (PARTITION BY article_id) AS fetches,
+         min(loaded_at) OVER (PARTITION BY article_id) AS first_loaded_at
+  FROM r WHERE article_id IS NOT NULL
+), t AS (
+  SELECT article_id, list_sort(list(DISTINCT request_ticker)) AS request_tickers
+  FROM r WHERE article_id IS NOT NULL GROUP BY article_id
+)
+SELECT f.article_id, to_timestamp(epoch) AS published_at, headline, source, fetches,
+       t.request_tickers, first_loaded_at
+FROM f JOIN t USING (article_id) WHERE rn = 1
+"""
+
+_TICKER_DAYS = """
+, td AS (
+  SELECT article_id, CAST(to_timestamp(epoch) AS DATE) AS day,
+    unnest(list_distinct(list_filter(list_transform(string_split(coalesce(related, ''), ','),
+                                                    lambda x: trim(x, ' ')), lambda x: x <> ''))) AS ticker
+  FROM a WHERE epoch IS NOT NULL
+), ndc AS (SELECT ticker, day, count(DISTINCT article_id) AS articles FROM td GROUP BY ticker, day)
+"""
+
+# Reference SQL for distinct articles per ticker and day.
+NEWS_DAILY_COUNTS_SQL = _ARTICLES_CTE + _TICKER_DAYS + "SELECT * FROM ndc"
+
+# Reference SQL for the whole-word headline search for 'earnings'.
+NEWS_HEADLINE_SEARCH_SQL = _ARTICLES_CTE + """
+SELECT article_id, headline FROM a
+WHERE regexp_matches(lower(headline), '(^|[^\\p{L}\\p{Nd}])earnings([^\\p{L}\\p{Nd}]|$)')
+"""
+
+# Reference SQL for monthly headline word counts.
+NEWS_KEYWORD_COUNTS_SQL = _ARTICLES_CTE + """
+, w AS (
+  SELECT article_id, strftime(CAST(to_timestamp(epoch) AS DATE), '%Y-%m') AS month,
+    unnest(list_filter(regexp_split_to_array(lower(headline), '[^\\p{L}\\p{Nd}]+'), lambda x: x <> '')) AS term
+  FROM a WHERE epoch IS NOT NULL AND headline IS NOT NULL
+)
+SELECT month, term, count(*) AS occurrences, count(DISTINCT article_id) AS articles FROM w GROUP BY month, term
+"""
+
+# Reference SQL for the three busiest sources per month.
+NEWS_TOP_SOURCES_SQL = _ARTICLES_CTE + """
+SELECT month, CAST(rnk AS INTEGER) AS rank, source, articles FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY articles DESC, source) AS rnk FROM (
+    SELECT strftime(CAST(to_timestamp(epoch) AS DATE), '%Y-%m') AS month, source, count(*) AS articles
+    FROM a WHERE epoch IS NOT NULL AND source IS NOT NULL GROUP BY 1, 2))
+WHERE rnk <= 3
+"""
+
+# Reference SQL for news volume next to social mentions.
+NEWS_SENTIMENT_DAILY_SQL = _ARTICLES_CTE + _TICKER_DAYS + """
+, sm AS (
+  SELECT company AS ticker, day, CAST(sum(mention) AS BIGINT) AS mention FROM (
+    SELECT company, mention,
+      CASE WHEN regexp_matches(atTime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)')
+           THEN TRY_CAST(substr(atTime, 1, 10) AS DATE) END AS day
+    FROM social_sentiments)
+  WHERE company IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(ndc.ticker, sm.ticker) AS ticker, coalesce(ndc.day, sm.day) AS day,
+  coalesce(ndc.articles, 0) AS articles, sm.mention
+FROM ndc FULL OUTER JOIN sm ON ndc.ticker = sm.ticker AND ndc.day = sm.day
+"""
+
+
 def article_rows(news: DataFrame) -> DataFrame:
     """Every news row with the article's key fields read from its document."""
     doc = F.try_parse_json(F.col("doc"))
