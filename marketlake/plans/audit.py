@@ -11,6 +11,113 @@ from marketlake.functions.json import json_long
 from marketlake.sources.tables import RAW_TABLES, read_table
 
 
+_DAY = """CASE WHEN regexp_matches(atTime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)')
+              THEN TRY_CAST(substr(atTime, 1, 10) AS DATE) END"""
+
+# Reference SQL for ids stored more than once.
+DUPLICATE_RECORD_REPORT_SQL = """
+SELECT _id, count(*) AS copies FROM social_sentiments GROUP BY _id HAVING count(*) > 1
+"""
+
+# Reference SQL for observations loaded under several ids.
+RELOAD_OVERLAP_REPORT_SQL = """
+SELECT company, atTime, media, count(DISTINCT _id) AS ids, count(*) AS rows, count(DISTINCT run_id) AS runs
+FROM social_sentiments
+WHERE company IS NOT NULL AND atTime IS NOT NULL AND media IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT _id) > 1
+"""
+
+# Reference SQL for lateness per event month.
+LATE_ARRIVALS_REPORT_SQL = """
+SELECT strftime(day, '%Y-%m') AS month, count(*) AS rows,
+  CAST(count(*) FILTER (WHERE CAST(loaded_at AS DATE) - day > 7) AS BIGINT) AS late_rows,
+  CAST(max(CAST(loaded_at AS DATE) - day) AS INTEGER) AS max_delay_days
+FROM (SELECT *, """ + _DAY + """ AS day FROM social_sentiments) WHERE day IS NOT NULL
+GROUP BY 1
+"""
+
+# Reference SQL for the daily-versus-monthly consistency check.
+ROLLUP_CONSISTENCY_CHECK_SQL = """
+WITH s AS (
+  SELECT *, strftime(day, '%Y-%m') AS month FROM (
+    SELECT *, """ + _DAY + """ AS day FROM social_sentiments) WHERE day IS NOT NULL
+), d AS (
+  SELECT company, media, month, CAST(sum(o) AS BIGINT) AS daily_observations,
+         CAST(sum(m) AS BIGINT) AS daily_mention
+  FROM (SELECT company, media, month, day, count(DISTINCT _id) AS o, sum(mention) AS m
+        FROM s GROUP BY ALL) GROUP BY ALL
+), m AS (
+  SELECT company, media, month, count(DISTINCT _id) AS monthly_observations,
+         CAST(sum(mention) AS BIGINT) AS monthly_mention
+  FROM s GROUP BY ALL
+)
+SELECT d.company, d.media, d.month, daily_observations, monthly_observations, daily_mention,
+  monthly_mention,
+  daily_observations = monthly_observations AND daily_mention IS NOT DISTINCT FROM monthly_mention AS consistent
+FROM d JOIN m ON d.company IS NOT DISTINCT FROM m.company AND d.media IS NOT DISTINCT FROM m.media
+  AND d.month = m.month
+"""
+
+# Reference SQL for the per-ticker coverage of every feed.
+TICKER_COVERAGE_REPORT_SQL = """
+WITH b AS (
+  SELECT ticker AS symbol, max(CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                    THEN TRY_CAST(substr(date, 1, 10) AS DATE) END) AS last_bar_day
+  FROM quotes GROUP BY 1
+), s AS (SELECT company AS symbol, max(""" + _DAY + """) AS last_sentiment_day FROM social_sentiments GROUP BY 1),
+n AS (
+  SELECT request_ticker AS symbol, count(DISTINCT CASE WHEN json_valid(doc)
+      AND json_type(doc::JSON, '$.id') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(doc, '$.id') AS BIGINT) END) AS articles
+  FROM news GROUP BY 1
+), r AS (SELECT symbol, count(*) AS recommendation_rows FROM recommendations GROUP BY 1),
+p AS (SELECT request_ticker AS symbol, count(*) AS profile_snapshots FROM profiles GROUP BY 1)
+SELECT w.symbol, b.last_bar_day, s.last_sentiment_day, coalesce(n.articles, 0) AS articles,
+  coalesce(r.recommendation_rows, 0) AS recommendation_rows, coalesce(p.profile_snapshots, 0) AS profile_snapshots
+FROM watchlist w LEFT JOIN b USING (symbol) LEFT JOIN s USING (symbol) LEFT JOIN n USING (symbol)
+  LEFT JOIN r USING (symbol) LEFT JOIN p USING (symbol)
+"""
+
+# Reference SQL for stale active tickers.
+STALE_TICKERS_SQL = """
+WITH q AS (
+  SELECT ticker, CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                      THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS day
+  FROM quotes
+), t AS (SELECT ticker, max(day) AS last_bar_day FROM q GROUP BY ticker),
+l AS (SELECT max(day) AS latest FROM q)
+SELECT w.symbol, t.last_bar_day, CAST(l.latest - t.last_bar_day AS INTEGER) AS days_behind
+FROM watchlist w LEFT JOIN t ON w.symbol = t.ticker, l
+WHERE w.removed_at IS NULL AND (t.last_bar_day IS NULL OR l.latest - t.last_bar_day > 7)
+"""
+
+# Reference SQL for per-run volumes of the raw tables.
+RUN_AUDIT_SQL = """
+SELECT table_name, run_id, count(*) AS rows, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM (
+  SELECT 'social_sentiments' AS table_name, run_id, loaded_at FROM social_sentiments
+  UNION ALL SELECT 'quotes', run_id, loaded_at FROM quotes
+  UNION ALL SELECT 'recommendations', run_id, loaded_at FROM recommendations
+  UNION ALL SELECT 'news', run_id, loaded_at FROM news
+  UNION ALL SELECT 'profiles', run_id, loaded_at FROM profiles)
+GROUP BY ALL
+"""
+
+# Reference SQL for the inferred shape of the open documents.
+SCAN_INFERRED_SCHEMA_SQL = """
+WITH d AS (
+  SELECT 'news' AS table_name, doc FROM news UNION ALL SELECT 'profiles', doc FROM profiles
+)
+SELECT table_name, j.key AS field,
+  list_sort(list(DISTINCT CASE j.type
+    WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'integer'
+    WHEN 'UBIGINT' THEN 'integer' WHEN 'VARCHAR' THEN 'string' WHEN 'ARRAY' THEN 'array'
+    WHEN 'OBJECT' THEN 'object' ELSE 'number' END)) AS types,
+  count(*) AS present
+FROM d, json_each(CASE WHEN json_valid(d.doc) AND json_type(d.doc::JSON) = 'OBJECT' THEN d.doc END) AS j
+GROUP BY ALL
+"""
+
+
 def duplicate_record_report(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment document ids stored more than once, with their number of copies."""
     rows = read_table(spark, root, "social_sentiments").select("_id")

@@ -16,6 +16,46 @@ from marketlake.sources.sinks import lake_root, read_back, write_table
 from marketlake.sources.tables import SCHEMAS, read_table
 
 
+# Reference SQL for the sentiment validity rules.
+SENTIMENT_QUALITY_CHECK_SQL = """
+WITH s AS (
+  SELECT *, CASE WHEN regexp_matches(atTime, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)')
+                 THEN TRY_CAST(substr(atTime, 1, 10) AS DATE) END AS day
+  FROM social_sentiments
+)
+SELECT _id, 'bad_time' AS reason FROM s WHERE day IS NULL
+UNION ALL SELECT _id, 'no_company' FROM s WHERE company IS NULL
+UNION ALL SELECT _id, 'bad_company_text' FROM s WHERE company <> upper(trim(company, ' '))
+UNION ALL SELECT _id, 'negative_mention' FROM s
+  WHERE mention < 0 OR positiveMention < 0 OR negativeMention < 0
+UNION ALL SELECT _id, 'mention_split' FROM s WHERE positiveMention + negativeMention > mention
+UNION ALL SELECT _id, 'score_range' FROM s
+  WHERE positiveScore < 0 OR positiveScore > 1 OR negativeScore < -1 OR negativeScore > 0
+     OR score < -1 OR score > 1
+"""
+
+# Reference SQL for the price-bar sanity rules.
+QUOTE_SANITY_CHECK_SQL = """
+WITH q AS (
+  SELECT _id, ticker, date, data, data.open AS o, data.high AS h, data.low AS l, data.close AS c,
+         data.volume AS v,
+         CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS day
+  FROM quotes
+)
+SELECT _id, 'no_ticker' AS reason FROM q WHERE ticker IS NULL
+UNION ALL SELECT _id, 'bad_date' FROM q WHERE day IS NULL
+UNION ALL SELECT _id, 'no_data' FROM q WHERE data IS NULL
+UNION ALL SELECT _id, 'missing_price' FROM q
+  WHERE data IS NOT NULL AND (o IS NULL OR h IS NULL OR l IS NULL OR c IS NULL)
+UNION ALL SELECT _id, 'bar_range' FROM q
+  WHERE o IS NOT NULL AND h IS NOT NULL AND l IS NOT NULL AND c IS NOT NULL
+    AND (h < l OR h < greatest(o, c) OR l > least(o, c))
+UNION ALL SELECT _id, 'bad_volume' FROM q WHERE data IS NOT NULL AND (v IS NULL OR v < 0)
+UNION ALL SELECT _id, 'non_positive_price' FROM q WHERE o <= 0 OR h <= 0 OR l <= 0 OR c <= 0
+"""
+
+
 def _outside(x: Column, lo: float, hi: float) -> Column:
     return (x < lo) | (x > hi)
 

@@ -112,6 +112,83 @@ WHERE json_type(json_extract(resp.body, '$[' || e.pos || ']')) <> 'OBJECT'
 """
 
 
+_CLASSIFIED_CTE = """
+WITH r AS (
+  SELECT *, json_valid(body) AS ok, CASE WHEN json_valid(body) THEN json_type(body::JSON) END AS top
+  FROM feed_responses
+), c AS (
+  SELECT *, CASE
+      WHEN status <> 200 THEN 'http_error'
+      WHEN NOT ok THEN 'invalid_json'
+      WHEN feed = 'profile' AND top <> 'OBJECT' THEN 'unexpected_shape'
+      WHEN feed <> 'profile' AND top <> 'ARRAY' THEN 'unexpected_shape' END AS reason
+  FROM r
+), e AS (
+  SELECT response_id, feed, run_id, request_ticker, date_from, date_to, reason, pos,
+         json_type(json_extract(body, '$[' || pos || ']')) = 'OBJECT' AS is_object
+  FROM (SELECT *, unnest(range(json_array_length(body::JSON)::BIGINT)) AS pos
+        FROM c WHERE status = 200 AND top = 'ARRAY')
+)
+"""
+
+# Reference SQL for the unnested elements of status-200 array bodies.
+EXPLODE_RESPONSES_SQL = _CLASSIFIED_CTE + """
+SELECT response_id, CAST(pos AS INTEGER) AS pos, feed, is_object FROM e
+"""
+
+# Reference SQL for loadable records (identity values are compared separately).
+LOADABLE_RECORDS_SQL = _CLASSIFIED_CTE + """
+SELECT response_id, CAST(pos AS INTEGER) AS pos FROM e WHERE reason IS NULL AND is_object
+UNION ALL SELECT response_id, 0 FROM c WHERE reason IS NULL AND top = 'OBJECT'
+"""
+
+# Reference SQL for the per-run, per-feed load counts.
+LOAD_COUNTS_REPORT_SQL = _CLASSIFIED_CTE + """
+, per AS (
+  SELECT c.response_id,
+    CASE WHEN c.reason IS NULL AND c.top = 'OBJECT' THEN 1
+         ELSE coalesce((SELECT count(*) FROM e WHERE e.response_id = c.response_id AND e.reason IS NULL AND e.is_object), 0) END AS recs,
+    coalesce((SELECT count(*) FROM e WHERE e.response_id = c.response_id AND e.reason IS NULL AND NOT e.is_object), 0) AS bad
+  FROM c
+)
+SELECT run_id, feed, count(*) AS responses, CAST(sum(recs) AS BIGINT) AS records,
+  count(*) FILTER (WHERE reason = 'http_error') AS http_error,
+  count(*) FILTER (WHERE reason = 'invalid_json') AS invalid_json,
+  count(*) FILTER (WHERE reason = 'unexpected_shape') AS unexpected_shape,
+  CAST(sum(bad) AS BIGINT) AS not_an_object
+FROM c JOIN per USING (response_id) GROUP BY run_id, feed
+"""
+
+# Reference SQL for the last attempt of each request.
+LATEST_RESPONSE_PER_REQUEST_SQL = """
+SELECT response_id, run_id, feed, request_ticker, status, fetched_at, attempts FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY run_id, feed, request_ticker, date_from, date_to) AS attempts
+  FROM feed_responses
+  WINDOW w AS (PARTITION BY run_id, feed, request_ticker, date_from, date_to ORDER BY fetched_at DESC, response_id DESC))
+WHERE rn = 1
+"""
+
+# Reference SQL for the fetch requests of one run (2024-12-01 to 2024-12-31).
+FEED_FANOUT_SQL = """
+SELECT symbol, feed, CASE WHEN feed <> 'profile' THEN '2024-12-01' END AS date_from,
+  CASE WHEN feed <> 'profile' THEN '2024-12-31' END AS date_to
+FROM (SELECT DISTINCT symbol, unnest(feeds) AS feed FROM watchlist WHERE removed_at IS NULL)
+WHERE feed IN ('quotes', 'news', 'profile', 'recommendation', 'social-sentiment')
+"""
+
+# Reference SQL for the bag of loaded and newly landed sentiment documents.
+UNION_LOADS_SQL = _CLASSIFIED_CTE + """
+SELECT 'table' AS origin, _id AS ref, company, atTime, mention FROM social_sentiments
+UNION ALL
+SELECT 'response', response_id || ':' || pos,
+  CASE WHEN json_type(el, '$.company') = 'VARCHAR' THEN json_extract_string(el, '$.company') END,
+  CASE WHEN json_type(el, '$.atTime') = 'VARCHAR' THEN json_extract_string(el, '$.atTime') END,
+  CASE WHEN json_type(el, '$.mention') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(el, '$.mention') AS INTEGER) END
+FROM (SELECT e.*, json_extract(c.body, '$[' || e.pos || ']') AS el FROM e JOIN c USING (response_id)
+      WHERE e.reason IS NULL AND e.is_object AND e.feed = 'social-sentiment')
+"""
+
+
 def responses(spark: SparkSession, root: str, feed: str | None = None) -> DataFrame:
     df = read_table(spark, root, "feed_responses")
     if feed is not None:
