@@ -15,6 +15,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +33,7 @@ from marketlake.operators.responses import (
 )
 from marketlake.operators.responses import records as record_rows
 from marketlake.sources.sinks import lake_root, read_back, write_table
-from marketlake.sources.tables import read_table
+from marketlake.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
@@ -213,6 +214,8 @@ def typed_records(staged: DataFrame, feed: Feed) -> DataFrame:
         "fetched_at",
         doc.alias("doc"),
     ]
+    if "batch_id" in staged.columns:
+        cols.append("batch_id")
     out = recs.select(*cols)
     if feed.time_field:
         day = leading_day(F.col(feed.time_field), feed.separator_required)
@@ -235,25 +238,35 @@ class LoadResult:
 
 
 def load_responses(
-    spark: SparkSession, landed: DataFrame, lake: str, feeds: tuple[str, ...] = FEEDS
+    spark: SparkSession,
+    landed: DataFrame,
+    lake: str,
+    feeds: tuple[str, ...] = FEEDS,
+    batch_id: int | None = None,
 ) -> LoadResult:
     """Load landed responses of ``feeds`` into their raw tables under ``lake``.
 
     The responses are parsed once; the staged outcomes are kept (memory, then
     disk) while the record tables and the rejects are written from them, and a
-    lost block is recomputed from the landed responses.
+    lost block is recomputed from the landed responses. With ``batch_id`` the
+    output is also partitioned by batch, so replaying a batch replaces exactly
+    what it wrote before.
     """
-    staged = stage(classify(landed.where(F.col("feed").isin(*feeds)))).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    staged = stage(classify(landed.where(F.col("feed").isin(*feeds))))
+    lead: list[str] = []
+    if batch_id is not None:
+        staged = staged.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        lead = ["batch_id"]
+    staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         written = {}
         for name in feeds:
             feed = FEED_SPECS[name]
-            written[feed.table] = write_table(
-                typed_records(staged, feed), f"{lake}/{feed.table}", _partitions(feed)
-            )
-        rejected = write_rejects(staged, lake)
+            recs = typed_records(staged, feed)
+            written[feed.table] = write_table(recs, f"{lake}/{feed.table}", lead + _partitions(feed))
+        rejected = write_table(
+            rejects(staged).select(*REJECT_COLUMNS, *lead), f"{lake}/rejects", lead + ["feed", "run_id"]
+        )
     finally:
         staged.unpersist()
     for table, n in written.items():
@@ -262,8 +275,23 @@ def load_responses(
     return LoadResult(written, rejected)
 
 
-def loaded_records(spark: SparkSession, lake: str, feed: Feed) -> DataFrame:
-    return read_back(spark, f"{lake}/{feed.table}")
+def record_schema(spark: SparkSession, feed: Feed, batched: bool = False):
+    """Schema of a feed's stored records, planned from an empty input (no job runs)."""
+    empty = spark.createDataFrame([], SCHEMAS["feed_responses"])
+    staged = stage(classify(empty))
+    if batched:
+        staged = staged.withColumn("batch_id", F.lit(0).cast("long"))
+    return typed_records(staged, feed).schema
+
+
+def loaded_records(spark: SparkSession, lake: str, feed: Feed, batched: bool = False) -> DataFrame:
+    """The stored records of ``feed`` under ``lake`` (empty when nothing was loaded yet)."""
+    schema = record_schema(spark, feed, batched)
+    path = f"{lake}/{feed.table}"
+    try:
+        return read_back(spark, path, schema)
+    except AnalysisException:
+        return spark.createDataFrame([], schema)
 
 
 def _ingest(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
