@@ -177,6 +177,81 @@ FROM (SELECT DISTINCT symbol, unnest(feeds) AS feed FROM watchlist WHERE removed
 WHERE feed IN ('quotes', 'news', 'profile', 'recommendation', 'social-sentiment')
 """
 
+_ELEMENTS = """
+, el AS (
+  SELECT e.response_id, CAST(e.pos AS INTEGER) AS pos, e.run_id, e.request_ticker,
+         json_extract(c.body, '$[' || e.pos || ']') AS j
+  FROM e JOIN c USING (response_id) WHERE e.reason IS NULL AND e.is_object AND e.feed = '{feed}'
+)
+"""
+
+
+def _typed(kind: str, key: str, source: str = "j") -> str:
+    """DuckDB expression reading ``key`` of JSON ``source`` only when its JSON type matches."""
+    t = f"json_type({source}, '$.{key}')"
+    if kind == "string":
+        return f"CASE WHEN {t} = 'VARCHAR' THEN json_extract_string({source}, '$.{key}') END"
+    if kind == "int":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract({source}, '$.{key}') AS INTEGER) END"
+    if kind == "bigint":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract({source}, '$.{key}') AS BIGINT) END"
+    if kind == "double":
+        return f"CASE WHEN {t} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(json_extract({source}, '$.{key}') AS DOUBLE) END"
+    if kind == "boolean":
+        return f"CASE WHEN {t} = 'BOOLEAN' THEN CAST(json_extract({source}, '$.{key}') AS BOOLEAN) END"
+    raise ValueError(kind)
+
+
+# Reference SQL for the typed sentiment records.
+INGEST_SOCIAL_SENTIMENT_SQL = _CLASSIFIED_CTE + _ELEMENTS.format(feed="social-sentiment") + f"""
+SELECT response_id, pos, run_id, request_ticker,
+  {_typed("string", "atTime")} AS atTime, {_typed("string", "company")} AS company,
+  {_typed("string", "media")} AS media, {_typed("int", "mention")} AS mention,
+  {_typed("int", "positiveMention")} AS positiveMention, {_typed("int", "negativeMention")} AS negativeMention,
+  {_typed("double", "positiveScore")} AS positiveScore, {_typed("double", "negativeScore")} AS negativeScore,
+  {_typed("double", "score")} AS score
+FROM el
+"""
+
+# Reference SQL for the typed price bars, with the nested bar kept as a struct.
+INGEST_QUOTES_SQL = _CLASSIFIED_CTE + _ELEMENTS.format(feed="quotes") + f"""
+SELECT response_id, pos, run_id, request_ticker,
+  {_typed("string", "date")} AS date, {_typed("string", "ticker")} AS ticker,
+  CASE WHEN json_type(j, '$.data') = 'OBJECT' THEN struct_pack(
+    open := {_typed("double", "open", "j->'data'")}, high := {_typed("double", "high", "j->'data'")},
+    low := {_typed("double", "low", "j->'data'")}, close := {_typed("double", "close", "j->'data'")},
+    volume := {_typed("bigint", "volume", "j->'data'")},
+    is_extended_hours := {_typed("boolean", "is_extended_hours", "j->'data'")}) END AS data
+FROM el
+"""
+
+# Reference SQL for the typed analyst counts.
+INGEST_RECOMMENDATIONS_SQL = _CLASSIFIED_CTE + _ELEMENTS.format(feed="recommendation") + f"""
+SELECT response_id, pos, run_id, request_ticker,
+  {_typed("string", "period")} AS period, {_typed("string", "symbol")} AS symbol,
+  {_typed("int", "strongBuy")} AS strongBuy, {_typed("int", "buy")} AS buy, {_typed("int", "hold")} AS hold,
+  {_typed("int", "sell")} AS sell, {_typed("int", "strongSell")} AS strongSell
+FROM el
+"""
+
+# Reference SQL for the news article records.
+INGEST_NEWS_SQL = _CLASSIFIED_CTE + _ELEMENTS.format(feed="news") + f"""
+SELECT response_id, pos, run_id, request_ticker, {_typed("bigint", "id")} AS article_id,
+  to_timestamp({_typed("bigint", "datetime")}) AS published_at,
+  {_typed("string", "headline")} AS headline, {_typed("string", "source")} AS source,
+  {_typed("string", "url")} AS url
+FROM el
+"""
+
+# Reference SQL for the profile snapshots.
+INGEST_PROFILES_SQL = _CLASSIFIED_CTE + f"""
+SELECT response_id, run_id, request_ticker,
+  {_typed("string", "ticker", "body")} AS ticker, {_typed("string", "name", "body")} AS name,
+  {_typed("string", "exchange", "body")} AS exchange, {_typed("string", "industry", "body")} AS industry,
+  {_typed("double", "marketCapitalization", "body")} AS market_cap
+FROM c WHERE reason IS NULL AND feed = 'profile'
+"""
+
 # Reference SQL for the bag of loaded and newly landed sentiment documents.
 UNION_LOADS_SQL = _CLASSIFIED_CTE + """
 SELECT 'table' AS origin, _id AS ref, company, atTime, mention FROM social_sentiments

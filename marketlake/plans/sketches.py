@@ -9,17 +9,21 @@ from marketlake.functions.dates import leading_day, padded_month
 from marketlake.sources.tables import read_table
 
 
-def approx_distinct_observations(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct documents per company and month.
+def approx_distinct_observations(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Estimated distinct documents per company and month from mergeable HLL sketches.
 
-    With a relative standard deviation of 1%, an estimate outside 5% is a
-    five-sigma event; small groups are counted exactly by the sparse encoding.
+    The sketch keeps exact coupons while a group is small and switches to
+    2^lg_k registers when it grows (relative standard error 1.04/sqrt(2^lg_k),
+    under 1% for lg_k=14), so every group stays well inside 5%. Sketches merge,
+    so each task pre-aggregates before the shuffle and memory per group is
+    bounded whatever its size.
     """
     rows = read_table(spark, root, "social_sentiments").select(
         "_id", "company", leading_day(F.col("atTime")).alias("day")
     ).where(F.col("day").isNotNull())
+    sketch = F.hll_sketch_agg(F.col("_id"), lg_k)
     return rows.groupBy("company", padded_month("day").alias("month")).agg(
-        F.approx_count_distinct("_id", rsd).cast("double").alias("observations_est")
+        F.hll_sketch_estimate(sketch).cast("double").alias("observations_est")
     )
 
 

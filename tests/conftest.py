@@ -63,6 +63,8 @@ def _norm(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9) + 0.0
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v
