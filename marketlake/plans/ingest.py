@@ -85,6 +85,7 @@ FEED_SPECS: dict[str, Feed] = {
 RESPONSE_KEYS = ("response_id", "pos", "run_id", "request_ticker")
 
 REJECT_COLUMNS = ("response_id", "pos", "feed", "request_ticker", "run_id", "reason")
+REJECTS_SCHEMA = "response_id BIGINT, pos INT, feed STRING, request_ticker STRING, run_id STRING, reason STRING"
 
 # Reference SQL for the rejected responses and elements (DuckDB dialect).
 REJECTED_RECORDS_SQL = """
@@ -369,11 +370,17 @@ def loaded_records(spark: SparkSession, lake: str, feed: Feed, batched: bool = F
         return spark.createDataFrame([], schema)
 
 
+def of_responses(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """Stored rows that came from ``landed`` responses (a lake may hold other sources' loads)."""
+    return stored.join(landed.select("response_id"), "response_id", "left_semi")
+
+
 def _ingest(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
     feed = FEED_SPECS[feed_name]
     lake = lake_root(spark, root)
-    load_responses(spark, responses(spark, root, feed_name), lake, (feed_name,))
-    stored = loaded_records(spark, lake, feed)
+    landed = responses(spark, root, feed_name)
+    load_responses(spark, landed, lake, (feed_name,))
+    stored = of_responses(loaded_records(spark, lake, feed), landed)
     return stored.select(*RESPONSE_KEYS, *feed.columns)
 
 
@@ -401,17 +408,19 @@ def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Append one profile snapshot per successful profile response."""
     feed = FEED_SPECS["profile"]
     lake = lake_root(spark, root)
-    load_responses(spark, responses(spark, root, "profile"), lake, ("profile",))
-    stored = loaded_records(spark, lake, feed)
+    landed = responses(spark, root, "profile")
+    load_responses(spark, landed, lake, ("profile",))
+    stored = of_responses(loaded_records(spark, lake, feed), landed)
     return stored.select("response_id", "run_id", "request_ticker", *feed.columns)
 
 
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
     """Every response or array element that cannot be loaded, with its reason; stored as a table."""
     lake = lake_root(spark, root)
-    staged = stage(classify(responses(spark, root)))
-    write_rejects(staged, lake)
-    return read_back(spark, f"{lake}/rejects").select(*REJECT_COLUMNS)
+    landed = responses(spark, root)
+    write_rejects(stage(classify(landed)), lake)
+    stored = read_back(spark, f"{lake}/rejects", REJECTS_SCHEMA)
+    return of_responses(stored, landed).select(*REJECT_COLUMNS)
 
 
 def explode_responses(spark: SparkSession, root: str) -> DataFrame:

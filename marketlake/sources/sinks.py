@@ -1,10 +1,10 @@
 """Where results are written, and how.
 
-Published and loaded tables go under a *lake root*. It is taken from the Spark
-setting ``marketlake.lake.root`` when given; otherwise it is a folder under the
-cluster's shared ``spark.checkpoint.dir``, one per source root, so that two
-sources never mix their outputs. On a local master with no checkpoint folder a
-fresh temporary folder is used, as in tests.
+Published and loaded tables go under a *lake root*: one folder per source root
+under a base, so that two sources never mix their outputs. The base is the
+Spark setting ``spark.marketlake.lake.root`` when given, otherwise a folder
+under the cluster's shared ``spark.checkpoint.dir``. On a local master with no
+checkpoint folder a fresh temporary folder is used, as in tests.
 
 Partitioned writes replace partitions dynamically: re-running a job replaces
 what it wrote for the same partitions and leaves the others alone. A full
@@ -42,12 +42,15 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def lake_root(spark: SparkSession, source_root: str) -> str:
-    """Root folder of the tables that jobs write for the data under ``source_root``."""
+    """Root folder of the tables that jobs write for the data under ``source_root``.
+
+    Each source gets its own folder under the lake base, so ids that repeat
+    across sources never mix.
+    """
     explicit = spark.conf.get(LAKE_ROOT_CONF, None)
-    if explicit:
-        return explicit.rstrip("/")
+    base = explicit.rstrip("/") if explicit else f"{shared_dir(spark)}/marketlake-lake"
     tag = hashlib.sha1(os.path.abspath(source_root).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/marketlake-lake/{tag}"
+    return f"{base}/{tag}"
 
 
 def write_table(

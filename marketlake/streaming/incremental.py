@@ -36,7 +36,7 @@ from marketlake.plans.publish import (
     recommendations_result,
 )
 from marketlake.plans.quotes import BAR_FIELDS, bar_versions
-from marketlake.sources.sinks import lake_root, read_back, shared_dir, write_table
+from marketlake.sources.sinks import lake_root, read_back, write_table
 from marketlake.sources.tables import SCHEMAS, table_path
 
 UPSERT_SCHEMA = (
@@ -67,9 +67,15 @@ def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: in
     return reader.parquet(path)
 
 
-def checkpoint_path(spark: SparkSession, root: str, job: str) -> str:
+def job_dir(spark: SparkSession, root: str, job: str) -> str:
+    """Folder of a streaming job's outputs and progress, one per job and source."""
     tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/marketlake-streams/{tag}/{job}"
+    return f"{lake_root(spark, root)}/streams/{job}-{tag}"
+
+
+def checkpoint_path(spark: SparkSession, root: str, job: str) -> str:
+    """Progress of ``job``, kept beside its output so that the two always move together."""
+    return f"{job_dir(spark, root, job)}/_checkpoint"
 
 
 def run_available(stream: DataFrame, checkpoint: str, batch_fn, output_mode: str = "append") -> None:
@@ -113,7 +119,7 @@ def _refresh_months(spark, raw_path, raw_schema, months, result_fn, out_path) ->
 
 
 def _sentiment_refresh(spark: SparkSession, root: str, job: str, result_fn, schema: str) -> DataFrame:
-    base = f"{lake_root(spark, root)}/streams/{job}"
+    base = job_dir(spark, root, job)
     raw_path, out_path = f"{base}/raw", f"{base}/published"
     raw_schema = f"{SCHEMAS['social_sentiments']}, month_key INT, batch_id BIGINT"
 
@@ -137,7 +143,8 @@ def incremental_monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def incremental_monthly_recommendations(spark: SparkSession, root: str) -> DataFrame:
     """Keep the published monthly recommendation listing current as rows arrive."""
-    base = f"{lake_root(spark, root)}/streams/monthly_recommendations"
+    job = "monthly_recommendations"
+    base = job_dir(spark, root, job)
     raw_path, out_path = f"{base}/raw", f"{base}/published"
     raw_schema = f"{SCHEMAS['recommendations']}, month_key INT, batch_id BIGINT"
 
@@ -145,7 +152,6 @@ def incremental_monthly_recommendations(spark: SparkSession, root: str) -> DataF
         months = _land_and_touched(batch, batch_id, raw_path, month_key(leading_day(F.col("period"))))
         _refresh_months(spark, raw_path, raw_schema, months, recommendations_result, out_path)
 
-    job = "monthly_recommendations"
     run_available(stream_table(spark, root, "recommendations"), checkpoint_path(spark, root, job), batch_fn)
     return read_back(spark, out_path, RECOMMENDATIONS_SCHEMA)
 
@@ -158,7 +164,8 @@ def upsert_quote_bars(spark: SparkSession, root: str) -> DataFrame:
     months and then replaces those partitions. Merging is idempotent, so a
     replayed batch gives the same table.
     """
-    base = f"{lake_root(spark, root)}/streams/upsert_quote_bars"
+    job = "upsert_quote_bars"
+    base = job_dir(spark, root, job)
     target = f"{base}/bars"
     keys = ["ticker", "day", "is_extended_hours"]
     columns = [*keys, *BAR_FIELDS, "loaded_at", "_id"]
@@ -184,7 +191,6 @@ def upsert_quote_bars(spark: SparkSession, root: str) -> DataFrame:
         finally:
             incoming.unpersist()
 
-    job = "upsert_quote_bars"
     run_available(stream_table(spark, root, "quotes"), checkpoint_path(spark, root, job), batch_fn)
     return read_back(spark, target, UPSERT_SCHEMA).drop("month_key")
 
@@ -196,12 +202,12 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     replayed batch replaces its own output; the union over batches equals one
     batch load of all responses.
     """
-    lake = f"{lake_root(spark, root)}/streams/ingest"
+    job = "ingest"
+    lake = job_dir(spark, root, job)
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         load_responses(spark, batch, lake, batch_id=batch_id)
 
-    job = "ingest"
     run_available(stream_table(spark, root, "feed_responses"), checkpoint_path(spark, root, job), batch_fn)
     parts = [
         loaded_records(spark, lake, feed, batched=True).select(
@@ -222,7 +228,8 @@ def streaming_response_monitor(spark: SparkSession, root: str) -> DataFrame:
     are bounded by feeds x days x statuses); each batch rewrites the small
     result table in full.
     """
-    out_path = f"{lake_root(spark, root)}/streams/response_monitor"
+    job = "response_monitor"
+    out_path = f"{job_dir(spark, root, job)}/counts"
     counts = stream_table(spark, root, "feed_responses").groupBy(
         "feed", utc_date(F.col("fetched_at")).alias("fetch_day"), "status"
     ).agg(
@@ -233,6 +240,5 @@ def streaming_response_monitor(spark: SparkSession, root: str) -> DataFrame:
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         write_table(batch, out_path, replace="table")
 
-    job = "response_monitor"
     run_available(counts, checkpoint_path(spark, root, job), batch_fn, output_mode="complete")
     return read_back(spark, out_path, MONITOR_SCHEMA)

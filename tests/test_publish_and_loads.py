@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from marketlake.operators.rollups import daily_sentiment
 from marketlake.plans import analytics, ingest, publish, refresh, sentiment, sketches
-from marketlake.sources.sinks import LAKE_ROOT_CONF
+from marketlake.sources.sinks import LAKE_ROOT_CONF, lake_root
 from marketlake.sources.tables import read_table
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
 
@@ -78,7 +78,8 @@ def test_backfill_replaces_only_its_month(spark, sf001, fresh_lake):
     published = publish.publish_daily_sentiment(spark, sf001)
     before = spark_rows(published.where("month_key <> 202303 OR month_key IS NULL"))
     got = spark_rows(publish.backfill_sentiment_month(spark, sf001, "2023-03"))
-    after = spark.read.schema(publish.DAILY_SCHEMA).parquet(f"{fresh_lake}/{publish.DAILY_TABLE}")
+    lake = lake_root(spark, sf001)
+    after = spark.read.schema(publish.DAILY_SCHEMA).parquet(f"{lake}/{publish.DAILY_TABLE}")
     assert_same_rows(spark_rows(after.where("month_key <> 202303 OR month_key IS NULL")), before)
     full = daily_sentiment(sentiment.sentiment_rows(spark, sf001)).where(
         (F.year("date") == 2023) & (F.month("date") == 3))
