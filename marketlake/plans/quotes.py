@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import leading_day, month_start
+from marketlake.operators.correlation import pairwise_correlation
 from marketlake.operators.latest import latest_per_key
 from marketlake.operators.timeseries import (
     log_return,
@@ -117,6 +118,16 @@ FROM t
 """
 
 
+# Reference SQL for the pairwise return correlations (a brute-force self-join, fine for tests).
+PAIRWISE_RETURN_CORRELATION_SQL = _BARS_CTE + """
+, r AS (SELECT ticker, day, close / prev_close - 1 AS x FROM rets WHERE prev_close <> 0 AND close IS NOT NULL)
+SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS days,
+  CASE WHEN var_pop(a.x) > 0 AND var_pop(b.x) > 0 THEN corr(a.x, b.x) END AS correlation
+FROM r a JOIN r b ON a.day = b.day AND a.ticker < b.ticker
+GROUP BY 1, 2 HAVING count(*) >= 60
+"""
+
+
 def bar_versions(quotes: DataFrame) -> DataFrame:
     """Quote rows that identify a bar: ticker, valid day and session kind present."""
     return quotes.select(
@@ -214,6 +225,22 @@ def top_movers_daily(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     return ranked.select("day", F.col("rank").cast("int"), "ticker", "daily_return")
 
 
+def pairwise_return_correlation(
+    spark: SparkSession, root: str, min_days: int = 60, block_size: int = 256
+) -> DataFrame:
+    """Correlation of daily returns for every two tickers with ``min_days`` common return days."""
+    returns = with_daily_return(regular_bars(read_table(spark, root, "quotes"))).where(
+        F.col("daily_return").isNotNull()
+    )
+    pairs = pairwise_correlation(returns, "ticker", "day", "daily_return", min_days, block_size)
+    return pairs.select(
+        F.col("key_a").alias("ticker_a"),
+        F.col("key_b").alias("ticker_b"),
+        F.col("overlap").alias("days"),
+        "correlation",
+    )
+
+
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Largest peak-to-trough fall of each ticker's close, with the peak and trough days."""
     bars = regular_bars(read_table(spark, root, "quotes")).where(F.col("close") > 0)

@@ -66,6 +66,11 @@ def write_table(
     The row count is observed during the write, so it costs no extra pass.
     """
     obs = Observation()
+    if partition_by:
+        # Cluster rows by their folder before writing: a folder gets one file when
+        # small, and adaptive execution splits a hot folder over several tasks,
+        # instead of every task writing a small file into every folder it meets.
+        df = df.hint("rebalance", *partition_by)
     observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
     mode = "append" if replace == "none" else "overwrite"
     writer = observed.write.mode(mode)

@@ -17,6 +17,7 @@ CASES = [
     (quotes.monthly_volatility, quotes.MONTHLY_VOLATILITY_SQL, ["quotes"]),
     (quotes.top_movers_daily, quotes.TOP_MOVERS_DAILY_SQL, ["quotes"]),
     (quotes.max_drawdown, quotes.MAX_DRAWDOWN_SQL, ["quotes"]),
+    (quotes.pairwise_return_correlation, quotes.PAIRWISE_RETURN_CORRELATION_SQL, ["quotes"]),
     (recommendations.dedupe_recommendations, recommendations.DEDUPE_RECOMMENDATIONS_SQL, ["recommendations"]),
     (recommendations.recommendation_consensus, recommendations.RECOMMENDATION_CONSENSUS_SQL, ["recommendations"]),
     (recommendations.recommendation_changes, recommendations.RECOMMENDATION_CHANGES_SQL, ["recommendations"]),
@@ -60,3 +61,22 @@ def test_latest_bar_wins_whatever_the_order(spark, scratch_dir):
         (dt.date(2024, 1, 2), False): ("b", 1.5, 3),
         (dt.date(2024, 1, 2), True): ("d", 1.0, 1),
     }
+
+
+def test_correlation_blocks_give_the_same_pairs(spark, sf001):
+    one = spark_rows(quotes.pairwise_return_correlation(spark, sf001, block_size=1000))
+    many = spark_rows(quotes.pairwise_return_correlation(spark, sf001, block_size=4))
+    assert one
+    assert_same_rows(one, many)
+
+
+def test_correlation_of_constant_and_short_series(spark):
+    from marketlake.operators.correlation import pairwise_correlation
+
+    # Made-up series: b moves with a, c is constant, d overlaps too little.
+    rows = [("a", i, float(i % 5)) for i in range(10)] + [("b", i, 2.0 * (i % 5) + 1) for i in range(10)]
+    rows += [("c", i, 3.0) for i in range(10)] + [("d", i, float(i)) for i in range(3)]
+    df = spark.createDataFrame(rows, "k STRING, t INT, v DOUBLE")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in pairwise_correlation(df, "k", "t", "v", 5, 2).collect()}
+    assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
+    assert abs(got[("a", "b")][1] - 1.0) < 1e-12 and got[("a", "c")][1] is None
