@@ -508,3 +508,22 @@ def union_loads(spark: SparkSession, root: str) -> DataFrame:
         json_int(doc, "mention").alias("mention"),
     )
     return table.unionByName(landed)
+
+
+def fetch_and_load(
+    spark: SparkSession,
+    root: str,
+    run_id: str,
+    base_urls: dict[str, str],
+    date_from: str,
+    date_to: str,
+    token: str | None = None,
+) -> LoadResult:
+    """One scheduled run: fan the watchlist out into requests, fetch and land them once,
+    then load the landed responses into the raw tables."""
+    from marketlake.sources.market_feed import land_responses
+
+    lake = lake_root(spark, root)
+    requests = feed_fanout(spark, root, date_from, date_to)
+    landed = land_responses(spark, requests, lake, run_id, base_urls, token)
+    return load_responses(spark, landed, lake)
