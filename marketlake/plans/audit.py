@@ -254,10 +254,12 @@ def run_audit(spark: SparkSession, root: str) -> DataFrame:
 
 def _json_type_name(value) -> F.Column:
     t = F.schema_of_variant(value)
+    # Integers beyond 64 bits are stored as decimals with no fraction digits.
+    wide_integer = F.regexp_extract(t, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") >= 19
     return (
         F.when(t == "VOID", "null")
         .when(t == "BOOLEAN", "boolean")
-        .when(t == "BIGINT", "integer")
+        .when((t == "BIGINT") | F.coalesce(wide_integer, F.lit(False)), "integer")
         .when(t == "STRING", "string")
         .when(t.startswith("ARRAY"), "array")
         .when(t.startswith("OBJECT"), "object")
