@@ -128,6 +128,16 @@ GROUP BY 1, 2 HAVING count(*) >= 60
 """
 
 
+# Reference SQL for the weekdays missing from each ticker's regular-session history.
+QUOTE_GAPS_REPORT_SQL = _BARS_CTE + """
+, span AS (SELECT ticker, min(day) AS lo, max(day) AS hi FROM bars GROUP BY ticker),
+cal AS (SELECT ticker, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
+SELECT cal.ticker, cal.day FROM cal
+WHERE isodow(cal.day) <= 5
+  AND NOT EXISTS (SELECT 1 FROM bars b WHERE b.ticker = cal.ticker AND b.day = cal.day)
+"""
+
+
 def bar_versions(quotes: DataFrame) -> DataFrame:
     """Quote rows that identify a bar: ticker, valid day and session kind present."""
     return quotes.select(
@@ -241,6 +251,21 @@ def pairwise_return_correlation(
     )
 
 
+def quote_gaps_report(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays between a ticker's first and last regular-session bar that have no bar.
+
+    A gap usually means a failed or skipped load (or an exchange holiday). Each
+    ticker's calendar is generated from its own first and last day, so the work
+    per ticker is bounded by its listing span.
+    """
+    bars = regular_bars(read_table(spark, root, "quotes")).select("ticker", "day")
+    spans = bars.groupBy("ticker").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
+    calendar = spans.select("ticker", F.explode(F.sequence("lo", "hi")).alias("day")).where(
+        F.dayofweek("day").between(2, 6)
+    )
+    return calendar.join(bars, ["ticker", "day"], "left_anti")
+
+
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
     """Largest peak-to-trough fall of each ticker's close, with the peak and trough days."""
     bars = regular_bars(read_table(spark, root, "quotes")).where(F.col("close") > 0)

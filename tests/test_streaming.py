@@ -48,7 +48,9 @@ def land_in_slices(spark, source_root, table, order_col, landing_root, slices, f
     return lambda: write(upto + 1, slices)
 
 
-def test_daily_and_monthly_sentiment_restart_equals_batch(spark, sf0001, fresh_lake):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_daily_and_monthly_sentiment_restart_equals_batch(spark, scale, fresh_lake):
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "social_sentiments", "loaded_at", landing, 4, first=2)
     incremental.incremental_daily_sentiment(spark, landing)
@@ -72,7 +74,9 @@ def test_monthly_recommendations_keeps_every_row_once(spark, sf0001, fresh_lake)
     assert_same_rows(spark_rows(got.drop("month_key")), spark_rows(want))
 
 
-def test_upsert_quote_bars_equals_dedupe(spark, sf0001, fresh_lake):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_upsert_quote_bars_equals_dedupe(spark, scale, fresh_lake):
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "quotes", "_id", landing, 3, first=2)
     incremental.upsert_quote_bars(spark, landing)
@@ -82,7 +86,9 @@ def test_upsert_quote_bars_equals_dedupe(spark, sf0001, fresh_lake):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
-def test_incremental_ingest_equals_batch_load(spark, sf0001, fresh_lake):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_incremental_ingest_equals_batch_load(spark, scale, fresh_lake):
+    sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "feed_responses", "response_id", landing, 3, first=1)
     incremental.incremental_ingest(spark, landing)
