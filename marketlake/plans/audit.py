@@ -30,8 +30,8 @@ GROUP BY ALL HAVING count(DISTINCT _id) > 1
 # Reference SQL for lateness per event month.
 LATE_ARRIVALS_REPORT_SQL = """
 SELECT strftime(day, '%Y-%m') AS month, count(*) AS rows,
-  CAST(count(*) FILTER (WHERE CAST(loaded_at AS DATE) - day > 7) AS BIGINT) AS late_rows,
-  CAST(max(CAST(loaded_at AS DATE) - day) AS INTEGER) AS max_delay_days
+  CAST(count(*) FILTER (WHERE CAST(timezone('UTC', loaded_at) AS DATE) - day > 7) AS BIGINT) AS late_rows,
+  CAST(max(CAST(timezone('UTC', loaded_at) AS DATE) - day) AS INTEGER) AS max_delay_days
 FROM (SELECT *, """ + _DAY + """ AS day FROM social_sentiments) WHERE day IS NOT NULL
 GROUP BY 1
 """

@@ -144,6 +144,13 @@ SELECT response_id, CAST(pos AS INTEGER) AS pos FROM e WHERE reason IS NULL AND
 UNION ALL SELECT response_id, 0 FROM c WHERE reason IS NULL AND top = 'OBJECT'
 """
 
+# Reference SQL for the records an incremental load ends with (one batch load of all responses).
+INCREMENTAL_INGEST_SQL = _CLASSIFIED_CTE + """
+SELECT response_id, CAST(pos AS INTEGER) AS pos, feed, run_id, request_ticker FROM e
+WHERE reason IS NULL AND is_object
+UNION ALL SELECT response_id, 0, feed, run_id, request_ticker FROM c WHERE reason IS NULL AND top = 'OBJECT'
+"""
+
 # Reference SQL for the per-run, per-feed load counts.
 LOAD_COUNTS_REPORT_SQL = _CLASSIFIED_CTE + """
 , per AS (

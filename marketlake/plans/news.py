@@ -47,7 +47,7 @@ FROM f JOIN t USING (article_id) WHERE rn = 1
 
 _TICKER_DAYS = """
 , td AS (
-  SELECT article_id, CAST(to_timestamp(epoch) AS DATE) AS day,
+  SELECT article_id, CAST(timezone('UTC', to_timestamp(epoch)) AS DATE) AS day,
     unnest(list_distinct(list_filter(list_transform(string_split(coalesce(related, ''), ','),
                                                     lambda x: trim(x, ' ')), lambda x: x <> ''))) AS ticker
   FROM a WHERE epoch IS NOT NULL
@@ -66,7 +66,7 @@ WHERE regexp_matches(lower(headline), '(^|[^\\p{L}\\p{Nd}])earnings([^\\p{L}\\p{
 # Reference SQL for monthly headline word counts.
 NEWS_KEYWORD_COUNTS_SQL = _ARTICLES_CTE + """
 , w AS (
-  SELECT article_id, strftime(CAST(to_timestamp(epoch) AS DATE), '%Y-%m') AS month,
+  SELECT article_id, strftime(CAST(timezone('UTC', to_timestamp(epoch)) AS DATE), '%Y-%m') AS month,
     unnest(list_filter(regexp_split_to_array(lower(headline), '[^\\p{L}\\p{Nd}]+'), lambda x: x <> '')) AS term
   FROM a WHERE epoch IS NOT NULL AND headline IS NOT NULL
 )
@@ -77,7 +77,7 @@ SELECT month, term, count(*) AS occurrences, count(DISTINCT article_id) AS artic
 NEWS_TOP_SOURCES_SQL = _ARTICLES_CTE + """
 SELECT month, CAST(rnk AS INTEGER) AS rank, source, articles FROM (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY articles DESC, source) AS rnk FROM (
-    SELECT strftime(CAST(to_timestamp(epoch) AS DATE), '%Y-%m') AS month, source, count(*) AS articles
+    SELECT strftime(CAST(timezone('UTC', to_timestamp(epoch)) AS DATE), '%Y-%m') AS month, source, count(*) AS articles
     FROM a WHERE epoch IS NOT NULL AND source IS NOT NULL GROUP BY 1, 2))
 WHERE rnk <= 3
 """

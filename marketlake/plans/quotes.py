@@ -138,6 +138,21 @@ WHERE isodow(cal.day) <= 5
 """
 
 
+# Reference SQL for the bars of tickers on the active watchlist.
+SELECT_TICKERS_SQL = """
+SELECT _id, ticker, date FROM quotes q
+WHERE ticker IS NOT NULL
+  AND EXISTS (SELECT 1 FROM watchlist w WHERE w.symbol = q.ticker AND w.removed_at IS NULL)
+"""
+
+# Reference SQL for the merged latest bars (the deduplicated bars without their count).
+UPSERT_QUOTE_BARS_SQL = (
+    "SELECT ticker, day, is_extended_hours, open, high, low, close, volume, loaded_at, _id FROM ("
+    + DEDUPE_QUOTES_SQL
+    + ")"
+)
+
+
 def bar_versions(quotes: DataFrame) -> DataFrame:
     """Quote rows that identify a bar: ticker, valid day and session kind present."""
     return quotes.select(
@@ -176,6 +191,19 @@ def with_daily_return(bars: DataFrame) -> DataFrame:
     return prev.withColumn("daily_return", simple_return(F.col("close"), F.col("prev_close")))
 
 
+def select_tickers(spark: SparkSession, root: str) -> DataFrame:
+    """Loaded price bars of the tickers currently on the watchlist.
+
+    A left semi join keeps each bar at most once; the active watchlist is one
+    row per symbol, small enough for adaptive execution to broadcast.
+    """
+    active = read_table(spark, root, "watchlist").where(F.col("removed_at").isNull()).select(
+        F.col("symbol").alias("ticker")
+    )
+    bars = read_table(spark, root, "quotes").where(F.col("ticker").isNotNull())
+    return bars.join(active, "ticker", "left_semi").select("_id", "ticker", "date")
+
+
 def dedupe_quotes(spark: SparkSession, root: str) -> DataFrame:
     """Current version of every bar per ticker, day and session kind, with its version count."""
     return current_bars(read_table(spark, root, "quotes"))

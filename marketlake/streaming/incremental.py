@@ -39,6 +39,13 @@ from marketlake.plans.quotes import BAR_FIELDS, bar_versions
 from marketlake.sources.sinks import lake_root, read_back, write_table
 from marketlake.sources.tables import SCHEMAS, table_path
 
+# Reference SQL for the response monitor's final counts.
+STREAMING_RESPONSE_MONITOR_SQL = """
+SELECT feed, CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_day, status, count(*) AS responses,
+  CAST(count(*) FILTER (WHERE body = '') AS BIGINT) AS empty_bodies
+FROM feed_responses GROUP BY ALL
+"""
+
 UPSERT_SCHEMA = (
     "ticker STRING, day DATE, is_extended_hours BOOLEAN, open DOUBLE, high DOUBLE, low DOUBLE, "
     "close DOUBLE, volume BIGINT, loaded_at TIMESTAMP, _id STRING, month_key INT"

@@ -17,6 +17,7 @@ CASES = [
     (quotes.monthly_volatility, quotes.MONTHLY_VOLATILITY_SQL, ["quotes"]),
     (quotes.top_movers_daily, quotes.TOP_MOVERS_DAILY_SQL, ["quotes"]),
     (quotes.max_drawdown, quotes.MAX_DRAWDOWN_SQL, ["quotes"]),
+    (quotes.select_tickers, quotes.SELECT_TICKERS_SQL, ["quotes", "watchlist"]),
     (quotes.quote_gaps_report, quotes.QUOTE_GAPS_REPORT_SQL, ["quotes"]),
     (quotes.pairwise_return_correlation, quotes.PAIRWISE_RETURN_CORRELATION_SQL, ["quotes"]),
     (recommendations.dedupe_recommendations, recommendations.DEDUPE_RECOMMENDATIONS_SQL, ["recommendations"]),

@@ -154,3 +154,19 @@ def test_refresh_reports_rows_and_reruns_stably(spark, sf001, fresh_lake):
     assert first["rejects"] == ingest.rejected_records(spark, sf001).count()
     raw = read_table(spark, sf001, "recommendations").count()
     assert first["monthly_recommendations"] == raw + first["recommendation_records"]
+
+
+@pytest.mark.parametrize(
+    "job,sql,tables",
+    [
+        (publish.publish_daily_sentiment, publish.PUBLISH_DAILY_SENTIMENT_SQL, ["social_sentiments"]),
+        (publish.publish_monthly_sentiment, publish.PUBLISH_MONTHLY_SENTIMENT_SQL, ["social_sentiments"]),
+        (publish.publish_monthly_recommendations, publish.PUBLISH_MONTHLY_RECOMMENDATIONS_SQL, ["recommendations"]),
+        (publish.backfill_sentiment_month, publish.BACKFILL_SENTIMENT_MONTH_SQL, ["social_sentiments"]),
+    ],
+    ids=["daily", "monthly", "recommendations", "backfill"],
+)
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_publications_match_sql(spark, job, sql, tables, scale, fresh_lake):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(spark_rows(job(spark, root)), duckdb_rows(root, tables, sql))
