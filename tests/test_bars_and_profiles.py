@@ -45,6 +45,7 @@ def test_latest_bar_wins_whatever_the_order(spark, scratch_dir):
         "close: DOUBLE, volume: BIGINT, is_extended_hours: BOOLEAN>, request_ticker STRING, "
         "run_id STRING, loaded_at TIMESTAMP"
     )
+    # Made-up bars: three versions of one day, an extended-hours bar and broken rows.
     t = dt.datetime(2024, 1, 3, 6)
     bar = (1.0, 2.0, 0.5, 1.5, 10, False)
     rows = [

@@ -102,6 +102,7 @@ def test_outcome_counts_match_staging(landed):
 
 
 def test_record_id_is_shared_by_retries_and_not_across_runs(spark):
+    # Made-up request keys: a retry, another run, and an empty date instead of a null one.
     rows = [
         (1, "r1", "news", "A", None, "x", 0),
         (2, "r1", "news", "A", None, "x", 0),
@@ -163,6 +164,7 @@ def test_latest_response_per_request(spark, sf001):
 def test_feed_fanout_skips_unknown_and_repeated_feeds(spark, scratch_dir):
     import datetime as dt
 
+    # Made-up watchlist: a repeated and an unknown feed, and a removed symbol.
     wl = spark.createDataFrame(
         [("AAA", "X", ["quotes", "quotes", "profile", "bogus"], dt.datetime(2020, 1, 1), None),
          ("BBB", None, ["news"], dt.datetime(2020, 1, 1), dt.datetime(2021, 1, 1))],
