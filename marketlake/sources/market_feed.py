@@ -24,6 +24,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from marketlake.sources.sinks import read_back, write_table
 from marketlake.sources.tables import SCHEMAS
@@ -111,3 +112,56 @@ def land_responses(
     path = f"{lake}/feed_responses"
     write_table(fetch_responses(requests, base_urls, run_id, token), path, ["run_id"])
     return read_back(spark, path, SCHEMAS["feed_responses"]).where(F.col("run_id") == run_id)
+
+
+class MarketFeedDataSource(DataSource):
+    """``spark.read.format("market_feed")``: one feed for a list of tickers, one input
+    partition (one request) per ticker, fetched on executors.
+
+    Options: ``feed``; ``tickers`` (comma-separated); ``date_from`` and ``date_to``
+    (required except for ``profile``); ``base_url``; ``run_id``; optional ``token``
+    and ``timeout`` seconds. The token is used for the request only.
+    """
+
+    @classmethod
+    def name(cls) -> str:
+        return "market_feed"
+
+    def schema(self) -> str:
+        return _FETCHED
+
+    def reader(self, schema) -> DataSourceReader:
+        return _MarketFeedReader(dict(self.options))
+
+
+class _MarketFeedReader(DataSourceReader):
+    def __init__(self, options: dict[str, str]) -> None:
+        self.feed = options["feed"]
+        if self.feed not in FEED_PATHS:
+            raise ValueError(f"unknown feed {self.feed}")
+        self.tickers = [t.strip() for t in options.get("tickers", "").split(",") if t.strip()]
+        self.date_from = options.get("date_from")
+        self.date_to = options.get("date_to")
+        if self.feed == "profile":
+            self.date_from = self.date_to = None
+        elif not self.date_from or not self.date_to:
+            raise ValueError(f"feed {self.feed} needs both date_from and date_to")
+        self.base_url = options["base_url"]
+        self.run_id = options.get("run_id", "manual")
+        self.token = options.get("token")
+        self.timeout = float(options.get("timeout", "30"))
+
+    def partitions(self) -> list[InputPartition]:
+        return [InputPartition(t) for t in self.tickers]
+
+    def read(self, partition: InputPartition):
+        ticker = partition.value
+        url = request_url({self.feed: self.base_url}, self.feed, ticker, self.date_from, self.date_to)
+        status, body = _get(url, self.token, self.timeout)
+        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+        yield (self.run_id, self.feed, ticker, self.date_from, self.date_to, status, now, body)
+
+
+def register(spark: SparkSession) -> None:
+    """Make ``market_feed`` available to ``spark.read.format``."""
+    spark.dataSource.register(MarketFeedDataSource)

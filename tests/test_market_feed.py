@@ -47,3 +47,27 @@ def test_fetch_land_and_load_from_a_mirror(spark, scratch_dir):
     assert result.tables["quotes"] == 1 and result.tables["profiles"] == 1 and result.rejected == 1
     again = land_responses(spark, requests, lake, "manual__test", bases)
     assert again.count() == 3
+
+
+def test_market_feed_reader_one_partition_per_ticker(spark, scratch_dir):
+    from marketlake.sources.market_feed import register
+
+    mirror = os.path.join(scratch_dir, "mirror")
+    # Made-up sentiment answers for two tickers; the third has no endpoint.
+    for t in ("AAA", "BBB"):
+        doc = {"atTime": "2024-01-02 10:00:00", "company": t, "media": "forum", "mention": 1}
+        _mirror(mirror, f"social-sentiment/{t}/2024-01-01/2024-01-31", json.dumps([doc]))
+    register(spark)
+    df = (
+        spark.read.format("market_feed")
+        .option("feed", "social-sentiment")
+        .option("tickers", "AAA,BBB,CCC")
+        .option("date_from", "2024-01-01")
+        .option("date_to", "2024-01-31")
+        .option("base_url", "file://" + mirror)
+        .option("run_id", "manual__test")
+        .load()
+    )
+    assert df.rdd.getNumPartitions() == 3
+    got = {r.request_ticker: r.status for r in df.collect()}
+    assert got == {"AAA": 200, "BBB": 200, "CCC": 404}
