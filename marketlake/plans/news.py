@@ -165,8 +165,12 @@ def news_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def news_headline_search(spark: SparkSession, root: str, term: str = "earnings") -> DataFrame:
     """Articles whose headline holds ``term`` as a whole word, ignoring case."""
-    arts = articles(read_table(spark, root, "news"))
-    return arts.where(contains_word(F.col("headline"), term)).select("article_id", "headline")
+    # Copies of an article carry the same document, so rows are filtered before they
+    # are reduced to one per article: only matching rows reach the shuffle.
+    rows = article_rows(read_table(spark, root, "news")).where(
+        F.col("article_id").isNotNull() & contains_word(F.col("headline"), term)
+    )
+    return rows.groupBy("article_id").agg(F.any_value("headline").alias("headline"))
 
 
 def news_keyword_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -295,25 +295,24 @@ def quote_gaps_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:
-    """Largest peak-to-trough fall of each ticker's close, with the peak and trough days."""
+    """Largest peak-to-trough fall of each ticker's close, with the peak and trough days.
+
+    The running peak never decreases, so the peak of a trough is first reached on
+    the earliest day whose running peak has that value. One pass of windows over
+    the ticker's bars (the second keyed by ticker and peak, which reuses the
+    ticker partitioning) and one aggregate by ticker give all three answers.
+    """
     bars = regular_bars(read_table(spark, root, "quotes")).where(F.col("close") > 0)
     history = Window.partitionBy("ticker").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    marked = bars.select(
-        "ticker", "day", "close", F.max("close").over(history).alias("peak")
+    marked = bars.select("ticker", "day", "close", F.max("close").over(history).alias("peak"))
+    marked = marked.withColumn(
+        "peak_day", F.min("day").over(Window.partitionBy("ticker", "peak"))
     ).withColumn("drawdown", 1 - F.col("close") / F.col("peak"))
-    # Trough: the largest drawdown, earliest day on ties.
-    trough = marked.groupBy("ticker").agg(
-        F.max(F.struct("drawdown", F.negative(F.unix_date("day")).alias("neg_day"), "peak")).alias("t")
-    ).select(
+    # Largest drawdown; among equal ones the earliest day (largest negated day number).
+    worst = F.max(F.struct("drawdown", F.negative(F.unix_date("day")).alias("neg_day"), "peak_day"))
+    return marked.groupBy("ticker").agg(worst.alias("w")).select(
         "ticker",
-        F.col("t.drawdown").alias("max_drawdown"),
-        F.date_from_unix_date(-F.col("t.neg_day")).alias("trough_day"),
-        F.col("t.peak").alias("trough_peak"),
-    )
-    peak = (
-        marked.join(trough, "ticker")
-        .where((F.col("day") <= F.col("trough_day")) & (F.col("close") == F.col("trough_peak")))
-        .groupBy("ticker")
-        .agg(F.min("day").alias("peak_day"))
+        F.col("w.drawdown").alias("max_drawdown"),
+        F.col("w.peak_day").alias("peak_day"),
+        F.date_from_unix_date(-F.col("w.neg_day")).alias("trough_day"),
     )
-    return trough.join(peak, "ticker").select("ticker", "max_drawdown", "peak_day", "trough_day")
