@@ -22,6 +22,11 @@ from pyspark.sql import functions as F
 
 LAKE_ROOT_CONF = "spark.marketlake.lake.root"
 
+# Version of the stored layout and meaning of the lake's tables and stream progress.
+# Raise it whenever either changes, so that new code never resumes from, or reads
+# back, folders written under the old rules.
+LAYOUT_VERSION = 1
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables."""
@@ -50,7 +55,7 @@ def lake_root(spark: SparkSession, source_root: str) -> str:
     explicit = spark.conf.get(LAKE_ROOT_CONF, None)
     base = explicit.rstrip("/") if explicit else f"{shared_dir(spark)}/marketlake-lake"
     tag = hashlib.sha1(os.path.abspath(source_root).encode("utf-8")).hexdigest()[:12]
-    return f"{base}/{tag}"
+    return f"{base}/{tag}-v{LAYOUT_VERSION}"
 
 
 def write_table(
