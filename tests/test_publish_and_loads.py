@@ -170,3 +170,18 @@ def test_refresh_reports_rows_and_reruns_stably(spark, sf001, fresh_lake):
 def test_publications_match_sql(spark, job, sql, tables, scale, fresh_lake):
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(spark_rows(job(spark, root)), duckdb_rows(root, tables, sql))
+
+
+def test_refresh_counts_every_new_record_as_a_document(spark, sf001, fresh_lake):
+    from marketlake.plans.publish import DAILY_SCHEMA, DAILY_TABLE
+    from marketlake.sources.sinks import lake_root as root_of
+
+    refresh.end_to_end_refresh(spark, sf001)
+    published = spark.read.schema(DAILY_SCHEMA).parquet(f"{root_of(spark, sf001)}/{DAILY_TABLE}")
+    total = published.agg(F.sum("observations")).collect()[0][0]
+    old = read_table(spark, sf001, "social_sentiments")
+    from marketlake.functions.dates import leading_day
+
+    old_docs = old.select("_id", leading_day(F.col("atTime")).alias("d"), "company", "media").distinct().count()
+    new_docs = ingest.ingest_social_sentiment(spark, sf001).count()
+    assert total == old_docs + new_docs
