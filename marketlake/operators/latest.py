@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def latest_per_key(
     df: DataFrame,
-    keys: Sequence[str | Column],
+    keys: Sequence[str],
     payload: Sequence[str | Column],
     order: Sequence[str] = ("loaded_at", "_id"),
     count_as: str | None = "versions",
@@ -29,9 +29,5 @@ def latest_per_key(
     if count_as:
         aggs.append(F.count(F.lit(1)).alias(count_as))
     grouped = df.groupBy(*keys).agg(*aggs)
-    key_names = [k if isinstance(k, str) else None for k in keys]
-    out_keys = [F.col(k) for k in key_names if k is not None] or [
-        F.col(c) for c in grouped.columns if c not in ("_latest", count_as)
-    ]
-    rest = [F.col(count_as)] if count_as else []
-    return grouped.select(*out_keys, "_latest.*", *rest)
+    rest = [count_as] if count_as else []
+    return grouped.select(*keys, "_latest.*", *rest)
