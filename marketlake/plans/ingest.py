@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -341,17 +342,30 @@ def load_responses(
         staged = staged.withColumn("batch_id", F.lit(batch_id).cast("long"))
         lead = ["batch_id"]
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        written = {}
-        for name in feeds:
-            feed = FEED_SPECS[name]
-            recs = typed_records(staged, feed)
-            written[feed.table] = write_table(recs, f"{lake}/{feed.table}", lead + _partitions(feed))
-        rejected = write_table(
-            rejects(staged).select(*REJECT_COLUMNS, *lead), f"{lake}/rejects", lead + ["feed", "run_id"]
+    writes = {
+        FEED_SPECS[name].table: (
+            typed_records(staged, FEED_SPECS[name]),
+            f"{lake}/{FEED_SPECS[name].table}",
+            lead + _partitions(FEED_SPECS[name]),
         )
+        for name in feeds
+    }
+    writes["_rejects"] = (
+        rejects(staged).select(*REJECT_COLUMNS, *lead),
+        f"{lake}/rejects",
+        lead + ["feed", "run_id"],
+    )
+    try:
+        staged.count()  # parse once, before the writes share the persisted result
+        # The tables are independent Spark jobs over one persisted parse; submitting
+        # them from several threads lets small loads share the executors' slots.
+        with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+            futures = {key: pool.submit(write_table, *args) for key, args in writes.items()}
+            counts = {key: f.result() for key, f in futures.items()}
     finally:
         staged.unpersist()
+    rejected = counts.pop("_rejects")
+    written = counts
     for table, n in written.items():
         log.info("loaded %d records into %s", n, table)
     log.info("set aside %d rejects", rejected)
