@@ -185,3 +185,21 @@ def test_refresh_counts_every_new_record_as_a_document(spark, sf001, fresh_lake)
     old_docs = old.select("_id", leading_day(F.col("atTime")).alias("d"), "company", "media").distinct().count()
     new_docs = ingest.ingest_social_sentiment(spark, sf001).count()
     assert total == old_docs + new_docs
+
+
+def test_append_mode_keeps_every_publication(spark, sf001, fresh_lake):
+    first = publish.publish_monthly_recommendations(spark, sf001).count()
+    doubled = publish.publish_monthly_recommendations(spark, sf001, append=True).count()
+    assert doubled == 2 * first
+    assert publish.publish_monthly_recommendations(spark, sf001).count() == first
+
+
+def test_floating_means_differ_only_by_rounding(spark, sf001):
+    rows = sentiment.sentiment_rows(spark, sf001)
+    exact = {tuple(r[1:4]): r["avg_score"] for r in daily_sentiment(rows).collect()}
+    floating = {tuple(r[1:4]): r["avg_score"] for r in daily_sentiment(rows, exact=False).collect()}
+    assert exact.keys() == floating.keys()
+    for k, v in exact.items():
+        assert (v is None) == (floating[k] is None)
+        if v is not None:
+            assert abs(v - floating[k]) <= 0.0010001
