@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A leading date, then the end of the text, a space or 'T'.
-_DAY_THEN_SEPARATOR = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|$)"
+# A leading date, then the very end of the text, a space or 'T'.
+_DAY_THEN_SEPARATOR = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T]|\z)"
 # A leading date with anything after it.
 _DAY_PREFIX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
