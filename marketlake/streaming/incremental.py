@@ -61,7 +61,10 @@ def _path_exists(spark: SparkSession, path: str) -> tuple[bool, bool]:
     return True, fs.getFileStatus(jvm_path).isDirectory()
 
 
-def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: int = 1) -> DataFrame:
+FILES_PER_BATCH = 64
+
+
+def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its Parquet files, ``files_per_batch`` at a time.
 
     A table that is one file is streamed from its folder with a file-name filter.
@@ -125,7 +128,9 @@ def _refresh_months(spark, raw_path, raw_schema, months, result_fn, out_path) ->
     write_table(result_fn(raw), out_path, ["month_key"], replace="partitions")
 
 
-def _sentiment_refresh(spark: SparkSession, root: str, job: str, result_fn, schema: str) -> DataFrame:
+def _sentiment_refresh(
+    spark: SparkSession, root: str, job: str, result_fn, schema: str, files_per_batch: int
+) -> DataFrame:
     base = job_dir(spark, root, job)
     raw_path, out_path = f"{base}/raw", f"{base}/published"
     raw_schema = f"{SCHEMAS['social_sentiments']}, month_key INT, batch_id BIGINT"
@@ -134,21 +139,30 @@ def _sentiment_refresh(spark: SparkSession, root: str, job: str, result_fn, sche
         months = _land_and_touched(batch, batch_id, raw_path, month_key(leading_day(F.col("atTime"))))
         _refresh_months(spark, raw_path, raw_schema, months, result_fn, out_path)
 
-    run_available(stream_table(spark, root, "social_sentiments"), checkpoint_path(spark, root, job), batch_fn)
+    stream = stream_table(spark, root, "social_sentiments", files_per_batch)
+    run_available(stream, checkpoint_path(spark, root, job), batch_fn)
     return read_back(spark, out_path, schema)
 
 
-def incremental_daily_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def incremental_daily_sentiment(
+    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the published daily sentiment table current as documents arrive, late ones included."""
-    return _sentiment_refresh(spark, root, "daily_sentiment", daily_result, DAILY_SCHEMA)
+    return _sentiment_refresh(spark, root, "daily_sentiment", daily_result, DAILY_SCHEMA, files_per_batch)
 
 
-def incremental_monthly_sentiment(spark: SparkSession, root: str) -> DataFrame:
+def incremental_monthly_sentiment(
+    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the published monthly sentiment table current as documents arrive, late ones included."""
-    return _sentiment_refresh(spark, root, "monthly_sentiment", monthly_result, MONTHLY_SCHEMA)
+    return _sentiment_refresh(
+        spark, root, "monthly_sentiment", monthly_result, MONTHLY_SCHEMA, files_per_batch
+    )
 
 
-def incremental_monthly_recommendations(spark: SparkSession, root: str) -> DataFrame:
+def incremental_monthly_recommendations(
+    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep the published monthly recommendation listing current as rows arrive."""
     job = "monthly_recommendations"
     base = job_dir(spark, root, job)
@@ -159,11 +173,12 @@ def incremental_monthly_recommendations(spark: SparkSession, root: str) -> DataF
         months = _land_and_touched(batch, batch_id, raw_path, month_key(leading_day(F.col("period"))))
         _refresh_months(spark, raw_path, raw_schema, months, recommendations_result, out_path)
 
-    run_available(stream_table(spark, root, "recommendations"), checkpoint_path(spark, root, job), batch_fn)
+    stream = stream_table(spark, root, "recommendations", files_per_batch)
+    run_available(stream, checkpoint_path(spark, root, job), batch_fn)
     return read_back(spark, out_path, RECOMMENDATIONS_SCHEMA)
 
 
-def upsert_quote_bars(spark: SparkSession, root: str) -> DataFrame:
+def upsert_quote_bars(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Merge arriving price bars into a table holding the latest version of each bar.
 
     A batch reads only the target's month partitions it touches, merges its bars
@@ -198,11 +213,12 @@ def upsert_quote_bars(spark: SparkSession, root: str) -> DataFrame:
         finally:
             incoming.unpersist()
 
-    run_available(stream_table(spark, root, "quotes"), checkpoint_path(spark, root, job), batch_fn)
+    stream = stream_table(spark, root, "quotes", files_per_batch)
+    run_available(stream, checkpoint_path(spark, root, job), batch_fn)
     return read_back(spark, target, UPSERT_SCHEMA).drop("month_key")
 
 
-def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
+def incremental_ingest(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Load landed responses into the raw tables as they arrive, batch by batch.
 
     Records and rejects are partitioned by batch id as well as run, so a
@@ -215,7 +231,8 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         load_responses(spark, batch, lake, batch_id=batch_id)
 
-    run_available(stream_table(spark, root, "feed_responses"), checkpoint_path(spark, root, job), batch_fn)
+    stream = stream_table(spark, root, "feed_responses", files_per_batch)
+    run_available(stream, checkpoint_path(spark, root, job), batch_fn)
     parts = [
         loaded_records(spark, lake, feed, batched=True).select(
             "response_id", "pos", "feed", "run_id", "request_ticker"
@@ -228,7 +245,9 @@ def incremental_ingest(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def streaming_response_monitor(spark: SparkSession, root: str) -> DataFrame:
+def streaming_response_monitor(
+    spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Responses and empty bodies per feed, UTC fetch day and status, kept current as rows stream in.
 
     A streaming aggregation keeps one count per group in its state store (groups
@@ -237,7 +256,7 @@ def streaming_response_monitor(spark: SparkSession, root: str) -> DataFrame:
     """
     job = "response_monitor"
     out_path = f"{job_dir(spark, root, job)}/counts"
-    counts = stream_table(spark, root, "feed_responses").groupBy(
+    counts = stream_table(spark, root, "feed_responses", files_per_batch).groupBy(
         "feed", utc_date(F.col("fetched_at")).alias("fetch_day"), "status"
     ).agg(
         F.count(F.lit(1)).alias("responses"),

@@ -53,23 +53,23 @@ def test_daily_and_monthly_sentiment_restart_equals_batch(spark, scale, fresh_la
     sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "social_sentiments", "loaded_at", landing, 4, first=2)
-    incremental.incremental_daily_sentiment(spark, landing)
+    incremental.incremental_daily_sentiment(spark, landing, files_per_batch=1)
     rest()
-    daily = incremental.incremental_daily_sentiment(spark, landing)
-    monthly = incremental.incremental_monthly_sentiment(spark, landing)
+    daily = incremental.incremental_daily_sentiment(spark, landing, files_per_batch=1)
+    monthly = incremental.incremental_monthly_sentiment(spark, landing, files_per_batch=1)
     raw = read_table(spark, sf0001, "social_sentiments")
     assert_same_rows(spark_rows(daily.drop("month_key")), spark_rows(daily_sentiment(raw)))
     assert_same_rows(spark_rows(monthly.drop("month_key")), spark_rows(monthly_sentiment(raw)))
-    again = incremental.incremental_daily_sentiment(spark, landing)
+    again = incremental.incremental_daily_sentiment(spark, landing, files_per_batch=1)
     assert again.count() == daily.count()
 
 
 def test_monthly_recommendations_keeps_every_row_once(spark, sf0001, fresh_lake):
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "recommendations", "loaded_at", landing, 3, first=1)
-    incremental.incremental_monthly_recommendations(spark, landing)
+    incremental.incremental_monthly_recommendations(spark, landing, files_per_batch=1)
     rest()
-    got = incremental.incremental_monthly_recommendations(spark, landing)
+    got = incremental.incremental_monthly_recommendations(spark, landing, files_per_batch=1)
     want = monthly_recommendation_listing(read_table(spark, sf0001, "recommendations"))
     assert_same_rows(spark_rows(got.drop("month_key")), spark_rows(want))
 
@@ -79,9 +79,9 @@ def test_upsert_quote_bars_equals_dedupe(spark, scale, fresh_lake):
     sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "quotes", "_id", landing, 3, first=2)
-    incremental.upsert_quote_bars(spark, landing)
+    incremental.upsert_quote_bars(spark, landing, files_per_batch=1)
     rest()
-    got = incremental.upsert_quote_bars(spark, landing)
+    got = incremental.upsert_quote_bars(spark, landing, files_per_batch=1)
     want = quotes.dedupe_quotes(spark, sf0001).drop("versions")
     assert_same_rows(spark_rows(got), spark_rows(want))
 
@@ -91,9 +91,9 @@ def test_incremental_ingest_equals_batch_load(spark, scale, fresh_lake):
     sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "feed_responses", "response_id", landing, 3, first=1)
-    incremental.incremental_ingest(spark, landing)
+    incremental.incremental_ingest(spark, landing, files_per_batch=1)
     rest()
-    got = incremental.incremental_ingest(spark, landing)
+    got = incremental.incremental_ingest(spark, landing, files_per_batch=1)
     want = ingest.record_identity(spark, sf0001).select("response_id", "pos")
     assert_same_rows(spark_rows(got.select("response_id", "pos")), spark_rows(want))
     assert got.count() == got.select("response_id", "pos").distinct().count()
@@ -102,9 +102,9 @@ def test_incremental_ingest_equals_batch_load(spark, scale, fresh_lake):
 def test_response_monitor_equals_batch_counts(spark, sf0001, fresh_lake):
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "feed_responses", "fetched_at", landing, 3, first=2)
-    incremental.streaming_response_monitor(spark, landing)
+    incremental.streaming_response_monitor(spark, landing, files_per_batch=1)
     rest()
-    got = incremental.streaming_response_monitor(spark, landing)
+    got = incremental.streaming_response_monitor(spark, landing, files_per_batch=1)
     raw = read_table(spark, sf0001, "feed_responses")
     from marketlake.functions.dates import utc_date
 
