@@ -68,3 +68,14 @@ def test_words_and_whole_word_match(spark):
     assert got == [["q3", "earnings", "beat", "déjà", "vu"], ["prearnings", "day"]]
     hits = [r[0] for r in df.select(contains_word(F.col("h"), "earnings")).collect()]
     assert hits == [True, False]
+
+
+def test_command_line_finds_jobs_by_name():
+    import pytest
+
+    from marketlake.__main__ import find_job
+    from marketlake.plans.quotes import daily_returns
+
+    assert find_job("daily_returns") is daily_returns
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")
