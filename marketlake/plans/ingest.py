@@ -169,6 +169,21 @@ SELECT run_id, feed, count(*) AS responses, CAST(sum(recs) AS BIGINT) AS records
 FROM c JOIN per USING (response_id) GROUP BY run_id, feed
 """
 
+# Reference SQL for retry outcomes per run and feed.
+RETRY_OUTCOMES_REPORT_SQL = """
+WITH r AS (
+  SELECT run_id, feed, count(*) AS attempts,
+    arg_max(status, (fetched_at, response_id)) AS final_status,
+    count(*) FILTER (WHERE status <> 200) AS failures
+  FROM feed_responses GROUP BY run_id, feed, request_ticker, date_from, date_to
+)
+SELECT run_id, feed, count(*) AS requests,
+  count(*) FILTER (WHERE attempts > 1) AS retried,
+  count(*) FILTER (WHERE final_status <> 200) AS failed,
+  count(*) FILTER (WHERE final_status = 200 AND failures > 0) AS recovered
+FROM r GROUP BY run_id, feed
+"""
+
 # Reference SQL for the last attempt of each request.
 LATEST_RESPONSE_PER_REQUEST_SQL = """
 SELECT response_id, run_id, feed, request_ticker, status, fetched_at, attempts FROM (
@@ -493,6 +508,29 @@ def latest_response_per_request(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def retry_outcomes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per run and feed: requests, those retried, those whose last attempt still failed,
+    and those that recovered after a failed attempt; a watch on upstream failures."""
+    df = responses(spark, root)
+    keys = ["run_id", "feed", "request_ticker", "date_from", "date_to"]
+    per_request = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("attempts"),
+        F.max(F.struct("fetched_at", "response_id", "status")).alias("last"),
+        F.sum(F.when(F.col("status") != 200, 1).otherwise(0)).alias("failures"),
+    )
+    final_ok = F.col("last.status") == 200
+
+    def n(cond: Column) -> Column:
+        return F.sum(F.when(cond, 1).otherwise(0)).cast("long")
+
+    return per_request.groupBy("run_id", "feed").agg(
+        F.count(F.lit(1)).alias("requests"),
+        n(F.col("attempts") > 1).alias("retried"),
+        n(~final_ok).alias("failed"),
+        n(final_ok & (F.col("failures") > 0)).alias("recovered"),
+    )
+
+
 def feed_fanout(
     spark: SparkSession,
     root: str,

@@ -26,6 +26,7 @@ CASES = [
     (ingest.explode_responses, ingest.EXPLODE_RESPONSES_SQL, ["feed_responses"]),
     (ingest.load_counts_report, ingest.LOAD_COUNTS_REPORT_SQL, ["feed_responses"]),
     (ingest.latest_response_per_request, ingest.LATEST_RESPONSE_PER_REQUEST_SQL, ["feed_responses"]),
+    (ingest.retry_outcomes_report, ingest.RETRY_OUTCOMES_REPORT_SQL, ["feed_responses"]),
     (ingest.feed_fanout, ingest.FEED_FANOUT_SQL, ["watchlist"]),
     (ingest.union_loads, ingest.UNION_LOADS_SQL, ["social_sentiments", "feed_responses"]),
     (ingest.rejected_records, ingest.REJECTED_RECORDS_SQL, ["feed_responses"]),
