@@ -3,7 +3,7 @@ staleness, per-run volumes, rollup consistency and the shape of open documents."
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import leading_day, padded_month, utc_date
@@ -252,7 +252,7 @@ def run_audit(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _json_type_name(value) -> F.Column:
+def _json_type_name(value: Column) -> Column:
     t = F.schema_of_variant(value)
     # Integers beyond 64 bits are stored as decimals with no fraction digits.
     wide_integer = F.regexp_extract(t, r"^DECIMAL\((\d+),0\)$", 1).try_cast("int") >= 19

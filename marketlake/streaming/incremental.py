@@ -21,7 +21,7 @@ import hashlib
 import os
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import leading_day, month_key, utc_date
@@ -102,7 +102,7 @@ def run_available(stream: DataFrame, checkpoint: str, batch_fn, output_mode: str
         raise query.exception()
 
 
-def _month_filter(months: list) -> F.Column:
+def _month_filter(months: list) -> Column:
     known = [m for m in months if m is not None]
     cond = F.col("month_key").isin(*known) if known else F.lit(False)
     if any(m is None for m in months):
@@ -110,7 +110,7 @@ def _month_filter(months: list) -> F.Column:
     return cond
 
 
-def _land_and_touched(batch: DataFrame, batch_id: int, raw_path: str, month: F.Column) -> list:
+def _land_and_touched(batch: DataFrame, batch_id: int, raw_path: str, month: Column) -> list:
     """Append the batch to the month-partitioned copy; return the months it touched."""
     rows = batch.withColumn("month_key", month).withColumn("batch_id", F.lit(batch_id).cast("long"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
