@@ -203,3 +203,10 @@ def test_floating_means_differ_only_by_rounding(spark, sf001):
         assert (v is None) == (floating[k] is None)
         if v is not None:
             assert abs(v - floating[k]) <= 0.0010001
+
+
+def test_documents_written_as_json_lines(spark, sf001, scratch_dir):
+    n = publish.write_documents(spark, sf001, f"{scratch_dir}/docs")
+    lines = [r[0] for r in spark.read.text(f"{scratch_dir}/docs").collect()]
+    assert n == len(lines) > 0
+    assert all(json.loads(line)["observations"] >= 0 for line in lines)
