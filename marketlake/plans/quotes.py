@@ -279,19 +279,24 @@ def pairwise_return_correlation(
     )
 
 
-def quote_gaps_report(spark: SparkSession, root: str) -> DataFrame:
+def quote_gaps_report(
+    spark: SparkSession, root: str, holidays: DataFrame | None = None
+) -> DataFrame:
     """Weekdays between a ticker's first and last regular-session bar that have no bar.
 
-    A gap usually means a failed or skipped load (or an exchange holiday). Each
-    ticker's calendar is generated from its own first and last day, so the work
-    per ticker is bounded by its listing span.
+    A gap usually means a failed or skipped load, or an exchange holiday; pass
+    ``holidays`` (a ``day`` column of non-trading dates) to leave those out.
+    Each ticker's calendar is generated from its own first and last day, so the
+    work per ticker is bounded by its listing span.
     """
     bars = regular_bars(read_table(spark, root, "quotes")).select("ticker", "day")
     spans = bars.groupBy("ticker").agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     calendar = spans.select("ticker", F.explode(F.sequence("lo", "hi")).alias("day")).where(
         F.dayofweek("day").between(2, 6)
     )
-    return calendar.join(bars, ["ticker", "day"], "left_anti")
+    if holidays is not None:
+        calendar = calendar.join(holidays.select("day").distinct(), "day", "left_anti")
+    return calendar.join(bars, ["ticker", "day"], "left_anti").select("ticker", "day")
 
 
 def max_drawdown(spark: SparkSession, root: str) -> DataFrame:

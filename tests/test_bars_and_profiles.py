@@ -83,3 +83,12 @@ def test_correlation_of_constant_and_short_series(spark):
     got = {(r[0], r[1]): (r[2], r[3]) for r in pairwise_correlation(df, "k", "t", "v", 5, 2).collect()}
     assert set(got) == {("a", "b"), ("a", "c"), ("b", "c")}
     assert abs(got[("a", "b")][1] - 1.0) < 1e-12 and got[("a", "c")][1] is None
+
+
+def test_quote_gaps_leave_out_holidays(spark, sf001):
+    gaps = quotes.quote_gaps_report(spark, sf001)
+    first = gaps.orderBy("ticker", "day").first()
+    holidays = spark.createDataFrame([(first["day"],)], "day DATE")
+    fewer = quotes.quote_gaps_report(spark, sf001, holidays)
+    assert fewer.where((fewer.day == first["day"])).count() == 0
+    assert fewer.count() == gaps.count() - gaps.where(gaps.day == first["day"]).count()
