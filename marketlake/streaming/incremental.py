@@ -64,6 +64,12 @@ def _path_exists(spark: SparkSession, path: str) -> tuple[bool, bool]:
 FILES_PER_BATCH = 64
 
 
+def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this job wrote earlier in the same batch."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its Parquet files, ``files_per_batch`` at a time.
 
@@ -210,6 +216,8 @@ def upsert_quote_bars(spark: SparkSession, root: str, files_per_batch: int = FIL
             write_table(merged, staging, replace="table")
             staged = read_back(spark, staging, UPSERT_SCHEMA)
             write_table(staged, target, ["month_key"], replace="partitions")
+            # The staged months were written by this batch and are now in the target.
+            _remove_own_folder(spark, staging)
         finally:
             incoming.unpersist()
 

@@ -84,6 +84,8 @@ def test_upsert_quote_bars_equals_dedupe(spark, scale, fresh_lake):
     got = incremental.upsert_quote_bars(spark, landing, files_per_batch=1)
     want = quotes.dedupe_quotes(spark, sf0001).drop("versions")
     assert_same_rows(spark_rows(got), spark_rows(want))
+    staging = os.path.join(incremental.job_dir(spark, landing, "upsert_quote_bars"), "staging")
+    assert not os.path.exists(staging) or not os.listdir(staging)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
