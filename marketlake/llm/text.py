@@ -83,3 +83,29 @@ def sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Sum of ``values`` between neighbouring bounds; 0 where there are none."""
     total = np.concatenate([np.zeros((1, *values.shape[1:]), values.dtype), np.cumsum(values, axis=0)])
     return total[bounds[1:]] - total[bounds[:-1]]
+
+
+def cut_chunks(texts: pa.Array) -> Words:
+    """Cuts texts before each single space between two visible characters.
+
+    No piece of a byte-level BPE spans such a cut, so its tokens can be found chunk by chunk.
+    Bytes beyond ASCII count as visible only in letters of Latin-1; elsewhere they might be
+    wide spaces, and chunks are just longer."""
+    data, at = text_bytes(texts)
+    chars = np.concatenate([[0, 0], np.frombuffer(data, np.uint8), [0]]).astype(np.uint8)
+    before, here, after = chars[1:-2], chars[2:-1], chars[3:]
+    visible = ((before > 32) & (before < 128) | (chars[:-3] == 0xC3)) & ((after > 32) & (after < 128) | (after == 0xC3))
+    cut = (here == 32) & visible
+    cut[at[:-1][at[:-1] < len(here)]] = True
+    starts = np.flatnonzero(cut)
+    chunks = pa.Array.from_buffers(
+        pa.large_binary(), len(starts), [None, pa.py_buffer(np.append(starts, len(here)).astype(np.int64)), pa.py_buffer(data)]
+    ).dictionary_encode()
+    return Words(chunks.indices.to_numpy(zero_copy_only=False), chunks.dictionary, np.searchsorted(starts, at))
+
+
+def spread(values: np.ndarray, size: np.ndarray, codes: np.ndarray) -> np.ndarray:
+    """The values of item ``codes[0]``, then those of ``codes[1]``, and so on, where the items'
+    values lie in a row and ``size`` says how many each has."""
+    starts, count = (np.cumsum(size) - size)[codes], size[codes]
+    return values[np.arange(count.sum()) + np.repeat(starts - np.cumsum(count) + count, count)]
