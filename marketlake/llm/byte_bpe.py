@@ -20,6 +20,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from marketlake.llm.text import by_size, cut_chunks, spread
 
@@ -194,7 +195,7 @@ def with_ids(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text"
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "ids": ids, "decoded": encoder.decode(ids)})
 
     rows = documents.select(F.struct(*(c for c in documents.columns if c != text)).alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(encode, rows.select("row").schema.add("ids", "array<int>").add("decoded", "binary"))
+    return rows.mapInArrow(encode, rows.select("row").schema.add("ids", ArrayType(IntegerType())).add("decoded", "binary"))
 
 
 def token_digests(spark: SparkSession, root: str, ranks: str | None = None) -> DataFrame:

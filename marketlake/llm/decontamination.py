@@ -230,7 +230,6 @@ def without_passages(
     """
     found = find_passages(documents, benchmark, text=text, window=window)
     found = found.where(_covered(F.col("spans")) <= F.col("words") * max_share)
-    schema = documents.select(text).schema
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -240,9 +239,8 @@ def without_passages(
                 {"row": batch.column("row"), "text": pa.array(changed, batch.schema.field("text").type)}
             )
 
-    cleaned = found.select("row", F.col(f"row.`{text}`").alias("text"), "spans").mapInArrow(
-        cut, found.select("row").schema.add(schema.fields[0].name if text == "text" else "text", "string")
-    )
+    rows = found.select("row", F.col(f"row.`{text}`").alias("text"), "spans")
+    cleaned = rows.mapInArrow(cut, rows.drop("spans").schema)
     return cleaned.select(*(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))
 
 
