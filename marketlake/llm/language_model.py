@@ -27,7 +27,7 @@ DISCOUNT = 0.75
 #: Fewest occurrences of a pair that has a probability of its own.
 MIN_PAIRS = 2
 #: Distinct words in one trie file, about.
-FILE_WORDS = 500_000
+FILE_WORDS = 100_000
 _TABLE = byte_map(WHITE_SPACE)
 _START, _END = -1, 1  # stand for the beginning and the end of a text; no word hashes to them in practice
 
@@ -57,15 +57,17 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of tokens (with a null context) and of pairs in each batch."""
-    for batch in by_size(batches, "text", 8 << 20):
+    """Counts of tokens (with a null context) and of pairs in each batch.
+
+    A pair has only the low half of its second word's hash, as the trie has."""
+    for batch in by_size(batches, "text"):
         hashes, tokens, contexts, bounds = _tokens(batch.column("text"))
         single = np.bincount(tokens, minlength=len(hashes))
         single[-2] = len(bounds) - 1  # each text has one beginning
         pairs, times = np.unique(contexts * len(hashes) + tokens, return_counts=True)
         seen = np.flatnonzero(single)
         context = pa.concat_arrays([pa.nulls(len(seen), pa.int64()), pa.array(hashes[pairs // len(hashes)])])
-        word, count = np.append(hashes[seen], hashes[pairs % len(hashes)]), np.append(single[seen], times)
+        word, count = np.append(hashes[seen], hashes[pairs % len(hashes)] & 0xFFFFFFFF), np.append(single[seen], times)
         yield pa.RecordBatch.from_pydict({"context": context, "word": pa.array(word), "n": pa.array(count)})
 
 
@@ -96,7 +98,7 @@ def train(documents: DataFrame, folder: str, *, text: str = "text") -> LanguageM
             yield pa.RecordBatch.from_pydict({"shard": pa.array([shard]), "path": pa.array([path])})
 
     owner = F.coalesce("context", "word")
-    successor = F.when(F.col("context").isNotNull(), F.col("word").bitwiseAND(0xFFFFFFFF))
+    successor = F.when(F.col("context").isNotNull(), F.col("word"))
     rows = grams.select(F.shiftright(owner, 64 - bits).alias("shard"), owner.alias("owner"), successor.alias("successor"), "n")
     dealt = rows.repartition(1 << bits, "shard").sortWithinPartitions("shard", "owner", F.asc_nulls_first("successor"))
     written = dealt.mapInArrow(build, "shard long, path string").collect()
