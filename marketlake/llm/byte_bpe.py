@@ -29,7 +29,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Pieces of more bytes are merged one by one with a heap.
 LONG_PIECE = 128
 #: Encoded chunks of text that a worker remembers; any others are encoded again.
-KNOWN_CHUNKS = 300_000
+KNOWN_CHUNKS = 100_000
 _NONE = np.iinfo(np.int64).max
 
 
@@ -190,7 +190,7 @@ def with_ids(documents: DataFrame, vocabulary: Vocabulary, *, text: str = "text"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        for batch in by_size(batches, "text", 8 << 20):
+        for batch in by_size(batches, "text"):
             ids = encoder.encode(batch.column("text"))
             yield pa.RecordBatch.from_pydict({"row": batch.column("row"), "ids": ids, "decoded": encoder.decode(ids)})
 

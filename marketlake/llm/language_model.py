@@ -60,7 +60,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of tokens (with a null context) and of pairs in each batch.
 
     A pair has only the low half of its second word's hash, as the trie has."""
-    for batch in by_size(batches, "text"):
+    for batch in by_size(batches, "text", 4 << 20):
         hashes, tokens, contexts, bounds = _tokens(batch.column("text"))
         single = np.bincount(tokens, minlength=len(hashes))
         single[-2] = len(bounds) - 1  # each text has one beginning
@@ -143,7 +143,7 @@ def with_score(documents: DataFrame, model: LanguageModel, *, text: str = "text"
     A null text is scored like an empty one: by the chance that a text ends at once."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text"):
+        for batch in by_size(batches, "text", 4 << 20):
             yield pa.RecordBatch.from_pydict({"row": batch.column("row")} | {k: pa.array(v) for k, v in score_texts(batch.column("text"), model).items()})
 
     rows = documents.select(F.struct(*(c for c in documents.columns if c != text)).alias("row"), F.col(text).alias("text"))

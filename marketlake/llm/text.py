@@ -68,7 +68,7 @@ def cut_words(texts: pa.Array, table: bytes) -> Words:
     return Words(words.indices.to_numpy(zero_copy_only=False), words.dictionary, bounds)
 
 
-def by_size(batches: Iterable[pa.RecordBatch], text: str, most: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def by_size(batches: Iterable[pa.RecordBatch], text: str, most: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``most`` bytes of text (a longer text comes alone)."""
     for batch in batches:
         _, at = text_bytes(batch.column(text))
