@@ -20,16 +20,21 @@ def _with_length(documents: DataFrame) -> DataFrame:
     return documents.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else documents
 
 
+def _as_before(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The columns of ``docs`` from ``row`` and ``text`` of an operator's result."""
+    return found.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that a classifier, trained on the labels, calls toxic."""
     model = toxicity.fit_on(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model).where("score < 0.5").select("row.*")
+    return _as_before(docs, toxicity.with_toxicity(docs, model).where("score < 0.5"))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Deletes passages that an earlier document has; documents stay, even if left empty."""
     kept = line_dedup.without_repeated_lines(docs)
-    return _with_length(kept.select(*(F.col("text") if c == "text" else F.col(f"row.`{c}`") for c in docs.columns)))
+    return _with_length(_as_before(docs, kept))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -113,7 +113,25 @@ def _hits(words: Words, index: _Index) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.cumsum(depth[:-1]) > 0, *np.unique(np.concatenate(pairs), axis=0).T
 
 
-_SPANS = pa.list_(pa.struct([("first", pa.int64()), ("last", pa.int64())]))
+_SPANS = pa.list_(pa.struct([(name, pa.int64()) for name in ("first", "last", "start", "end")]))
+
+
+def _characters(text: pa.Array, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where in its text, counted in characters, each span of words starts and ends."""
+    if not len(first):
+        return first, last
+    data, at = text_bytes(text)
+    chars = np.frombuffer(data.tobytes().translate(_TABLE), np.uint8)
+    inside = chars != 32
+    begins, ends = inside.copy(), inside.copy()
+    begins[1:] &= ~inside[:-1]
+    ends[:-1] &= ~inside[1:]
+    heads = at[1:-1][(at[1:-1] > 0) & (at[1:-1] < len(chars))]  # words do not reach into the next text
+    begins[heads], ends[heads - 1] = inside[heads], inside[heads - 1]
+    start, end = np.flatnonzero(begins)[first], np.flatnonzero(ends)[last] + 1
+    before = np.append(0, np.cumsum((chars & 0xC0) != 0x80))
+    head = at[np.searchsorted(at, start, "right") - 1]
+    return before[start] - before[head], before[end] - before[head]
 
 
 def _scan(documents: DataFrame, index: _Index) -> DataFrame:
@@ -131,7 +149,8 @@ def _scan(documents: DataFrame, index: _Index) -> DataFrame:
             first, last = np.flatnonzero(edges > 0), np.flatnonzero((edges == -1) | (edges == 2))
             text_of = np.searchsorted(words.bounds, first, "right") - 1
             base = words.bounds[text_of]
-            spans = pa.StructArray.from_arrays([pa.array(first - base), pa.array(last - 1 - base)], fields=list(_SPANS.value_type))
+            start, end = _characters(batch.column("text"), first, last - 1)
+            spans = pa.StructArray.from_arrays([pa.array(x) for x in (first - base, last - 1 - base, start, end)], fields=list(_SPANS.value_type))
             names = pa.array([shared.value.names[i] for i in items], pa.string())
             rows = np.arange(batch.num_rows + 1)
             columns = {c: batch.column(c) for c in batch.schema.names} | {
@@ -169,17 +188,17 @@ def find_passages(
     """Each row of ``documents`` with what it shares with the benchmark.
 
     A window is ``window`` consecutive words of an item, in lower case without ASCII
-    punctuation; a shorter item is one window. Returns ``row`` (a struct of all columns of
-    the document), ``words`` (their number), ``spans`` (first and last word of each
-    passage, counted from 0; overlapping ones may repeat when the benchmark takes several
-    passes) and ``items`` (ids, as text, of the items found). A null text has no words. An
+    punctuation; a shorter item is one window. Returns ``row`` (a struct of the document's
+    other columns), ``text``, ``words`` (their number), ``spans`` (first and last word of each
+    passage from 0, and the characters it starts and ends at; they may overlap when the
+    benchmark takes several passes) and ``items`` (ids, as text, of the items found). A null text has no words. An
     item without an id marks words but is not listed. Repeated rows are scanned each.
     """
     found = documents.select(
-        F.struct("*").alias("row"),
+        F.struct(*(c for c in documents.columns if c != text)).alias("row"),
         F.col(text).alias("text"),
         F.lit(0).cast("long").alias("words"),
-        F.array().cast("array<struct<first:bigint,last:bigint>>").alias("spans"),
+        F.array().cast("array<struct<first:bigint,last:bigint,start:bigint,end:bigint>>").alias("spans"),
         F.array().cast("array<string>").alias("items"),
     )
     blocks = _blocks(benchmark, item_id, text)
@@ -188,7 +207,7 @@ def find_passages(
         if k + 1 < len(blocks):
             found = stored(found)
     return found.select(
-        "row", "words", "spans", F.array_sort(F.array_distinct(F.filter("items", lambda i: i.isNotNull()))).alias("items")
+        "row", "text", "words", "spans", F.array_sort(F.array_distinct(F.filter("items", lambda i: i.isNotNull()))).alias("items")
     )
 
 
@@ -230,28 +249,14 @@ def without_passages(
     """
     found = find_passages(documents, benchmark, text=text, window=window)
     found = found.where(_covered(F.col("spans")) <= F.col("words") * max_share)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, spans = batch.column("text").to_pylist(), batch.column("spans").to_pylist()
-            changed = [_cut(t, s) if s else t for t, s in zip(texts, spans)]
-            yield pa.RecordBatch.from_pydict(
-                {"row": batch.column("row"), "text": pa.array(changed, batch.schema.field("text").type)}
-            )
-
-    rows = found.select("row", F.col(f"row.`{text}`").alias("text"), "spans")
-    cleaned = rows.mapInArrow(cut, rows.drop("spans").schema)
-    return cleaned.select(*(F.col("text").alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))
-
-
-def _cut(text: str, spans: list[dict]) -> str:
-    """The text with each span of words replaced by a line break."""
-    data, _ = text_bytes(pa.array([text]))
-    inside = np.frombuffer(data.tobytes().translate(_TABLE), np.uint8) != 32
-    edges = np.diff(np.concatenate([[False], inside, [False]]).astype(np.int8))
-    starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
-    kept, at = [], 0
-    for span in sorted(spans, key=lambda s: s["first"]):
-        kept.append(bytes(data[at : max(at, starts[span["first"]])]))
-        at = max(at, ends[span["last"]])
-    return b"\n".join([*kept, bytes(data[at:])]).decode()
+    kept = F.aggregate(
+        F.array_sort("spans"),
+        F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("at")),
+        lambda a, s: F.struct(
+            F.concat(a["text"], F.substr("text", a["at"] + 1, F.greatest(s["start"] - a["at"], F.lit(0))), F.lit("\n")).alias("text"),
+            F.greatest(a["at"], s["end"]).alias("at"),
+        ),
+        lambda a: F.concat(a["text"], F.substr("text", a["at"] + 1)),
+    )
+    cleaned = F.when(F.size("spans") > 0, kept).otherwise(F.col("text"))
+    return found.select(*(cleaned.alias(c) if c == text else F.col(f"row.`{c}`") for c in documents.columns))
