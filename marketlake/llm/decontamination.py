@@ -143,9 +143,8 @@ def _scan(documents: DataFrame, index: _Index) -> DataFrame:
             words = cut_words(batch.column("text"), _TABLE)
             hit, texts, items = _hits(words, shared.value)
             edges = np.diff(np.concatenate([[False], hit, [False]]).astype(np.int8))
-            edges[words.bounds[1:-1]] = np.where(  # a span ends with its text
-                hit[np.minimum(words.bounds[1:-1], len(hit) - 1)] & hit[words.bounds[1:-1] - 1], 2, edges[words.bounds[1:-1]]
-            ) if len(hit) else 0
+            inner = words.bounds[(words.bounds > 0) & (words.bounds < len(hit))]
+            edges[inner[hit[inner] & hit[inner - 1]]] = 2  # one span ends with its text, the next begins
             first, last = np.flatnonzero(edges > 0), np.flatnonzero((edges == -1) | (edges == 2))
             text_of = np.searchsorted(words.bounds, first, "right") - 1
             base = words.bounds[text_of]
