@@ -65,3 +65,8 @@ def utc_date(ts: Column | str) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
     micros = F.unix_micros(_col(ts))
     return F.date_from_unix_date(F.floor(micros / F.lit(_MICROS_PER_DAY)).cast("int"))
+
+
+def epoch_timestamp(seconds: Column) -> Column:
+    """Time of an epoch second; null outside the years 1 to 9999 instead of an overflow."""
+    return F.when(seconds.between(-62135596800, 253402300799), F.timestamp_seconds(seconds))

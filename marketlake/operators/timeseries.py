@@ -83,14 +83,10 @@ def _asof(left, right, key, fields, backward, inclusive):
     right_first = inclusive if backward else not inclusive
     tie = F.col("_is_left") if right_first else ~F.col("_is_left")
     marker = F.when(~F.col("_is_left"), F.struct(*[F.col(c).alias(f) for f, c in zip(fields, carried)]))
-    ordered = Window.partitionBy(key).orderBy("day", tie)
-    if backward:
-        found = F.last(marker, ignorenulls=True).over(
-            ordered.rowsBetween(Window.unboundedPreceding, 0)
-        )
-    else:
-        found = F.first(marker, ignorenulls=True).over(
-            ordered.rowsBetween(0, Window.unboundedFollowing)
-        )
+    # Looking ahead is looking back in the opposite order: such a frame only grows, while
+    # one that runs to the end would be computed anew for every row.
+    order = (F.asc("day"), tie.asc()) if backward else (F.desc("day"), tie.desc())
+    ordered = Window.partitionBy(key).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    found = F.last(marker, ignorenulls=True).over(ordered)
     out = both.withColumn("_found", found).where(F.col("_is_left"))
     return out.select(*left_cols, *[F.col(f"_found.{f}").alias(f) for f in fields])

@@ -67,7 +67,7 @@ def sentiment_rules() -> dict[str, Column]:
         "no_company": c("company").isNull(),
         "bad_company_text": c("company") != F.upper(F.trim(c("company"))),
         "negative_mention": (c("mention") < 0) | (c("positiveMention") < 0) | (c("negativeMention") < 0),
-        "mention_split": (c("positiveMention") + c("negativeMention")) > c("mention"),
+        "mention_split": (c("positiveMention").cast("long") + c("negativeMention")) > c("mention"),
         "score_range": _outside(c("positiveScore"), 0, 1)
         | _outside(c("negativeScore"), -1, 0)
         | _outside(c("score"), -1, 1),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import leading_day, padded_month, utc_date
+from marketlake.functions.dates import epoch_timestamp, leading_day, padded_month, utc_date
 from marketlake.functions.json import json_long, json_string
 from marketlake.functions.text import contains_word, words
 from marketlake.operators.timeseries import top_k_per_group
@@ -134,7 +134,7 @@ def dedupe_news(spark: SparkSession, root: str) -> DataFrame:
         F.array_sort(F.collect_set("request_ticker")).alias("request_tickers"),
     ).select(
         "article_id",
-        F.timestamp_seconds(F.col("f.epoch")).alias("published_at"),
+        epoch_timestamp(F.col("f.epoch")).alias("published_at"),
         F.col("f.headline").alias("headline"),
         F.col("f.source").alias("source"),
         "fetches",
@@ -150,7 +150,7 @@ def _ticker_days(spark: SparkSession, root: str) -> DataFrame:
     )
     return arts.select(
         "article_id",
-        utc_date(F.timestamp_seconds("epoch")).alias("day"),
+        utc_date(epoch_timestamp(F.col("epoch"))).alias("day"),
         F.explode(tickers).alias("ticker"),
     )
 
@@ -180,7 +180,7 @@ def news_keyword_counts(spark: SparkSession, root: str) -> DataFrame:
     )
     terms = arts.select(
         "article_id",
-        padded_month(utc_date(F.timestamp_seconds("epoch"))).alias("month"),
+        padded_month(utc_date(epoch_timestamp(F.col("epoch")))).alias("month"),
         F.explode(words(F.col("headline"))).alias("term"),
     )
     return terms.groupBy("month", "term").agg(
@@ -195,7 +195,7 @@ def news_top_sources(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
         F.col("epoch").isNotNull() & F.col("source").isNotNull()
     )
     counts = arts.groupBy(
-        padded_month(utc_date(F.timestamp_seconds("epoch"))).alias("month"), "source"
+        padded_month(utc_date(epoch_timestamp(F.col("epoch")))).alias("month"), "source"
     ).agg(F.count(F.lit(1)).alias("articles"))
     ranked = top_k_per_group(counts, "month", [F.col("articles").desc(), F.col("source").asc()], k)
     return ranked.select("month", F.col("rank").cast("int"), "source", "articles")

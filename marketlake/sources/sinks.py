@@ -3,8 +3,8 @@
 Published and loaded tables go under a *lake root*: one folder per source root
 under a base, so that two sources never mix their outputs. The base is the
 Spark setting ``spark.marketlake.lake.root`` when given, otherwise a folder
-under the cluster's shared ``spark.checkpoint.dir``. On a local master with no
-checkpoint folder a fresh temporary folder is used, as in tests.
+under the cluster's shared ``spark.checkpoint.dir``, or under the warehouse if that is
+unset, so a later session finds the same tables.
 
 Partitioned writes replace partitions dynamically: re-running a job replaces
 what it wrote for the same partitions and leaves the others alone. A full
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import os
-import tempfile
+import re
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -29,21 +29,18 @@ LAYOUT_VERSION = 1
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and intermediate tables."""
+    """The cluster's shared folder for tables that outlive a session."""
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; a shared folder is needed on a cluster"
-        )
-    local = tempfile.mkdtemp(prefix="marketlake-")
-    sc.setCheckpointDir(local)
-    return local
+    # Spark gives each application a checkpoint folder of its own; the warehouse stays.
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def source_key(root: str) -> str:
+    """One name for a source root: a URI as it is, a local path made absolute."""
+    return root.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", root) else os.path.abspath(root)
 
 
 def lake_root(spark: SparkSession, source_root: str) -> str:
@@ -54,7 +51,7 @@ def lake_root(spark: SparkSession, source_root: str) -> str:
     """
     explicit = spark.conf.get(LAKE_ROOT_CONF, None)
     base = explicit.rstrip("/") if explicit else f"{shared_dir(spark)}/marketlake-lake"
-    tag = hashlib.sha1(os.path.abspath(source_root).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(source_key(source_root).encode("utf-8")).hexdigest()[:12]
     return f"{base}/{tag}-v{LAYOUT_VERSION}"
 
 

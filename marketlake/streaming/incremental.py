@@ -36,7 +36,7 @@ from marketlake.plans.publish import (
     recommendations_result,
 )
 from marketlake.plans.quotes import BAR_FIELDS, bar_versions
-from marketlake.sources.sinks import lake_root, read_back, write_table
+from marketlake.sources.sinks import lake_root, read_back, source_key, write_table
 from marketlake.sources.tables import SCHEMAS, table_path
 
 # Reference SQL for the response monitor's final counts.
@@ -85,7 +85,7 @@ def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: in
 
 def job_dir(spark: SparkSession, root: str, job: str) -> str:
     """Folder of a streaming job's outputs and progress, one per job and source."""
-    tag = hashlib.sha1(os.path.abspath(root).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.sha1(source_key(root).encode("utf-8")).hexdigest()[:12]
     return f"{lake_root(spark, root)}/streams/{job}-{tag}"
 
 
