@@ -69,14 +69,14 @@ def _link(threshold: float):
                 within = x[a] == y[a]
 
                 def near(rows: np.ndarray) -> np.ndarray:
-                    found = units[rows] @ units[second].T >= threshold  # noqa: B023
+                    found = units[rows] @ units[second].T >= threshold
                     i, j = np.nonzero(found)
-                    new = (rows[i] != second[j]) & ~(before[rows[i]] == before[second[j]]).any(axis=1)  # noqa: B023
+                    new = (rows[i] != second[j]) & ~(before[rows[i]] == before[second[j]]).any(axis=1)
                     found[i[~new], j[~new]] = False
-                    i, j = rows[i[new]], second[j[new]]  # noqa: B023
-                    np.add.at(counts, a + i, copies[a + j])  # noqa: B023
-                    if not within:  # noqa: B023
-                        np.add.at(counts, a + j, copies[a + i])  # noqa: B023
+                    i, j = rows[i[new]], second[j[new]]
+                    np.add.at(counts, a + i, copies[a + j])
+                    if not within:
+                        np.add.at(counts, a + j, copies[a + i])
                     return found
 
                 ends += [(ids[a + i], ids[a + j]) for i, j in spanning_links(first, second, near)]

@@ -12,6 +12,7 @@ are compared in all 64 bits, so the anchors neither add nor lose a link.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -105,6 +106,10 @@ def anchors(bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(rows), np.concatenate(found)
 
 
+def _within(bits: np.ndarray, others: np.ndarray, distance: int, rows: np.ndarray) -> np.ndarray:
+    return np.bitwise_count(bits[rows, None] ^ bits[others]) <= distance
+
+
 def close_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFrame:
     """Links ``a``, ``b`` that connect all fingerprints at most ``distance`` bits apart.
 
@@ -128,7 +133,7 @@ def close_fingerprints(distinct: DataFrame, distance: int = DISTANCE) -> DataFra
                 if b - a > 1:
                     here, sides = bits[a:b], own[a:b]
                     first, second = np.flatnonzero(sides == x[a]), np.flatnonzero(sides == y[a])
-                    near = lambda r: np.bitwise_count(here[r, None] ^ here[second]) <= distance  # noqa: B023
+                    near = partial(_within, here, second, distance)
                     links += [(here[i], here[j]) for i, j in spanning_links(first, second, near)]
             ends = np.array(links, np.uint64).reshape(-1, 2).view(np.int64)
             yield pa.RecordBatch.from_pydict({"a": pa.array(ends[:, 0]), "b": pa.array(ends[:, 1])})
