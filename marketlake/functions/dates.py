@@ -9,6 +9,8 @@ a real date gives NULL instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,6 +38,17 @@ def leading_day(text: Column | str, separator_required: bool = True) -> Column:
     return F.when(t.rlike(pattern), F.substring(t, 1, 10).try_cast("date"))
 
 
+def day_between(text: Column | str, first: dt.date, last: dt.date, separator_required: bool = True) -> Column:
+    """True when the leading day of ``text`` lies in ``[first, last]``.
+
+    Such texts also lie between the two days as text, which a Parquet scan can use to skip rows."""
+    t = _col(text)
+    within = t >= F.lit(first.isoformat())
+    if last < dt.date.max:
+        within = within & (t < F.lit((last + dt.timedelta(days=1)).isoformat()))
+    return within & leading_day(t, separator_required).between(F.lit(first), F.lit(last))
+
+
 def month_label(day: Column | str) -> Column:
     """Unpadded month text such as ``2022-5``; NULL for a NULL day."""
     d = _col(day)

@@ -57,9 +57,10 @@ def asof_backward(
     return _asof(left, right, key, fields, backward=True, inclusive=inclusive)
 
 
-def asof_forward(left: DataFrame, right: DataFrame, key: str, fields: list[str]) -> DataFrame:
-    """For each ``left`` row, the ``fields`` of the first ``right`` row of the key strictly after its day."""
-    return _asof(left, right, key, fields, backward=False, inclusive=False)
+def asof_forward(left: DataFrame, right: DataFrame, key: str, fields: list[str], inclusive: bool = False) -> DataFrame:
+    """For each ``left`` row, the ``fields`` of the first ``right`` row of the key strictly after
+    its day, or on or after it (``inclusive``)."""
+    return _asof(left, right, key, fields, backward=False, inclusive=inclusive)
 
 
 def _asof(left, right, key, fields, backward, inclusive):

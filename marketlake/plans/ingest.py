@@ -16,7 +16,6 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +32,7 @@ from marketlake.operators.responses import (
     stage,
 )
 from marketlake.operators.responses import records as record_rows
-from marketlake.sources.sinks import lake_root, read_back, write_table
+from marketlake.sources.sinks import lake_root, read_back, write_runs, write_table
 from marketlake.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -326,8 +325,8 @@ def _partitions(feed: Feed) -> list[str]:
     return ["run_id", "month_key"] if feed.time_field else ["run_id"]
 
 
-def write_rejects(staged: DataFrame, lake: str) -> int:
-    return write_table(rejects(staged).select(*REJECT_COLUMNS), f"{lake}/rejects", ["feed", "run_id"])
+def write_rejects(staged: DataFrame, lake: str, landed: DataFrame) -> int:
+    return write_runs(rejects(staged).select(*REJECT_COLUMNS), f"{lake}/rejects", ["feed", "run_id"], landed)
 
 
 @dataclass
@@ -375,7 +374,10 @@ def load_responses(
         # The tables are independent Spark jobs over one persisted parse; submitting
         # them from several threads lets small loads share the executors' slots.
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
-            futures = {key: pool.submit(write_table, *args) for key, args in writes.items()}
+            futures = {
+                key: pool.submit(write_table, *args) if batch_id is not None else pool.submit(write_runs, *args, landed)
+                for key, args in writes.items()
+            }
             counts = {key: f.result() for key, f in futures.items()}
     finally:
         staged.unpersist()
@@ -399,11 +401,7 @@ def record_schema(spark: SparkSession, feed: Feed, batched: bool = False):
 def loaded_records(spark: SparkSession, lake: str, feed: Feed, batched: bool = False) -> DataFrame:
     """The stored records of ``feed`` under ``lake`` (empty when nothing was loaded yet)."""
     schema = record_schema(spark, feed, batched)
-    path = f"{lake}/{feed.table}"
-    try:
-        return read_back(spark, path, schema)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    return read_back(spark, f"{lake}/{feed.table}", schema)
 
 
 def of_responses(stored: DataFrame, landed: DataFrame) -> DataFrame:
@@ -454,7 +452,7 @@ def rejected_records(spark: SparkSession, root: str) -> DataFrame:
     """Every response or array element that cannot be loaded, with its reason; stored as a table."""
     lake = lake_root(spark, root)
     landed = responses(spark, root)
-    write_rejects(stage(classify(landed)), lake)
+    write_rejects(stage(classify(landed)), lake, landed)
     stored = read_back(spark, f"{lake}/rejects", REJECTS_SCHEMA)
     return of_responses(stored, landed).select(*REJECT_COLUMNS)
 

@@ -144,12 +144,17 @@ def dedupe_news(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _ticker_days(spark: SparkSession, root: str) -> DataFrame:
-    arts = articles(read_table(spark, root, "news")).where(F.col("epoch").isNotNull())
+    return related_tickers(articles(read_table(spark, root, "news")))
+
+
+def related_tickers(found: DataFrame, *also: str) -> DataFrame:
+    """Each dated article once per distinct ticker that it names, with its UTC day."""
     tickers = F.array_distinct(
         F.filter(F.transform(F.split(F.coalesce("related", F.lit("")), ","), lambda t: F.trim(t)), lambda t: t != "")
     )
-    return arts.select(
+    return found.where(F.col("epoch").isNotNull()).select(
         "article_id",
+        *also,
         utc_date(epoch_timestamp(F.col("epoch"))).alias("day"),
         F.explode(tickers).alias("ticker"),
     )

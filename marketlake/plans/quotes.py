@@ -39,7 +39,7 @@ FROM k WHERE rn = 1
 
 
 # Current regular-session bars as a DuckDB common table expression named bars.
-_BARS_CTE = """
+BARS_CTE = """
 WITH q AS (
   SELECT *, CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}')
                  THEN TRY_CAST(substr(date, 1, 10) AS DATE) END AS day
@@ -57,14 +57,14 @@ rets AS (
 """
 
 # Reference SQL for the daily returns.
-DAILY_RETURNS_SQL = _BARS_CTE + """
+DAILY_RETURNS_SQL = BARS_CTE + """
 SELECT ticker, day, close, prev_close,
        CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS daily_return
 FROM rets
 """
 
 # Reference SQL for the twenty-bar moving average.
-MOVING_AVERAGE_CLOSE_SQL = _BARS_CTE + """
+MOVING_AVERAGE_CLOSE_SQL = BARS_CTE + """
 SELECT ticker, day,
   avg(close) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS ma20,
   CAST(count(close) OVER (PARTITION BY ticker ORDER BY day ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS INTEGER) AS bars
@@ -72,7 +72,7 @@ FROM bars
 """
 
 # Reference SQL for the monthly bars.
-MONTHLY_QUOTE_BARS_SQL = _BARS_CTE + """
+MONTHLY_QUOTE_BARS_SQL = BARS_CTE + """
 SELECT ticker, date_trunc('month', day)::DATE AS month_start,
   arg_min(open, day) FILTER (WHERE open IS NOT NULL) AS open,
   max(high) AS high, min(low) AS low,
@@ -82,7 +82,7 @@ FROM bars GROUP BY 1, 2
 """
 
 # Reference SQL for the monthly volatility of log returns.
-MONTHLY_VOLATILITY_SQL = _BARS_CTE + """
+MONTHLY_VOLATILITY_SQL = BARS_CTE + """
 SELECT ticker, date_trunc('month', day)::DATE AS month_start,
   CAST(count(lr) AS INTEGER) AS returns,
   CASE WHEN count(lr) >= 2 THEN stddev_samp(lr) END AS volatility
@@ -91,7 +91,7 @@ GROUP BY 1, 2
 """
 
 # Reference SQL for the five largest absolute daily moves per day.
-TOP_MOVERS_DAILY_SQL = _BARS_CTE + """
+TOP_MOVERS_DAILY_SQL = BARS_CTE + """
 SELECT day, CAST(rnk AS INTEGER) AS rank, ticker, daily_return FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY abs(daily_return) DESC, ticker) AS rnk
   FROM (SELECT ticker, day, CASE WHEN prev_close <> 0 THEN close / prev_close - 1 END AS daily_return FROM rets)
@@ -100,7 +100,7 @@ WHERE rnk <= 5
 """
 
 # Reference SQL for the maximum drawdown per ticker.
-MAX_DRAWDOWN_SQL = _BARS_CTE + """
+MAX_DRAWDOWN_SQL = BARS_CTE + """
 , p AS (
   SELECT ticker, day, close,
          max(close) OVER (PARTITION BY ticker ORDER BY day ROWS UNBOUNDED PRECEDING) AS peak
@@ -119,7 +119,7 @@ FROM t
 
 
 # Reference SQL for the pairwise return correlations (a brute-force self-join, fine for tests).
-PAIRWISE_RETURN_CORRELATION_SQL = _BARS_CTE + """
+PAIRWISE_RETURN_CORRELATION_SQL = BARS_CTE + """
 , r AS (SELECT ticker, day, close / prev_close - 1 AS x FROM rets WHERE prev_close <> 0 AND close IS NOT NULL)
 SELECT a.ticker AS ticker_a, b.ticker AS ticker_b, count(*) AS days,
   CASE WHEN var_pop(a.x) > 0 AND var_pop(b.x) > 0 THEN corr(a.x, b.x) END AS correlation
@@ -129,7 +129,7 @@ GROUP BY 1, 2 HAVING count(*) >= 60
 
 
 # Reference SQL for the weekdays missing from each ticker's regular-session history.
-QUOTE_GAPS_REPORT_SQL = _BARS_CTE + """
+QUOTE_GAPS_REPORT_SQL = BARS_CTE + """
 , span AS (SELECT ticker, min(day) AS lo, max(day) AS hi FROM bars GROUP BY ticker),
 cal AS (SELECT ticker, CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS day FROM span)
 SELECT cal.ticker, cal.day FROM cal

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import leading_day
@@ -71,17 +73,26 @@ def dedupe_recommendations(spark: SparkSession, root: str) -> DataFrame:
     return latest_counts(read_table(spark, root, "recommendations"))
 
 
+def _analysts(counts: dict[str, Column]) -> Column:
+    return reduce(Column.__add__, (F.coalesce(counts[k], F.lit(0)) for k in COUNTS))
+
+
+def consensus_score(counts: dict[str, Column]) -> Column:
+    """From -2 (all strong sell) to 2 (all strong buy); null without analysts."""
+    c = {k: F.coalesce(counts[k], F.lit(0)) for k in COUNTS}
+    score = 2 * c["strongBuy"] + c["buy"] - c["sell"] - 2 * c["strongSell"]
+    return F.when(_analysts(counts) != 0, score.cast("double") / _analysts(counts))
+
+
 def recommendation_consensus(spark: SparkSession, root: str) -> DataFrame:
     """Consensus from -2 (all strong sell) to 2 (all strong buy) per symbol and month."""
-    c = {k: F.coalesce(F.col(k), F.lit(0)) for k in COUNTS}
-    analysts = c["strongBuy"] + c["buy"] + c["hold"] + c["sell"] + c["strongSell"]
-    score = 2 * c["strongBuy"] + c["buy"] - c["sell"] - 2 * c["strongSell"]
+    counts = {k: F.col(k) for k in COUNTS}
     latest = latest_counts(read_table(spark, root, "recommendations"))
     return latest.select(
         "symbol",
         "period_start",
-        analysts.cast("int").alias("analysts"),
-        F.when(analysts != 0, score.cast("double") / analysts).alias("consensus"),
+        _analysts(counts).cast("int").alias("analysts"),
+        consensus_score(counts).alias("consensus"),
     )
 
 

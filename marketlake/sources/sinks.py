@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -84,8 +85,35 @@ def write_table(
     return int(obs.get.get("rows", 0))
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
+def write_runs(df: DataFrame, path: str, partition_by: list[str], runs: DataFrame) -> int:
+    """Write all that the ``runs`` (their ``run_id``) have in a table, replacing what they had.
+
+    A partition that an earlier try of a run filled, and this one does not, is left empty."""
+    spark = df.sparkSession
+    rerun = path_exists(spark, path)
+    written = write_table(df, path, partition_by)
+    if rerun:
+        schema = df.select(*(c for c in df.columns if c not in partition_by), *partition_by).schema
+        old = read_back(spark, path, schema).select(*partition_by, F.col("_metadata.file_path").alias("file"))
+        old = old.join(runs.select("run_id").distinct(), "run_id", "left_semi").groupBy(*partition_by).agg(F.min("file").alias("file"))
+        new = df.select(*(F.col(c).alias(f"new_{c}") for c in partition_by)).distinct()
+        same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in partition_by]
+        empty = spark.createDataFrame([], df.drop(*partition_by).schema)
+        for row in old.join(new, same, "left_anti").select("file").collect():
+            empty.write.mode("overwrite").parquet(unquote(row.file).rsplit("/", 1)[0])
+    return written
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read a table this library wrote; ``schema`` keeps partition column types exact."""
+    """Read a table this library wrote; ``schema`` keeps partition column types exact, and a
+    table that was never written is then empty."""
+    if schema is not None and not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)

@@ -36,7 +36,7 @@ from marketlake.plans.publish import (
     recommendations_result,
 )
 from marketlake.plans.quotes import BAR_FIELDS, bar_versions
-from marketlake.sources.sinks import lake_root, read_back, source_key, write_table
+from marketlake.sources.sinks import lake_root, path_exists, read_back, source_key, write_table
 from marketlake.sources.tables import SCHEMAS, table_path
 
 # Reference SQL for the response monitor's final counts.
@@ -205,19 +205,20 @@ def upsert_quote_bars(spark: SparkSession, root: str, files_per_batch: int = FIL
             months = [r[0] for r in incoming.select("month_key").distinct().collect()]
             if not months:
                 return
-            merged_input = incoming
-            if _path_exists(spark, target)[0]:
-                current = read_back(spark, target, UPSERT_SCHEMA).where(_month_filter(months))
-                merged_input = incoming.unionByName(current)
-            merged = latest_per_key(
-                merged_input, keys, [*BAR_FIELDS, "month_key"], count_as=None
-            ).select(*columns, "month_key")
             staging = f"{base}/staging/batch_id={batch_id}"
-            write_table(merged, staging, replace="table")
+            # A complete staging is left from a stop while its months replaced those of the
+            # target, which may lack rows since; the staged months have them all.
+            resumed = path_exists(spark, f"{staging}/_SUCCESS")
+            if not resumed:
+                current = read_back(spark, target, UPSERT_SCHEMA).where(_month_filter(months))
+                merged = latest_per_key(
+                    incoming.unionByName(current), keys, [*BAR_FIELDS, "month_key"], count_as=None
+                ).select(*columns, "month_key")
+                write_table(merged, staging, replace="table")
             staged = read_back(spark, staging, UPSERT_SCHEMA)
             write_table(staged, target, ["month_key"], replace="partitions")
-            # The staged months were written by this batch and are now in the target.
-            _remove_own_folder(spark, staging)
+            if not resumed:
+                _remove_own_folder(spark, staging)
         finally:
             incoming.unpersist()
 

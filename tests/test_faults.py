@@ -9,17 +9,39 @@ from pyspark.sql import functions as F
 from marketlake.functions.dates import epoch_timestamp
 from marketlake.operators.responses import classify
 from marketlake.operators.timeseries import asof_forward
-from marketlake.plans.analytics import _correlation
+from marketlake.plans.analytics import correlation
 from marketlake.plans.checks import sentiment_rules
 from marketlake.sources.sinks import lake_root
 
 
 def test_only_whole_json_bodies_are_accepted(spark):
-    bodies = {'[{"a":1}]': None, ' [] ': None, '[{"a":1}] trailing': "invalid_json", "[1][2]": "invalid_json", '{"a":1}<html>': "invalid_json", "[1,": "invalid_json"}
+    bodies = {'[{"a":1}]': None, ' [] ': None, '[{"a":1}] trailing': "invalid_json", "[1][2]": "invalid_json", '{"a":1}<html>': "invalid_json", "[1,": "invalid_json", '[{"a":1,"a":2}]': None, "[{'a':1}]": "invalid_json", "[NaN]": "invalid_json"}
     rows = spark.createDataFrame([(b, 200, "quotes") for b in bodies], "body string, status int, feed string")
     assert {r.body: r.reason for r in classify(rows).collect()} == bodies
 
 
+def test_a_rerun_replaces_all_that_the_run_had(spark, scratch_dir):
+    from marketlake.plans.ingest import load_responses
+    from marketlake.sources.tables import SCHEMAS
+
+    def load(body: str) -> tuple[int, int]:
+        row = (1, "run 1", "social-sentiment", "K", "2024-01-01", "2024-02-28", 200, dt.datetime(2024, 3, 1), body)
+        load_responses(spark, spark.createDataFrame([row], SCHEMAS["feed_responses"]), scratch_dir, ("social-sentiment",))
+        return spark.read.parquet(f"{scratch_dir}/social_sentiments").count(), spark.read.parquet(f"{scratch_dir}/rejects").count()
+
+    assert load('[{"atTime":"2024-01-05"},{"atTime":"2024-02-05"},7]') == (2, 1)
+    assert load('[{"atTime":"2024-02-05"}]') == (1, 0)
+    assert load("[]") == (0, 0)
+
+
+def test_incremental_job_on_an_empty_table_gives_no_rows(spark, scratch_dir):
+    from marketlake.sources.tables import SCHEMAS
+    from marketlake.streaming.incremental import incremental_daily_sentiment
+
+    spark.createDataFrame([], SCHEMAS["social_sentiments"]).write.parquet(f"{scratch_dir}/social_sentiments.parquet")
+    assert incremental_daily_sentiment(spark, scratch_dir).count() == 0
+
+
 def test_times_beyond_the_calendar_are_null(spark):
     row = spark.sql("select 1700000000000000L as micros, 0L as zero").select(epoch_timestamp(F.col("micros")).alias("m"), F.unix_seconds(epoch_timestamp(F.col("zero"))).alias("z")).first()
     assert (row.m, row.z) == (None, 0)
@@ -27,7 +49,7 @@ def test_times_beyond_the_calendar_are_null(spark):
 
 def test_correlation_of_a_constant_is_null(spark):
     rows = spark.createDataFrame([("a", 1.0, x) for x in (1.0, 2.0, 4.0)] + [("b", x, 2 * x) for x in (1.0, 2.0, 4.0)], "k string, x double, y double")
-    found = {r.k: r.c for r in rows.groupBy("k").agg(_correlation("x", "y").alias("c")).collect()}
+    found = {r.k: r.c for r in rows.groupBy("k").agg(correlation("x", "y").alias("c")).collect()}
     assert found["a"] is None and abs(found["b"] - 1) < 1e-12
 
 
