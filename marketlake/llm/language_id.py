@@ -101,8 +101,8 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
 def fit_on(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
     """A model of about ``MAX_TRAINING_ROWS`` of the documents whose language is known."""
     labelled = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    rows = bounded_sample(labelled, F.col(doc_id), MAX_TRAINING_ROWS).select(F.col(text).alias("t"), F.col(lang).alias("l"))
-    sample = rows.toArrow()
+    rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("t"), F.col(lang).alias("l"))
+    sample = bounded_sample(rows, "id", MAX_TRAINING_ROWS).toArrow()
     return fit(sample["t"].to_pylist(), sample["l"].to_pylist())
 
 

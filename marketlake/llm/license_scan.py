@@ -173,7 +173,7 @@ def with_licenses(documents: DataFrame, model: LicenseModel, *, text: str = "tex
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licence families of every document and where their notices are."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
-    sample = bounded_sample(documents.where("text is not null"), F.col("doc_id"), MAX_TRAINING_ROWS).select(F.explode(F.split("text", "\n")).alias("p"))
+    sample = bounded_sample(documents.where("text is not null"), "doc_id", MAX_TRAINING_ROWS).select(F.explode(F.split("text", "\n")).alias("p"))
     model = fit(sorted(r.p for r in sample.collect()))
     found = with_licenses(documents, model)
     return found.select("row.doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")

@@ -12,12 +12,15 @@ def in_fold(doc_id: Column, fold: int, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == fold, F.lit(True))
 
 
-def bounded_sample(rows: DataFrame, key: Column, most: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """About ``most`` rows, all if there are fewer; the same rows on every run.
 
-    Only the key is read to count them, and no task holds more than its share.
+    Rows are picked by the hash of their key. A key gives one row, its smallest, so that one
+    with very many rows cannot fill the sample.
     """
     count = rows.agg(F.count(F.lit(1))).first()[0]
     if count <= most:
         return rows
-    return rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) < int((1 << 40) * most / count))
+    picked = rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) < int((1 << 40) * most / count))
+    others = [c for c in rows.columns if c != key]
+    return picked.groupBy(key).agg(F.min(F.struct(*others)).alias("smallest")).select(key, *(F.col(f"smallest.`{c}`") for c in others))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlake.llm import byte_bpe, decontamination, language_id, language_model, license_scan, line_dedup, simhash, token_counts, toxicity
+from marketlake.llm.sampling import bounded_sample
 
 # Made-up texts: null, empty, blank, repeated, very long, and without ASCII letters.
 ODD = [None, "", " \n\t ", "one", "one", "a" * 5000, "word " * 3000, "日本語 テキスト", "é è  ü", "<|endoftext|> x", "🙂\n\n🙃  !"]
@@ -144,6 +145,12 @@ def test_held_out_accuracy(spark, sf001):
     assert (toxic[:, None] > clean).mean() > 0.9
 
 
+def test_a_key_with_many_rows_does_not_fill_a_sample(spark):
+    rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) as doc_id", "string(id) as text")
+    found = [r.doc_id for r in bounded_sample(rows, "doc_id", 500).collect()]
+    assert len(set(found)) == len(found) and 250 < len(found) < 420
+
+
 def test_notices_and_ordinary_text_are_told_apart():
     plain = ["The house of the version was all right.", "Some rights and a public form of work."] * 50
     texts = ["x\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", plain[0], None]
