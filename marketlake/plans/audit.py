@@ -150,37 +150,28 @@ def late_arrivals_report(spark: SparkSession, root: str, late_after_days: int =
 
 
 def rollup_consistency_check(spark: SparkSession, root: str) -> DataFrame:
-    """Whether daily distinct counts and mention sums add up to the monthly ones."""
+    """Whether daily distinct counts and mention sums add up to the monthly ones.
+
+    One grouping by document serves both levels: it keeps the days of the month on which an id
+    occurs as one bit each. Sums of mentions are exact, so those of the days and of the month
+    are the same sum.
+    """
     rows = read_table(spark, root, "social_sentiments").select(
         "_id", "company", "media", "mention", leading_day(F.col("atTime")).alias("day")
     ).where(F.col("day").isNotNull()).withColumn("month", padded_month("day"))
     keys = ["company", "media", "month"]
-    daily = (
-        rows.groupBy(*keys, "day")
-        .agg(F.count_distinct("_id").alias("d_obs"), F.sum("mention").alias("d_mention"))
-        .groupBy(*keys)
-        .agg(
-            F.sum("d_obs").cast("long").alias("daily_observations"),
-            F.sum("d_mention").cast("long").alias("daily_mention"),
-        )
-    )
-    monthly = rows.groupBy(*keys).agg(
-        F.count_distinct("_id").alias("monthly_observations"),
-        F.sum("mention").cast("long").alias("monthly_mention"),
+    day_bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.dayofmonth("day"))
+    documents = rows.groupBy(*keys, "_id").agg(
+        F.bit_count(F.bit_or(day_bit)).alias("days"), F.sum("mention").alias("mention")
     )
-    m = monthly.select(*[F.col(k).alias(f"m_{k}") for k in keys], "monthly_observations", "monthly_mention")
-    cond = [daily[k].eqNullSafe(m[f"m_{k}"]) for k in keys]
-    joined = daily.join(m, cond)
-    consistent = (F.col("daily_observations") == F.col("monthly_observations")) & F.col(
-        "daily_mention"
-    ).eqNullSafe(F.col("monthly_mention"))
-    return joined.select(
-        *keys,
-        "daily_observations",
-        "monthly_observations",
-        "daily_mention",
-        "monthly_mention",
-        consistent.alias("consistent"),
+    counted_days = F.when(F.col("_id").isNotNull(), F.col("days")).otherwise(0)
+    mention = F.sum("mention").cast("long")
+    return documents.groupBy(*keys).agg(
+        F.sum(counted_days).cast("long").alias("daily_observations"),
+        F.count("_id").alias("monthly_observations"),
+        mention.alias("daily_mention"),
+        mention.alias("monthly_mention"),
+        (F.sum(counted_days) == F.count("_id")).alias("consistent"),
     )
 
 
@@ -227,10 +218,10 @@ def stale_tickers(spark: SparkSession, root: str, max_days_behind: int = 7) -> D
         "ticker", leading_day(F.col("date"), separator_required=False).alias("day")
     )
     per_ticker = bars.groupBy("ticker").agg(F.max("day").alias("last_bar_day"))
-    latest = per_ticker.agg(F.max("last_bar_day")).first()[0]
+    latest = per_ticker.agg(F.max("last_bar_day")).scalar()
     active = read_table(spark, root, "watchlist").where(F.col("removed_at").isNull()).select("symbol")
     joined = active.join(per_ticker, active.symbol == per_ticker.ticker, "left")
-    behind = F.datediff(F.lit(latest).cast("date"), F.col("last_bar_day"))
+    behind = F.datediff(latest, F.col("last_bar_day"))
     return joined.select("symbol", "last_bar_day", behind.cast("int").alias("days_behind")).where(
         F.col("last_bar_day").isNull() | (F.col("days_behind") > max_days_behind)
     )

@@ -10,20 +10,23 @@ else.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import leading_day, month_key
+from marketlake.functions.dates import leading_day, month_key, utc_date
 from marketlake.functions.json import json_int, json_string
 from marketlake.operators import records as fields
 from marketlake.operators.responses import (
     FEEDS,
+    OBJECT_FEEDS,
     array_elements,
     classify,
     outcome_counts,
@@ -275,6 +278,31 @@ SELECT response_id, run_id, request_ticker,
 FROM c WHERE reason IS NULL AND feed = 'profile'
 """
 
+# Reference SQL for the records of 2022 and 2023 of every watchlist symbol and the feeds it lists.
+LOAD_REQUESTED_RANGE_SQL = _CLASSIFIED_CTE + f"""
+, w AS (SELECT DISTINCT symbol, unnest(feeds) AS feed FROM watchlist),
+el AS (
+  SELECT e.response_id, CAST(e.pos AS INTEGER) AS pos, e.feed, e.request_ticker, json_extract(c.body, '$[' || e.pos || ']') AS j
+  FROM e JOIN c USING (response_id) WHERE e.reason IS NULL AND e.is_object
+), t AS (
+  SELECT *, CASE feed WHEN 'quotes' THEN {_typed("string", "date")} WHEN 'recommendation' THEN {_typed("string", "period")}
+    WHEN 'social-sentiment' THEN {_typed("string", "atTime")} END AS text,
+    CASE feed WHEN 'news' THEN {_typed("bigint", "datetime")} END AS seconds
+  FROM el
+), d AS (
+  SELECT response_id, pos, feed, request_ticker, CASE
+    WHEN feed = 'news' THEN CAST(to_timestamp(seconds) AS DATE)
+    WHEN regexp_matches(text, CASE feed WHEN 'social-sentiment' THEN '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}([ T]|$)'
+                                        ELSE '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}' END) THEN TRY_CAST(substr(text, 1, 10) AS DATE) END AS day
+  FROM t
+)
+SELECT d.* FROM d SEMI JOIN w ON d.request_ticker = w.symbol AND d.feed = w.feed
+WHERE day BETWEEN DATE '2022-01-01' AND DATE '2023-12-31'
+UNION ALL
+SELECT response_id, 0, c.feed, request_ticker, NULL FROM c SEMI JOIN w ON c.request_ticker = w.symbol AND c.feed = w.feed
+WHERE reason IS NULL AND top = 'OBJECT'
+"""
+
 # Reference SQL for the bag of loaded and newly landed sentiment documents.
 UNION_LOADS_SQL = _CLASSIFIED_CTE + """
 SELECT 'table' AS origin, _id AS ref, company, atTime, mention FROM social_sentiments
@@ -321,6 +349,13 @@ def typed_records(staged: DataFrame, feed: Feed) -> DataFrame:
     return out
 
 
+def record_day(feed: Feed) -> Column:
+    """The calendar day of a typed record of ``feed``; null for profiles, which have none."""
+    if feed.time_field:
+        return leading_day(F.col(feed.time_field), feed.separator_required)
+    return utc_date(F.col("published_at")) if feed.name == "news" else F.lit(None).cast("date")
+
+
 def _partitions(feed: Feed) -> list[str]:
     return ["run_id", "month_key"] if feed.time_field else ["run_id"]
 
@@ -341,9 +376,12 @@ def load_responses(
     lake: str,
     feeds: tuple[str, ...] = FEEDS,
     batch_id: int | None = None,
+    days: tuple[dt.date, dt.date] | None = None,
 ) -> LoadResult:
     """Load landed responses of ``feeds`` into their raw tables under ``lake``.
 
+    With ``days``, only records from the first to the last of them are loaded, and all profiles.
+
     The responses are parsed once; the staged outcomes are kept (memory, then
     disk) while the record tables and the rejects are written from them, and a
     lost block is recomputed from the landed responses. With ``batch_id`` the
@@ -356,9 +394,14 @@ def load_responses(
         staged = staged.withColumn("batch_id", F.lit(batch_id).cast("long"))
         lead = ["batch_id"]
     staged = staged.persist(StorageLevel.MEMORY_AND_DISK)
+
+    def chosen(feed: Feed) -> DataFrame:
+        rows = typed_records(staged, feed)
+        return rows if days is None or feed.name in OBJECT_FEEDS else rows.where(record_day(feed).between(*map(F.lit, days)))
+
     writes = {
         FEED_SPECS[name].table: (
-            typed_records(staged, FEED_SPECS[name]),
+            chosen(FEED_SPECS[name]),
             f"{lake}/{FEED_SPECS[name].table}",
             lead + _partitions(FEED_SPECS[name]),
         )
@@ -370,12 +413,14 @@ def load_responses(
         lead + ["feed", "run_id"],
     )
     try:
-        staged.count()  # parse once, before the writes share the persisted result
+        most_rows = staged.count()  # parse once, before the writes share the persisted result
         # The tables are independent Spark jobs over one persisted parse; submitting
         # them from several threads lets small loads share the executors' slots.
         with ThreadPoolExecutor(max_workers=len(writes)) as pool:
             futures = {
-                key: pool.submit(write_table, *args) if batch_id is not None else pool.submit(write_runs, *args, landed)
+                key: pool.submit(write_table, *args, most_rows=most_rows)
+                if batch_id is not None
+                else pool.submit(write_runs, *args, landed, most_rows)
                 for key, args in writes.items()
             }
             counts = {key: f.result() for key, f in futures.items()}
@@ -567,6 +612,41 @@ def union_loads(spark: SparkSession, root: str) -> DataFrame:
     return table.unionByName(landed)
 
 
+def load_requested_range(
+    spark: SparkSession,
+    root: str,
+    date_from: str | None = "2022-01-01",
+    date_to: str | None = "2023-12-31",
+    tickers: tuple[str, ...] | None = None,
+    feeds: tuple[str, ...] = FEEDS,
+    run_id: str = "requested",
+) -> DataFrame:
+    """Load a period again: the records of its days for ``tickers``, every watchlist symbol by default.
+
+    Each symbol is loaded for the ``feeds`` that it lists; profiles have no day and load whole.
+    A failed response is set aside with its reason and stops no other. The records go to raw
+    tables of their own under ``run_id``, so that part of a load never replaces the whole; the
+    same ``run_id`` replaces its earlier output.
+    """
+    if not (date_from and date_to) and not set(feeds) <= set(OBJECT_FEEDS):
+        raise ValueError("dated feeds need both date_from and date_to")
+    days = (dt.date.fromisoformat(date_from), dt.date.fromisoformat(date_to)) if date_from and date_to else None
+    watched = read_table(spark, root, "watchlist")
+    if tickers is not None:
+        watched = watched.where(F.col("symbol").isin(*tickers))
+    requests = watched.select(F.col("symbol").alias("request_ticker"), F.explode("feeds").alias("feed"))
+    landed = responses(spark, root).join(requests, ["request_ticker", "feed"], "left_semi")
+    landed = landed.where(F.col("feed").isin(*feeds)).withColumn("run_id", F.lit(run_id))
+    lake = f"{lake_root(spark, root)}/requested"
+    load_responses(spark, landed, lake, feeds, days=days)
+
+    def loaded(feed: Feed) -> DataFrame:
+        rows = loaded_records(spark, lake, feed).where(F.col("run_id") == run_id)
+        return rows.select("response_id", "pos", "feed", "request_ticker", record_day(feed).alias("day"))
+
+    return reduce(DataFrame.unionByName, (loaded(FEED_SPECS[name]) for name in feeds))
+
+
 def fetch_and_load(
     spark: SparkSession,
     root: str,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import leading_day, padded_month
@@ -58,7 +58,5 @@ def approx_top_mentioned(spark: SparkSession, root: str, min_share: float = 0.01
         F.col("company").isNotNull() & (F.col("mention") >= 0)
     )
     sums = rows.groupBy("company").agg(F.sum("mention").alias("m"))
-    total = F.sum("m").over(Window.partitionBy(F.lit(1)))
-    return sums.select("company", F.col("m").cast("double").alias("mention_est"), total.alias("t")).where(
-        F.col("mention_est") >= F.col("t") * min_share
-    ).select("company", "mention_est")
+    total = sums.agg(F.sum("m")).scalar()
+    return sums.where(F.col("m") >= total * min_share).select("company", F.col("m").cast("double").alias("mention_est"))

@@ -17,6 +17,7 @@ of the API (``file://``) in which each endpoint folder holds its answer as
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.request
 from collections.abc import Iterator
@@ -55,6 +56,7 @@ def request_url(base_urls: dict[str, str], feed: str, ticker: str, date_from, da
 
 
 def _get(url: str, token: str | None, timeout: float) -> tuple[int, str]:
+    """Status and body of one request; status 0 if no whole answer came."""
     req = urllib.request.Request(url)
     if token:
         req.add_header("Authorization", token)
@@ -69,6 +71,8 @@ def _get(url: str, token: str | None, timeout: float) -> tuple[int, str]:
         return (404 if missing else 0), ""
     except FileNotFoundError:
         return 404, ""
+    except (OSError, http.client.HTTPException):  # timed out or cut off while the answer was read
+        return 0, ""
 
 
 def fetch_responses(

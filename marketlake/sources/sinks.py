@@ -28,6 +28,10 @@ LAKE_ROOT_CONF = "spark.marketlake.lake.root"
 # back, folders written under the old rules.
 LAYOUT_VERSION = 1
 
+#: Most rows of a table that are written by up to ``SMALL_TABLE_TASKS`` tasks whatever their keys.
+SMALL_TABLE_ROWS = 500_000
+SMALL_TABLE_TASKS = 64
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for tables that outlive a session."""
@@ -61,15 +65,20 @@ def write_table(
     path: str,
     partition_by: list[str] | tuple[str, ...] = (),
     replace: str = "partitions",
+    most_rows: int | None = None,
 ) -> int:
     """Write ``df`` as Parquet and return the number of rows written.
 
     ``replace="partitions"`` overwrites only the partitions present in ``df``;
     ``replace="table"`` replaces the whole table; ``replace="none"`` appends.
     The row count is observed during the write, so it costs no extra pass.
+    ``most_rows`` is a bound of it, if the caller has one.
     """
     obs = Observation()
-    if partition_by:
+    if partition_by and most_rows is not None and most_rows <= SMALL_TABLE_ROWS:
+        # Adaptive execution would leave few bytes to a few tasks, each writing hundreds of folders.
+        df = df.repartition(max(1, min(SMALL_TABLE_TASKS, most_rows)), *partition_by)
+    elif partition_by:
         # Cluster rows by their folder before writing: a folder gets one file when
         # small, and adaptive execution splits a hot folder over several tasks,
         # instead of every task writing a small file into every folder it meets.
@@ -90,17 +99,21 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def write_runs(df: DataFrame, path: str, partition_by: list[str], runs: DataFrame) -> int:
-    """Write all that the ``runs`` (their ``run_id``) have in a table, replacing what they had.
+def write_runs(df: DataFrame, path: str, partition_by: list[str], runs: DataFrame, most_rows: int | None = None) -> int:
+    """Write all that the ``runs`` have in a table, replacing what they had.
 
+    ``runs`` are told apart by ``run_id``, and by ``feed`` in a table partitioned by it.
     A partition that an earlier try of a run filled, and this one does not, is left empty."""
     spark = df.sparkSession
     rerun = path_exists(spark, path)
-    written = write_table(df, path, partition_by)
+    written = write_table(df, path, partition_by, most_rows=most_rows)
     if rerun:
         schema = df.select(*(c for c in df.columns if c not in partition_by), *partition_by).schema
         old = read_back(spark, path, schema).select(*partition_by, F.col("_metadata.file_path").alias("file"))
-        old = old.join(runs.select("run_id").distinct(), "run_id", "left_semi").groupBy(*partition_by).agg(F.min("file").alias("file"))
+        own = [c for c in partition_by if c in ("feed", "run_id")]
+        again = runs.select(*(F.col(c).alias(f"own_{c}") for c in own)).distinct()
+        old = old.join(again, [F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in own], "left_semi")
+        old = old.groupBy(*partition_by).agg(F.min("file").alias("file"))
         new = df.select(*(F.col(c).alias(f"new_{c}") for c in partition_by)).distinct()
         same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in partition_by]
         empty = spark.createDataFrame([], df.drop(*partition_by).schema)

@@ -34,6 +34,35 @@ def test_a_rerun_replaces_all_that_the_run_had(spark, scratch_dir):
     assert load("[]") == (0, 0)
 
 
+def test_a_load_of_one_feed_keeps_the_rejects_of_others(spark, scratch_dir):
+    from marketlake.plans.ingest import load_responses
+    from marketlake.sources.tables import SCHEMAS
+
+    def load(feed: str, body: str) -> list[str]:
+        row = (1, "run 1", feed, "K", "2024-01-01", "2024-02-28", 200, dt.datetime(2024, 3, 1), body)
+        load_responses(spark, spark.createDataFrame([row], SCHEMAS["feed_responses"]), scratch_dir, (feed,))
+        return sorted(r.feed for r in spark.read.parquet(f"{scratch_dir}/rejects").collect())
+
+    assert load("news", "[7]") == ["news"]
+    assert load("quotes", "[7]") == ["news", "quotes"]
+    assert load("quotes", "[]") == ["news"]
+
+
+def test_a_requested_range_needs_both_dates_and_replaces_its_own_run(spark, sf0001):
+    import pytest
+
+    from marketlake.plans.ingest import load_requested_range
+
+    with pytest.raises(ValueError):
+        load_requested_range(spark, sf0001, date_to=None)
+    assert load_requested_range(spark, sf0001, None, None, feeds=("profile",), run_id="profiles").where("day is not null").count() == 0
+    year = load_requested_range(spark, sf0001, "2023-01-01", "2023-12-31", run_id="one").count()
+    month = load_requested_range(spark, sf0001, "2023-05-01", "2023-05-31", run_id="one")
+    assert 0 < month.count() < year
+    assert [str(d)[:7] for d, in month.where("day is not null").select("day").distinct().collect()].count("2023-05") > 0
+    assert month.where("day not between '2023-05-01' and '2023-05-31'").count() == 0
+
+
 def test_incremental_job_on_an_empty_table_gives_no_rows(spark, scratch_dir):
     from marketlake.sources.tables import SCHEMAS
     from marketlake.streaming.incremental import incremental_daily_sentiment

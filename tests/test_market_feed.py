@@ -5,7 +5,11 @@ from __future__ import annotations
 import json
 import os
 
+import pytest
+
+from marketlake.__main__ import parameters
 from marketlake.plans import ingest
+from marketlake.sources import market_feed
 from marketlake.sources.market_feed import land_responses, request_url
 
 
@@ -24,6 +28,36 @@ def test_request_urls():
     assert request_url(bases, "profile", "AAA", None, None) == "https://api.example/v1/profile/AAA/"
 
 
+@pytest.mark.parametrize("error", [TimeoutError("read"), ConnectionResetError(), market_feed.http.client.IncompleteRead(b"")])
+def test_a_request_without_a_whole_answer_has_status_zero(monkeypatch, error):
+    def cut_off(*args, **options):
+        raise error
+
+    monkeypatch.setattr(market_feed.urllib.request, "urlopen", cut_off)
+    assert market_feed._get("https://api.example/v1/news/AAA/", None, 1.0) == (0, "")
+
+
+def test_job_parameters_are_json_or_text():
+    assert parameters(["date_from=2024-01-01", "n=5", 'tickers=["A", "B"]']) == {"date_from": "2024-01-01", "n": 5, "tickers": ["A", "B"]}
+
+
+def test_a_run_fetches_and_loads_every_listed_feed(spark, scratch_dir):
+    mirror = os.path.join(scratch_dir, "mirror")
+    # Made-up API answers for one ticker; another has no endpoints and fails.
+    bodies = {
+        "intraday": [{"date": "2024-01-02", "ticker": "AAA", "data": {"close": 2}}], "news": [{"id": 1, "datetime": 1704153600}],
+        "recommendation": [{"period": "2024-01-01", "symbol": "AAA", "buy": 1}], "social-sentiment": [{"atTime": "2024-01-02", "company": "AAA"}],
+    }
+    for path, body in bodies.items():
+        _mirror(mirror, f"{path}/AAA/2024-01-01/2024-01-31", json.dumps(body))
+    _mirror(mirror, "profile/AAA", json.dumps({"ticker": "AAA"}))
+    feeds = list(market_feed.FEED_PATHS)
+    watched = spark.createDataFrame([("AAA", feeds, None), ("BBB", ["news"], None)], "symbol STRING, feeds ARRAY<STRING>, removed_at TIMESTAMP")
+    watched.write.parquet(f"{scratch_dir}/watchlist.parquet")
+    result = ingest.fetch_and_load(spark, scratch_dir, "manual__test", dict.fromkeys(feeds, f"file://{mirror}"), "2024-01-01", "2024-01-31")
+    assert set(result.tables.values()) == {1} and len(result.tables) == 5 and result.rejected == 1
+
+
 def test_fetch_land_and_load_from_a_mirror(spark, scratch_dir):
     mirror = os.path.join(scratch_dir, "mirror")
     # Made-up API answers: one bar, one profile; the news endpoint is missing.

@@ -30,6 +30,7 @@ CASES = [
     (ingest.feed_fanout, ingest.FEED_FANOUT_SQL, ["watchlist"]),
     (ingest.union_loads, ingest.UNION_LOADS_SQL, ["social_sentiments", "feed_responses"]),
     (ingest.rejected_records, ingest.REJECTED_RECORDS_SQL, ["feed_responses"]),
+    (ingest.load_requested_range, ingest.LOAD_REQUESTED_RANGE_SQL, ["feed_responses", "watchlist"]),
 ]
 
 

@@ -88,6 +88,26 @@ def test_upsert_quote_bars_equals_dedupe(spark, scale, fresh_lake):
     assert not os.path.exists(staging) or not os.listdir(staging)
 
 
+def test_an_upsert_stopped_while_replacing_months_loses_no_bar(spark, sf0001, fresh_lake, monkeypatch):
+    landing = f"{fresh_lake}/landing"
+    rest = land_in_slices(spark, sf0001, "quotes", "_id", landing, 2, first=1)
+    incremental.upsert_quote_bars(spark, landing, files_per_batch=1)
+    rest()
+    write = incremental.write_table
+
+    def stopped(df, path, partition_by=(), replace="partitions"):
+        if not path.endswith("/bars"):
+            return write(df, path, partition_by, replace)
+        write(df.dropDuplicates(["month_key"]), path, partition_by, replace)  # most of each month is missing
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(incremental, "write_table", stopped)
+        incremental.upsert_quote_bars(spark, landing, files_per_batch=1)
+    got = incremental.upsert_quote_bars(spark, landing, files_per_batch=1)
+    assert_same_rows(spark_rows(got), spark_rows(quotes.dedupe_quotes(spark, sf0001).drop("versions")))
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_incremental_ingest_equals_batch_load(spark, scale, fresh_lake):
     sf0001 = os.path.join(os.environ["TEST_DATA_DIR"], scale)
