@@ -1,8 +1,7 @@
 """Scores texts by an interpolated model of word pairs, learned from the whole corpus.
 
-Spark counts words and pairs of neighbouring words. Pairs seen twice or more get their
-discounted share of their context; what is left to a context goes to all words by their own
-frequency. The model lies in trie files in a shared folder, split by the hash of the context,
+Spark counts words and pairs of neighbouring words. Every pair gets its discounted share of
+its context; what is left to a context goes to all words by their own frequency. The model lies in trie files in a shared folder, split by the hash of the context,
 which tasks map into memory, so executors share it and none loads it whole.
 """
 
@@ -24,8 +23,6 @@ from marketlake.llm.text import WHITE_SPACE, byte_map, by_size, cut_words, sums
 from marketlake.llm.trie import Trie, restored, write_trie
 
 DISCOUNT = 0.75
-#: Fewest occurrences of a pair that has a probability of its own.
-MIN_PAIRS = 2
 #: Distinct words in one trie file, about.
 FILE_WORDS = 100_000
 _TABLE = byte_map(WHITE_SPACE)
@@ -75,7 +72,7 @@ def train(documents: DataFrame, folder: str, *, text: str = "text") -> LanguageM
     """Learns from all the documents and writes the model to ``folder``, which all executors share."""
     counts = documents.select(F.col(text).alias("text")).mapInArrow(_count, "context long, word long, n long")
     counts = counts.groupBy("context", "word").agg(F.sum("n").alias("n"))
-    grams = stored(counts.where(F.col("context").isNull() | (F.col("n") >= MIN_PAIRS)))
+    grams = stored(counts)
     whole = grams.where(F.col("context").isNull() & (F.col("word") != _START)).agg(F.sum("n"), F.count("n")).first()
     tokens, distinct = whole[0] or 0, whole[1]
     bits = max(1, int(distinct / FILE_WORDS).bit_length())

@@ -136,6 +136,12 @@ def test_scores_follow_counts_of_words_and_pairs(spark, tmp_path):
     assert found["n_tokens"].tolist() == [2, 3, 3, 1]
 
 
+def test_a_pair_seen_once_scores_above_an_unseen_one(spark, tmp_path):
+    model = language_model.train(table(spark, ["a b", "c d"]), f"file://{tmp_path}")
+    once, never = language_model.score_texts(pa.array(["a b", "a d"]), model)["score"]
+    assert once > never + 0.1
+
+
 def test_held_out_accuracy(spark, sf001):
     rows = language_id.predicted_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = rows.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
