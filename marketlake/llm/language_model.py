@@ -1,8 +1,11 @@
-"""Scores texts by an interpolated model of word pairs, learned from the whole corpus.
-
-Spark counts words and pairs of neighbouring words. Every pair gets its discounted share of
-its context; what is left to a context goes to all words by their own frequency. The model lies in trie files in a shared folder, split by the hash of the context,
-which tasks map into memory, so executors share it and none loads it whole.
+"""Scores texts by an interpolated model of words, pairs and triples, learned from the whole corpus.
+
+Each word is scored by the two before it. A triple gets its discounted share of its pair, what
+is left to the pair goes by pairs, and what is left to a word by the frequency of all words.
+Tasks count the successors of every context of one or two words and deal them by the hash of
+the context, so that no frequent word gathers its triples in one place. The model lies in trie
+files in a shared folder, which tasks map into memory, so executors share it and none loads it
+whole.
 """
 
 from __future__ import annotations
@@ -18,19 +21,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.sampling import in_fold
-from marketlake.llm.shared import new_folder, stored
-from marketlake.llm.text import WHITE_SPACE, byte_map, by_size, cut_words, sums
-from marketlake.llm.trie import Trie, restored, write_trie
+from marketlake.llm.shared import new_folder
+from marketlake.llm.text import WHITE_SPACE, byte_map, by_size, cut_words, spread, sums
+from marketlake.llm.trie import Trie, merged, restored, write_trie
 
 DISCOUNT = 0.75
-#: Distinct words in one trie file, about.
-FILE_WORDS = 100_000
+#: Bytes of text whose successors go to one trie file, about; a task builds it in memory.
+FILE_BYTES = 32 << 20
 _TABLE = byte_map(WHITE_SPACE)
 _START, _END = -1, 1  # stand for the beginning and the end of a text; no word hashes to them in practice
+_WORD = np.int64(-1 << 63)  # set in the keys of single words, clear in those of pairs
 
 
 class LanguageModel(NamedTuple):
-    """Trie files by the top bits of the context's hash; tokens and distinct tokens learned."""
+    """Trie files by the low bits of the context's key; tokens and distinct tokens learned."""
 
     files: dict[int, str]
     bits: int
@@ -38,8 +42,32 @@ class LanguageModel(NamedTuple):
     distinct: int
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct tokens, tokens and contexts as places in them, and texts' bounds."""
+class Grams(NamedTuple):
+    """The tokens of several texts and the distinct pairs and triples that end at them.
+
+    ``contexts`` has the keys of the distinct tokens, then those of the distinct pairs.
+    ``owner`` and ``word`` have the context's place and the last token of each distinct pair,
+    then of each distinct triple; ``times`` says how often each occurs."""
+
+    hashes: np.ndarray
+    tokens: np.ndarray
+    bounds: np.ndarray
+    contexts: np.ndarray
+    owner: np.ndarray
+    word: np.ndarray
+    times: np.ndarray
+    pair_of: np.ndarray  # of each token
+    triple_of: np.ndarray  # of each token in ``later``
+    later: np.ndarray  # tokens that are not the first of their text
+
+
+def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
+    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
+    return (mixed ^ mixed >> np.uint64(32)).view(np.int64) & ~_WORD
+
+
+def _grams(texts: pa.Array) -> Grams:
     words = cut_words(texts, _TABLE)
     digest = xxhash.xxh64_intdigest
     hashes = np.fromiter((digest(w) for w in words.distinct.to_pylist()), np.uint64, len(words.distinct)).view(np.int64)
@@ -48,58 +76,78 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     tokens = np.full(len(words.codes) + len(words.bounds) - 1, len(hashes) - 1)
     tokens[np.arange(len(words.codes)) + texts_before] = words.codes
     bounds = words.bounds + np.arange(len(words.bounds))
-    contexts = np.append(len(hashes) - 2, tokens[:-1])[: len(tokens)]
-    contexts[bounds[:-1]] = len(hashes) - 2
-    return hashes, tokens, contexts, bounds
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of tokens (with a null context) and of pairs in each batch.
-
-    A pair has only the low half of its second word's hash, as the trie has."""
-    for batch in by_size(batches, "text", 4 << 20):
-        hashes, tokens, contexts, bounds = _tokens(batch.column("text"))
-        single = np.bincount(tokens, minlength=len(hashes))
-        single[-2] = len(bounds) - 1  # each text has one beginning
-        pairs, times = np.unique(contexts * len(hashes) + tokens, return_counts=True)
-        seen = np.flatnonzero(single)
-        context = pa.concat_arrays([pa.nulls(len(seen), pa.int64()), pa.array(hashes[pairs // len(hashes)])])
-        word, count = np.append(hashes[seen], hashes[pairs % len(hashes)] & 0xFFFFFFFF), np.append(single[seen], times)
-        yield pa.RecordBatch.from_pydict({"context": context, "word": pa.array(word), "n": pa.array(count)})
+    before = np.append(len(hashes) - 2, tokens[:-1])[: len(tokens)]
+    before[bounds[:-1]] = len(hashes) - 2
+    pairs, pair_of, pair_times = np.unique(before * len(hashes) + tokens, return_inverse=True, return_counts=True)
+    first, second = pairs // len(hashes), pairs % len(hashes)
+    later = np.ones(len(tokens), bool)
+    later[bounds[:-1]] = False
+    later = np.flatnonzero(later)
+    triples, triple_of, triple_times = np.unique(pair_of[later - 1] * len(hashes) + tokens[later], return_inverse=True, return_counts=True)
+    return Grams(
+        hashes, tokens, bounds,
+        np.append(hashes | _WORD, _pair_keys(hashes[first], hashes[second])),
+        np.append(first, triples // len(hashes) + len(hashes)), np.append(second, triples % len(hashes)), np.append(pair_times, triple_times),
+        pair_of, triple_of, later,
+    )
+
+
+def _by_file(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the keys in the order of their files, and where each file's begin."""
+    file = keys & (1 << bits) - 1
+    order = np.argsort(file.astype(np.uint16 if bits <= 16 else np.int64), kind="stable")
+    return order, np.searchsorted(file[order], np.arange((1 << bits) + 1))
 
 
 def train(documents: DataFrame, folder: str, *, text: str = "text") -> LanguageModel:
     """Learns from all the documents and writes the model to ``folder``, which all executors share."""
-    counts = documents.select(F.col(text).alias("text")).mapInArrow(_count, "context long, word long, n long")
-    counts = counts.groupBy("context", "word").agg(F.sum("n").alias("n"))
-    grams = stored(counts)
-    whole = grams.where(F.col("context").isNull() & (F.col("word") != _START)).agg(F.sum("n"), F.count("n")).first()
-    tokens, distinct = whole[0] or 0, whole[1]
-    bits = max(1, int(distinct / FILE_WORDS).bit_length())
+    texts = documents.select(F.col(text).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = (size // FILE_BYTES).bit_length()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each batch and file: contexts, how many successors each has, these and their counts."""
+        for batch in by_size(batches, "text", 4 << 20):
+            grams = _grams(batch.column("text"))
+            sizes = np.bincount(grams.owner, minlength=len(grams.contexts))
+            used = np.flatnonzero(sizes)
+            order, starts = _by_file(grams.contexts[used], bits)
+            order = used[order]
+            successors = spread(grams.hashes[grams.word].astype(np.uint32), sizes, order)
+            times = spread(grams.times.astype(np.uint32), sizes, order)
+            contexts, sizes = grams.contexts[order], sizes[order].astype(np.uint32)
+            ends = np.append(0, np.cumsum(sizes, dtype=np.int64))[starts]
+            files = np.flatnonzero(np.diff(starts))
+            cut = lambda values, at: pa.array([values[at[k] : at[k + 1]].tobytes() for k in files], pa.binary())
+            yield pa.RecordBatch.from_pydict({
+                "file": pa.array(files, pa.int32()), "contexts": cut(contexts, starts), "sizes": cut(sizes, starts),
+                "successors": cut(successors, ends), "times": cut(times, ends),
+            })
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
             return
         table = pa.Table.from_batches(held)
-        shards = table["shard"].to_numpy()
-        for shard in np.unique(shards):
-            first, last = np.searchsorted(shards, [shard, shard + 1])
-            part = table.slice(first, last - first)
-            owner, n = part["owner"].to_numpy(), part["n"].to_numpy()
-            single = part["successor"].is_null().to_numpy()
-            pairs = part.filter(pa.array(~single))
-            path = write_trie(
-                folder, owner[single], n[single], np.searchsorted(owner[single], owner[~single]), pairs["successor"].to_numpy(), n[~single], DISCOUNT
-            )
-            yield pa.RecordBatch.from_pydict({"shard": pa.array([shard]), "path": pa.array([path])})
-
-    owner = F.coalesce("context", "word")
-    successor = F.when(F.col("context").isNotNull(), F.col("word"))
-    rows = grams.select(F.shiftright(owner, 64 - bits).alias("shard"), owner.alias("owner"), successor.alias("successor"), "n")
-    dealt = rows.repartition(1 << bits, "shard").sortWithinPartitions("shard", "owner", F.asc_nulls_first("successor"))
-    written = dealt.mapInArrow(build, "shard long, path string").collect()
-    return LanguageModel({r.shard: r.path for r in written}, bits, tokens, distinct)
+        del held
+        file_of = table["file"].to_numpy()
+        for file in np.unique(file_of):
+            part = table.filter(pa.array(file_of == file))
+            levels = merged(*(np.frombuffer(b"".join(part[k].to_pylist()), kind) for k, kind in _COUNTED.items()))
+            contexts, counts = levels[:2]
+            words = int((contexts < 0).sum())
+            path = write_trie(folder, *levels, words, DISCOUNT)
+            yield pa.RecordBatch.from_pydict({
+                "file": pa.array([file], pa.int32()), "path": pa.array([path]), "tokens": pa.array([int(counts[:words].sum())]), "distinct": pa.array([words])
+            })
+
+    blocks = texts.mapInArrow(count, "file int, contexts binary, sizes binary, successors binary, times binary")
+    written = blocks.repartitionById(1 << bits, F.col("file")).mapInArrow(build, "file int, path string, tokens long, distinct long").collect()
+    # As a context, the beginning of a text occurs as often as its end does as a token.
+    return LanguageModel({r.file: r.path for r in written}, bits, sum(r.tokens for r in written), sum(r.distinct for r in written))
+
+
+_COUNTED = {"contexts": np.int64, "sizes": np.uint32, "successors": np.uint32, "times": np.uint32}
 
 
 @cache
@@ -109,28 +157,33 @@ def _trie(path: str) -> Trie:
 
 def score_texts(texts: pa.Array, model: LanguageModel) -> dict[str, np.ndarray]:
     """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text."""
-    hashes, tokens, contexts, bounds = _tokens(texts)
-    shard = hashes >> (64 - model.bits)
-    counts, backoff = np.zeros(len(hashes), np.int64), np.ones(len(hashes))
-    places = np.full(len(hashes), -1)
-    pairs, pair_of = np.unique(contexts * len(hashes) + tokens, return_inverse=True)
-    context, word = pairs // len(hashes), pairs % len(hashes)
-    share = np.zeros(len(pairs))
+    grams = _grams(texts)
+    distinct, tokens, bounds = len(grams.hashes), grams.tokens, grams.bounds
+    counts, backoff = np.zeros(distinct, np.int64), np.ones(len(grams.contexts))
+    places, share = np.full(len(grams.contexts), -1), np.zeros(len(grams.owner))
+    contexts, context_starts = _by_file(grams.contexts, model.bits)
+    entries, entry_starts = _by_file(grams.contexts[grams.owner], model.bits)
     for k, path in model.files.items():
-        trie, own = _trie(path), np.flatnonzero(shard == k)
-        place = trie.places(hashes[own])
+        trie, own = _trie(path), contexts[context_starts[k] : context_starts[k + 1]]
+        place = trie.places(grams.contexts[own])
         own, place = own[place >= 0], place[place >= 0]
-        places[own], counts[own], backoff[own] = place, trie.levels["counts"][place], restored(trie.levels["backoff"][place])
-        here = np.flatnonzero((shard[context] == k) & (places[context] >= 0))
-        share[here] = trie.shares(places[context[here]], hashes[word[here]])
-    counts[-2] = 0
+        places[own], backoff[own] = place, restored(trie.levels["backoff"][place])
+        single = own < distinct
+        counts[own[single]] = trie.levels["counts"][place[single]]
+        here = entries[entry_starts[k] : entry_starts[k + 1]]
+        here = here[places[grams.owner[here]] >= 0]
+        share[here] = trie.shares(places[grams.owner[here]], grams.hashes[grams.word[here]])
+    counts[-2:] = 0, counts[-2]  # texts end as often as they begin
     base = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
-    log = np.log10(share + backoff[context] * base[word])
+    pairs = len(grams.contexts) - distinct
+    chance = (share[:pairs] + backoff[grams.owner[:pairs]] * base[grams.word[:pairs]])[grams.pair_of]
+    longer = share[pairs:][grams.triple_of] + backoff[distinct + grams.pair_of[grams.later - 1]] * chance[grams.later]
+    chance[grams.later] = longer
     return {
         "n_tokens": np.diff(bounds),
         "n_known": sums((counts > 0).astype(np.int64)[tokens], bounds),
         "base_score": sums(np.log10(base)[tokens], bounds),
-        "score": sums(log[pair_of], bounds),
+        "score": sums(np.log10(chance), bounds),
     }
 
 

@@ -1,7 +1,8 @@
-"""A two-level trie of word pairs in one memory-mapped file.
+"""A trie of words, pairs and triples in one memory-mapped file.
 
-The first level has the contexts in the order of their 64-bit hashes, the second the
-successors of each context in a row, in the order of the low half of their hashes. Where a
+Contexts of one word and of two lie in the order of their 64-bit keys, those of one word
+first. The successors of each context lie in a row, in the order of the low half of their
+hashes, so a pair is searched among its word's successors and a triple among its pair's. Where a
 context's successors begin is a monotone sequence in Elias-Fano form: about two bits for each
 entry instead of eight bytes. Probabilities are logarithms in 16 bits.
 """
@@ -59,16 +60,32 @@ def read_monotone(packed: dict[str, np.ndarray], i: np.ndarray) -> np.ndarray:
     return high << 8 | packed["low"][i] if len(packed["low"]) else high
 
 
-def write_trie(folder: str, contexts: np.ndarray, counts: np.ndarray, owner: np.ndarray, successors: np.ndarray, pairs: np.ndarray, discount: float) -> str:
+def merged(contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Adds up counts of successors, where ``sizes`` says how many of them each context has.
+
+    Returns the sorted distinct contexts and their counts, and for each distinct pair of context
+    and successor the place of the context, the successor and its count."""
+    known, place = np.unique(contexts, return_inverse=True)
+    keys = np.repeat(place << 32, sizes) | successors
+    order = np.argsort(keys)
+    keys = keys[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    pairs = np.add.reduceat(times[order], first, dtype=np.int64)
+    owner = keys[first] >> 32
+    return known, np.bincount(owner, pairs, len(known)).astype(np.int64), owner, (keys[first] & 0xFFFFFFFF).astype(np.uint32), pairs
+
+
+def write_trie(folder: str, contexts: np.ndarray, counts: np.ndarray, owner: np.ndarray, successors: np.ndarray, pairs: np.ndarray, words: int, discount: float) -> str:
     """Writes the trie of sorted ``contexts`` and returns its path.
 
-    ``owner`` has the place of each pair's context; pairs come by owner and by the low half
-    of the successor's hash. A pair's probability is its discounted share of the context."""
+    ``owner`` has the place of each successor's context; successors come by owner and by the low
+    half of their hash. A successor's probability is its discounted share of the context. Counts
+    are kept for the first ``words`` contexts, which are single words."""
     share = (pairs - discount) / counts[owner]
     left = np.clip(1 - np.bincount(owner, share, len(contexts)), 0, 1)
     starts = np.searchsorted(owner, np.arange(len(contexts) + 1))
     levels = {
-        "contexts": contexts, "counts": counts, "backoff": quantised(left), "successors": successors.astype(np.uint32), "shares": quantised(share),
+        "contexts": contexts, "counts": counts[:words], "backoff": quantised(left), "successors": successors.astype(np.uint32), "shares": quantised(share),
     } | pack_monotone(starts)
     batch = pa.RecordBatch.from_pydict({k: pa.array([v.tobytes()], pa.large_binary()) for k, v in levels.items()})
     system, path = fs.FileSystem.from_uri(folder)

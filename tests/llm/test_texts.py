@@ -142,6 +142,23 @@ def test_a_pair_seen_once_scores_above_an_unseen_one(spark, tmp_path):
     assert once > never + 0.1
 
 
+def test_a_word_is_scored_by_the_two_before_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(language_model, "FILE_BYTES", 8)  # several files
+    texts = ["a b c", "d b e", "a b c", "d b e"]
+    model = language_model.train(table(spark, texts), f"file://{tmp_path}")
+    assert len(model.files) > 1
+    seen, mixed = language_model.score_texts(pa.array(["a b c", "a b e"]), model)["score"]
+    assert seen > mixed + 0.3  # all their pairs are equally frequent
+    count = {"a": 2, "b": 4, "c": 2, "d": 2, "e": 2, None: 4}
+    base = {w: (n + 0.5) / (16 + 0.5 * 7) for w, n in count.items()}
+    share, left = lambda n, of: (n - 0.75) / of, lambda kinds, of: 0.75 * kinds / of
+    a = share(2, 4) + left(2, 4) * base["a"]
+    b = share(2, 2) + left(1, 2) * (share(2, 2) + left(1, 2) * base["b"])
+    c = share(2, 2) + left(1, 2) * (share(2, 4) + left(2, 4) * base["c"])
+    end = share(2, 2) + left(1, 2) * (share(2, 2) + left(1, 2) * base[None])
+    assert np.isclose(seen, np.log10([a, b, c, end]).sum(), atol=1e-3)
+
+
 def test_held_out_accuracy(spark, sf001):
     rows = language_id.predicted_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = rows.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
