@@ -1,10 +1,11 @@
-"""Finds licence notices in texts with a trained classifier of paragraphs.
+"""Finds licence notices in texts with a trained classifier of lines and of neighbouring lines.
 
 Word and word-pair features of known notices feed a logistic regression over licence
 families and a class for ordinary text. It learns from the notices themselves, cut and mixed
 with words of the corpus, against ordinary paragraphs. A family counts only above a
 probability calibrated on paragraphs kept apart, and only if the words of one of its notices
-confirm it; anything else that looks like a licence is ``unknown``.
+confirm it; anything else that looks like a licence is ``unknown``. Notices are often wrapped,
+so each line is also judged together with those that follow it up to a blank one.
 """
 
 from __future__ import annotations
@@ -57,6 +58,16 @@ MIN_OVERLAP = 0.6
 _TABLE = byte_map(ASCII_NON_WORD)
 
 
+def _pairs(text: str) -> set[tuple[bytes, bytes]]:
+    words = text.encode().translate(_TABLE).split()
+    return {*zip(words, words[1:])}
+
+
+_NOTICE_PAIRS = {family: [_pairs(n) for n in notices] for family, notices in NOTICES.items()}
+#: Words that a wrapped notice can have after its first line.
+_LONGEST = max(len(n.encode().translate(_TABLE).split()) for notices in NOTICES.values() for n in notices)
+
+
 class LicenseModel(NamedTuple):
     words: pa.Array
     grams: np.ndarray
@@ -132,26 +143,69 @@ def fit(paragraphs: list[str], steps: int = 400) -> LicenseModel:
 
 def _overlap(text: str, family: str) -> float:
     """The largest share of word pairs of one of the family's notices that the text has."""
-    words = text.encode().translate(_TABLE).split()
-    have = {*zip(words, words[1:])}
-    best = 0.0
-    for notice in NOTICES[family]:
-        own = notice.encode().translate(_TABLE).split()
-        best = max(best, len(have & {*zip(own, own[1:])}) / (len(own) - 1))
-    return best
+    have = _pairs(text)
+    return max(len(have & own) / len(own) for own in _NOTICE_PAIRS[family])
+
+
+def _wrapped(lines: list[str]) -> list[tuple[str, int]]:
+    """Families with a notice that begins in the first line and goes on in others, and its lines."""
+    have = [_pairs(" ".join(lines[:n])) for n in range(1, len(lines) + 1)]
+    later, found = _pairs(" ".join(lines[1:])), {}
+    for family, notices in _NOTICE_PAIRS.items():
+        for own in notices:
+            shares = [len(h & own) for h in have]
+            if shares[-1] >= MIN_OVERLAP * len(own) and shares[-1] > max(shares[0], len(later & own)):
+                found[family] = max(found.get(family, 0), shares.index(shares[-1]) + 1)
+    return list(found.items())
+
+
+def _runs(words: Words, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lines that others follow without a blank one between, and where these end at the latest.
+
+    A run goes on until a whole notice fits in after its first line."""
+    size = np.diff(words.bounds)
+    stops = np.union1d(np.flatnonzero(size == 0), bounds)
+    first = np.flatnonzero(size)
+    end = np.minimum(np.searchsorted(words.bounds, words.bounds[first + 1] + _LONGEST), stops[np.searchsorted(stops, first, "right")])
+    return first[end > first + 1], end[end > first + 1]
 
 
 def find_licenses(texts: pa.Array, model: LicenseModel) -> list[list[dict]]:
-    """For each text, its notices: paragraph (from 0), family and probability."""
+    """For each text, its notices: paragraph (from 0), family and probability.
+
+    A paragraph is a line; a notice of several lines is given by its first."""
     paragraphs = pc.split_pattern(texts.fill_null(""), "\n")
     lines, bounds = paragraphs.flatten(), paragraphs.offsets.to_numpy() - paragraphs.offsets[0].as_py()
-    chances = _probabilities(cut_words(lines, _TABLE), model)
+    words = cut_words(lines, _TABLE)
+    chances = _probabilities(words, model)
+    notices: dict[int, tuple[str, float]] = {}
+    for line in np.flatnonzero(chances.argmax(axis=1) < len(FAMILIES) - 1).tolist():
+        best = int(chances[line, : len(NOTICES)].argmax())
+        sure = chances[line, best] >= model.threshold and _overlap(lines[line].as_py(), FAMILIES[best]) >= MIN_OVERLAP
+        notices[line] = (FAMILIES[best], chances[line, best]) if sure else ("unknown", 1 - chances[line, -1])
+    first, end = _runs(words, bounds)
+    # Only runs with a word or pair of a notice can be one.
+    hints = np.append(0, np.cumsum(chances[:, -1] < _probabilities(cut_words(pa.array([""]), _TABLE), model)[0, -1]))
+    near = hints[end] > hints[first]
+    first, end = first[near], end[near]
+    size = words.bounds[end] - words.bounds[first]
+    codes = words.codes[np.arange(size.sum()) + np.repeat(words.bounds[first] - np.cumsum(size) + size, size)]
+    joined = _probabilities(Words(codes, words.distinct, np.append(0, np.cumsum(size))), model)
+    spans = []
+    for k in np.flatnonzero(joined.argmax(axis=1) < len(FAMILIES) - 1).tolist():
+        own = lines[int(first[k]) : int(end[k])].to_pylist()
+        spans += [(int(first[k]), n, family, " ".join(own[:n])) for family, n in _wrapped(own)]
+    whole = _probabilities(cut_words(pa.array([s[3] for s in spans], pa.string()), _TABLE), model)
+    for (line, n, family, _), chance in zip(spans, whole):
+        best = int(chance[: len(NOTICES)].argmax())
+        if FAMILIES[best] == family and chance[best] >= model.threshold:
+            for part in range(line, line + n):
+                if notices.get(part, ("unknown",))[0] == "unknown":
+                    notices.pop(part, None)
+            notices.setdefault(line, (family, chance[best]))
     found: list[list[dict]] = [[] for _ in range(len(texts))]
-    for line in np.flatnonzero(chances.argmax(axis=1) < len(FAMILIES) - 1):
+    for line, (family, chance) in sorted(notices.items()):
         text = int(np.searchsorted(bounds, line, "right")) - 1
-        best = int(chances[line, : len(NOTICES)].argmax())
-        sure = chances[line, best] >= model.threshold and _overlap(lines[int(line)].as_py(), FAMILIES[best]) >= MIN_OVERLAP
-        family, chance = (FAMILIES[best], chances[line, best]) if sure else ("unknown", 1 - chances[line, -1])
         found[text].append({"paragraph": int(line - bounds[text]), "family": family, "probability": float(chance)})
     return found
 

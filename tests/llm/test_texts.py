@@ -179,3 +179,17 @@ def test_notices_and_ordinary_text_are_told_apart():
     texts = ["x\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", plain[0], None]
     found = license_scan.find_licenses(pa.array(texts), license_scan.fit(plain))
     assert [[(n["paragraph"], n["family"]) for n in own] for own in found] == [[(1, "mit")], [(0, "apache-2.0")], [], []]
+
+
+def test_wrapped_notices_are_found_whole():
+    plain = ["The house of the version was all right.", "Some rights and a public form of work."] * 50
+    gpl = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+    bsd = """ * Redistribution and use in source and binary forms, with or without
+ * modification, are permitted provided that the following conditions are met:"""
+    texts = [gpl, f"{plain[0]}\n{bsd}\n\n{plain[1]}", f"{gpl}\nReleased under the MIT License.", bsd.replace("\n", "\n\n")]
+    found = license_scan.find_licenses(pa.array(texts), license_scan.fit(plain))
+    assert [[(n["paragraph"], n["family"]) for n in own] for own in found[:3]] == [[(0, "gpl")], [(1, "bsd")], [(0, "gpl"), (4, "mit")]]
+    assert "bsd" not in {n["family"] for n in found[3]}  # a blank line ends a notice
