@@ -17,12 +17,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm.sampling import bounded_sample, in_fold
+from marketlake.llm.sampling import bounded_samples, in_fold
 from marketlake.llm.text import Words, byte_map, by_size, cut_words, sums
 
 LONGEST = 4
-#: Documents that a model is fitted on, about; they bound its size.
+#: Documents that a model is fitted on, about, in equal parts by language; they bound its size.
 MAX_TRAINING_ROWS = 5_000
+#: Documents of each language that it has at least, where there are so many.
+MIN_LANGUAGE_ROWS = 200
 _TABLE = byte_map(bytes(b for b in range(128) if not chr(b).isalpha()))
 
 
@@ -99,10 +101,11 @@ def predict(texts: pa.Array, model: LanguageModel) -> tuple[list[str], np.ndarra
 
 
 def fit_on(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", lang: str = "lang") -> LanguageModel:
-    """A model of about ``MAX_TRAINING_ROWS`` of the documents whose language is known."""
+    """A model of a sample of each known language, so that rare ones are learned too."""
     labelled = documents.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
     rows = labelled.select(F.col(doc_id).alias("id"), F.col(text).alias("t"), F.col(lang).alias("l"))
-    sample = bounded_sample(rows, "id", MAX_TRAINING_ROWS).toArrow()
+    most = max(MIN_LANGUAGE_ROWS, MAX_TRAINING_ROWS // max(1, rows.select("l").distinct().count()))
+    sample = bounded_samples(rows, "id", "l", most).toArrow()
     return fit(sample["t"].to_pylist(), sample["l"].to_pylist())
 
 

@@ -24,3 +24,14 @@ def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     picked = rows.where(F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) < int((1 << 40) * most / count))
     others = [c for c in rows.columns if c != key]
     return picked.groupBy(key).agg(F.min(F.struct(*others)).alias("smallest")).select(key, *(F.col(f"smallest.`{c}`") for c in others))
+
+
+def bounded_samples(rows: DataFrame, key: str, group: str, most: int) -> DataFrame:
+    """About ``most`` rows of each group, all if it has fewer; the same rows on every run.
+
+    A key gives one row to a group, its smallest. Groups are few enough to be broadcast."""
+    sizes = rows.groupBy(F.col(group).alias("_group")).agg(F.approx_count_distinct(key).alias("_keys"))
+    part = F.pmod(F.xxhash64(key, F.lit("sample")), F.lit(1 << 40)) / (1 << 40)
+    picked = rows.join(F.broadcast(sizes), F.col(group) == F.col("_group")).where((F.col("_keys") <= most) | (part < most / F.col("_keys")))
+    others = [c for c in rows.columns if c not in (key, group)]
+    return picked.groupBy(group, key).agg(F.min(F.struct(*others)).alias("smallest")).select(key, group, *(F.col(f"smallest.`{c}`") for c in others))

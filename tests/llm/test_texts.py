@@ -174,6 +174,13 @@ def test_a_key_with_many_rows_does_not_fill_a_sample(spark):
     assert len(set(found)) == len(found) and 250 < len(found) < 420
 
 
+def test_a_rare_language_is_learned(spark):
+    rows = spark.range(60_000).selectExpr("id as doc_id", "if(id = 7, 'zwei Worte', 'two words') as text", "if(id = 7, 'de', 'en') as lang")
+    model = language_id.fit_on(rows)
+    assert model.languages == ["de", "en"]
+    assert language_id.predict(pa.array(["zwei Worte", "two words"]), model)[0] == ["de", "en"]
+
+
 def test_notices_and_ordinary_text_are_told_apart():
     plain = ["The house of the version was all right.", "Some rights and a public form of work."] * 50
     texts = ["x\nReleased under the MIT License.", "Licensed under the Apache License, Version 2.0.", plain[0], None]
