@@ -1,10 +1,9 @@
-"""Removes passages of whole lines that repeat, by winnowing over hashes of lines.
+"""Removes passages of whole lines that repeat, by hashes of all windows of lines.
 
 A window is the shortest run of lines with ``MIN_WORDS`` words from a line on, or back from
-one. The lowest line hash in a window is its fingerprint, so any two copies of a passage that
-long share fingerprints. Windows meet at their fingerprints; where their contents agree too,
-the later one repeats the first. Neighbouring and overlapping repeated windows extend a match
-both ways to the whole repeated run, which is deleted wherever it is not the first copy.
+one. Every window is kept and compared by its lowest line hash and the hash of all its lines;
+where both agree, the later window repeats the first. Neighbouring and overlapping repeated
+windows make up the whole repeated run, which is deleted wherever it is not the first copy.
 """
 
 from __future__ import annotations
