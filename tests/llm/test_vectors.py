@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
-from marketlake.llm import buckets, embedding_dedup
+from marketlake.llm import buckets, embedding_dedup, vector_codes
 from marketlake.llm.components import connected_components
 
 
@@ -34,3 +35,50 @@ def test_rows_of_a_large_bucket_all_meet(spark):
     dealt = buckets.in_parts(rows, "bucket", "id", part=8).select("x", "y", "id").collect()
     met = {frozenset((a.id, b.id)) for a in dealt for b in dealt if (a.x, a.y) == (b.x, b.y)}
     assert len({m for m in met if len(m) == 2}) == 50 * 49 // 2
+
+
+def plain_codebooks(vectors: list[list[int]], parts: int, entries: int, rounds: int) -> list[list[list[int]]]:
+    """Lloyd's rounds in plain Python; ``vectors`` come in the order of their ids."""
+    width = len(vectors[0]) // parts
+    cut = [[v[p * width : (p + 1) * width] for v in vectors] for p in range(parts)]
+    books = [part[:entries] for part in cut]
+    for _ in range(rounds):
+        for p in range(parts):
+            members = [[] for _ in books[p]]
+            for x in cut[p]:
+                members[plain_nearest(x, books[p])[1]].append(x)
+            books[p] = [[sum(c) // len(m) for c in zip(*m)] if m else e for m, e in zip(members, books[p])]
+    return books
+
+
+def plain_nearest(x, book):
+    return min((sum((a - b) ** 2 for a, b in zip(x, e)), k) for k, e in enumerate(book))
+
+
+def test_codebooks_and_codes_match_plain_rounds(spark):
+    rng = np.random.default_rng(3)
+    vectors = np.concatenate([rng.normal(size=(400, 8)), np.ones((60, 8)), rng.normal(size=(90, 8)) * 0.1 - 2])
+    rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
+    odd = [None, [], [1.0, None] * 4, [float("nan")] * 8, [float("-inf")] * 8]  # made up: left out
+    table = spark.createDataFrame(rows + [(1000 + i, v, "y") for i, v in enumerate(odd)], "vec_id long, embedding array<double>, row string")
+    table = table.withColumn("vector", vector_codes.as_integers(table.embedding)).drop("embedding").repartition(5)
+    books = vector_codes.learn_codebooks(table, parts=4, entries=7, rounds=6)
+    whole = np.floor(vectors * 4096).astype(int).tolist()
+    want = plain_codebooks(whole, 4, 7, 6)
+    assert books.tolist() == want
+    found = {r.row.vec_id: r for r in vector_codes.with_codes(table, books).collect()}
+    assert sorted(found) == list(range(len(vectors)))
+    for i, v in enumerate(whole):
+        near = [plain_nearest(v[2 * p : 2 * p + 2], want[p]) for p in range(4)]
+        assert (found[i].codes, found[i].error) == ([k for _, k in near], sum(d for d, _ in near))
+
+
+def test_codebooks_of_few_and_unfit_vectors(spark):
+    schema = "vec_id long, vector array<long>"
+    few = spark.createDataFrame([(None, [5, 5]), (2, [1, 1]), (1, [3, 3]), (1, [2, 2])], schema)
+    assert vector_codes.learn_codebooks(few, parts=2, entries=16).tolist() == [[[2], [3], [1], [5]]] * 2
+    none = vector_codes.learn_codebooks(few.limit(0), parts=2)
+    assert none.size == 0 and vector_codes.with_codes(few.limit(0), none).count() == 0
+    for bad in ([(1, [1, 2]), (2, [1, 2, 3, 4])], [(1, [1, 2, 3])], [(1, [1 << 26, 0])]):
+        with pytest.raises(ValueError):
+            vector_codes.learn_codebooks(spark.createDataFrame(bad, schema), parts=2)
