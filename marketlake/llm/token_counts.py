@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator
 from functools import cache
 
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,27 +31,34 @@ def _letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(others)}
 
 
+@cache
+def byte_level_encoding(path: str) -> tiktoken.Encoding | None:
+    """The encoding of a ``tokenizers`` file, if it is a byte-level BPE without normalisation.
+
+    tiktoken then gives the same tokens several times as fast."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    split = spec.get("pre_tokenizer") or {}
+    if spec["model"]["type"] != "BPE" or split.get("type") != "ByteLevel" or split["add_prefix_space"] or spec.get("normalizer"):
+        return None
+    special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
+    letters = _letters()
+    ranks = {bytes(letters[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
+    return tiktoken.Encoding("json", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+
+
 @cache
 def counter(path: str) -> Callable[[list[str]], list[int]]:
     """Counts tokens as the library of the file does, without added special tokens.
 
-    ``.model`` is for sentencepiece, ``.json`` for tokenizers. A byte-level BPE without
-    normalisation gives the same tokens in tiktoken, several times as fast."""
+    ``.model`` is for sentencepiece, ``.json`` for tokenizers."""
     if path.endswith(".model"):
         import sentencepiece
 
         model = sentencepiece.SentencePieceProcessor(model_file=path)
         return lambda texts: [len(ids) for ids in model.encode(texts, num_threads=1)]
-    with open(path, encoding="utf-8") as file:
-        spec = json.load(file)
-    split = spec.get("pre_tokenizer") or {}
-    if spec["model"]["type"] == "BPE" and split.get("type") == "ByteLevel" and not split["add_prefix_space"] and not spec.get("normalizer"):
-        import tiktoken
-
-        special = {t["content"]: t["id"] for t in spec.get("added_tokens", [])}
-        letters = _letters()
-        ranks = {bytes(letters[c] for c in token): rank for token, rank in spec["model"]["vocab"].items() if token not in special}
-        encoding = tiktoken.Encoding("json", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    encoding = byte_level_encoding(path)
+    if encoding:
         return lambda texts: [len(encoding.encode(t, allowed_special="all")) for t in texts]
     from tokenizers import Tokenizer
 

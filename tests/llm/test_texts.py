@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlake.llm import byte_bpe, decontamination, language_id, language_model, license_scan, line_dedup, simhash, token_counts, toxicity
+from marketlake.llm import byte_bpe, decontamination, language_id, language_model, license_scan, line_dedup, packing, simhash, token_counts, toxicity
 from marketlake.llm.sampling import bounded_sample
 
 # Made-up texts: null, empty, blank, repeated, very long, and without ASCII letters.
@@ -200,3 +200,49 @@ def test_wrapped_notices_are_found_whole():
     found = license_scan.find_licenses(pa.array(texts), license_scan.fit(plain))
     assert [[(n["paragraph"], n["family"]) for n in own] for own in found[:3]] == [[(0, "gpl")], [(1, "bsd")], [(0, "gpl"), (4, "mit")]]
     assert "bsd" not in {n["family"] for n in found[3]}  # a blank line ends a notice
+
+
+def test_pieces_have_the_ids_of_the_library(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    docs = table(spark, ODD)
+    found = {}
+    for r in packing.with_pieces(docs, path, capacity=100).orderBy("piece").collect():
+        ids = np.frombuffer(r.ids, "<u4").tolist()
+        before = found.setdefault(r.row.doc_id, [])
+        assert (r.start, r.length) == (len(before), len(ids)) and len(ids) <= 100 and (r.piece == 0 or len(ids) == 100)
+        before += ids
+    assert found == {i: library.encode(t or "", add_special_tokens=False).ids + [0] for i, t in enumerate(ODD)}
+
+
+def test_packing_is_whole_gapless_and_tight(spark, monkeypatch):
+    monkeypatch.setattr(packing, "REGION", 300)
+    rng = np.random.default_rng(2)
+    sizes = [*rng.integers(1, 70, 1500).tolist(), *[100] * 20, *[67] * 300, *[33] * 300, 0, None]
+    pieces = spark.createDataFrame([(i, s, "x", 7) for i, s in enumerate(sizes)], "doc long, length long, number string, offset long").repartition(4)
+    found = packing.pack(pieces, capacity=100)
+    assert found.columns == ["doc", "length", "number", "sequence_id", "offset"]
+    sequences = {}
+    for r in sorted(found.collect(), key=lambda r: (r.offset, r.length or 0)):
+        assert sequences.get(r.sequence_id, 0) == r.offset
+        sequences[r.sequence_id] = r.offset + (r.length or 0)
+    assert found.count() == len(sizes) and max(sequences.values()) == 100
+    rooms = []  # plain best fit of all pieces in descending order
+    for size in sorted((s or 0 for s in sizes), reverse=True):
+        room = min((r for r in rooms if r >= size), default=None)
+        rooms.remove(room) if room is not None else None
+        rooms.append((100 if room is None else room) - size)
+    assert -(-sum(s or 0 for s in sizes) // 100) <= len(sequences) <= len(rooms) + 1
+    assert packing.pack(pieces.limit(0)).count() == 0
+    with pytest.raises(ValueError):
+        packing.pack(pieces, capacity=99)
+
+
+def test_crossover_keeps_every_piece_once_and_sequences_within_capacity():
+    rng = np.random.default_rng(4)
+    sizes = rng.integers(1, 60, 500)
+    first, second = packing.evolve([], sizes, 100, rng)[:2]
+    child = packing.crossover(first, second, sizes, 100, rng)
+    assert len(child) == 500 and np.bincount(child, sizes).max() <= 100 and (np.bincount(child) > 0).all()
+    groups = {frozenset(np.flatnonzero(second == k)) for k in range(second.max() + 1)}
+    assert sum(frozenset(np.flatnonzero(child == k)) in groups for k in range(child.max() + 1)) >= 1
