@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions.dates import leading_day, month_start, utc_date
-from marketlake.functions.numeric import rounded_quotient, scaled_sum
+from marketlake.functions.numeric import added, rounded_quotient, scaled_sum
 from marketlake.operators.timeseries import asof_backward, asof_forward, with_previous
 from marketlake.plans.analytics import correlation
 from marketlake.plans.news import NEWS_DAILY_COUNTS_SQL, article_rows, news_daily_counts, related_tickers
@@ -169,7 +169,7 @@ def ticker_day_panel(spark: SparkSession, root: str) -> DataFrame:
         F.sum("mention").alias("mention"), scaled_sum("score").alias("total"), F.count("score").alias("scores")
     )
     mentions = _week_before(
-        daily, F.sum("mention").cast("long").alias("mention_7d"), rounded_quotient(F.sum("total"), F.sum("scores")).alias("score_7d")
+        daily, F.sum("mention").cast("long").alias("mention_7d"), rounded_quotient(added("total"), F.sum("scores")).alias("score_7d")
     )
 
     articles = article_rows(read_table(spark, root, "news")).where(F.col("article_id").isNotNull())

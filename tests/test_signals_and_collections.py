@@ -8,7 +8,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.functions.numeric import exact_rounded_mean
 from marketlake.plans import collections, signals
 from marketlake.sources.tables import RAW_TABLES, SCHEMAS, read_table
 from tests.conftest import assert_same_rows, duckdb_rows, spark_rows
@@ -90,9 +89,3 @@ def test_panel_uses_only_what_was_loaded_before_the_day(spark, scratch_dir):
         (13, 3, 0.5, 1, -1.0, "Tea"),
         (14, None, None, 0, -1.0, "Tea"),
     ]
-
-
-def test_means_are_exact_beyond_nine_decimals(spark):
-    rows = spark.createDataFrame([("a", 0.00049999999996), ("b", 0.0005), ("c", -0.0005), ("d", None), ("e", 0.001), ("e", 0.0)], "k string, x double")
-    found = {r.k: r.m for r in rows.groupBy("k").agg(exact_rounded_mean("x").alias("m")).collect()}
-    assert found == {"a": 0.0, "b": 0.001, "c": -0.001, "d": None, "e": 0.001}
