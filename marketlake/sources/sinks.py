@@ -26,7 +26,7 @@ LAKE_ROOT_CONF = "spark.marketlake.lake.root"
 # Version of the stored layout and meaning of the lake's tables and stream progress.
 # Raise it whenever either changes, so that new code never resumes from, or reads
 # back, folders written under the old rules.
-LAYOUT_VERSION = 1
+LAYOUT_VERSION = 2
 
 #: Most rows of a table that are written by up to ``SMALL_TABLE_TASKS`` tasks whatever their keys.
 SMALL_TABLE_ROWS = 500_000

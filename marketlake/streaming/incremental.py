@@ -6,33 +6,31 @@ shared folder. Each batch's writes replace partitions keyed by the batch id or
 by month, so a batch replayed after a failure replaces what it wrote before
 and a restart neither loses nor double counts rows.
 
-Rollups keep no aggregate state: exact distinct counts cannot be kept in
-streaming state, and a watermark would drop the late documents that must
-count. Instead each batch lands its rows in a copy partitioned by month (and
-batch), then recomputes only the months it touched from that copy, reading
-just those partitions, and replaces the same month partitions of the
-published table. The number of touched months per batch is bounded by the
-calendar, so that list is the only thing collected.
+Rollups never read raw rows again. Each batch adds its totals by group, and the number of ids
+that no earlier batch had for that group, which Spark's state store knows by key. A late document
+so costs what it adds, however old its month. At the end of a run, the months that its batches
+touched are published anew from those totals. No watermark is used: it would drop late documents.
 """
 
 from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Callable
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.dates import leading_day, month_key, utc_date
+from marketlake.functions.dates import leading_day, month_key, month_label, utc_date
 from marketlake.operators.latest import latest_per_key
+from marketlake.operators.rollups import merged_sentiment, month_key_of_label, sentiment_totals
 from marketlake.plans.ingest import FEED_SPECS, load_responses, loaded_records
 from marketlake.plans.publish import (
     DAILY_SCHEMA,
     MONTHLY_SCHEMA,
     RECOMMENDATIONS_SCHEMA,
-    daily_result,
-    monthly_result,
     recommendations_result,
 )
 from marketlake.plans.quotes import BAR_FIELDS, bar_versions
@@ -50,6 +48,7 @@ UPSERT_SCHEMA = (
     "ticker STRING, day DATE, is_extended_hours BOOLEAN, open DOUBLE, high DOUBLE, low DOUBLE, "
     "close DOUBLE, volume BIGINT, loaded_at TIMESTAMP, _id STRING, month_key INT"
 )
+PROGRESS_SCHEMA = "kind STRING, batch_id BIGINT"
 MONITOR_SCHEMA = "feed STRING, fetch_day DATE, status INT, responses BIGINT, empty_bodies BIGINT"
 
 
@@ -94,15 +93,24 @@ def checkpoint_path(spark: SparkSession, root: str, job: str) -> str:
     return f"{job_dir(spark, root, job)}/_checkpoint"
 
 
-def run_available(stream: DataFrame, checkpoint: str, batch_fn, output_mode: str = "append") -> None:
-    """Process everything available now, batch by batch, then stop."""
-    query = (
+def run_available(stream: DataFrame, checkpoint: str, batch_fn, output_mode: str = "append", on_disk: bool = False) -> None:
+    """Process everything available now, batch by batch, then stop.
+
+    With ``on_disk``, state that grows with the data is kept on the executors' disks."""
+    writer = (
         stream.writeStream.foreachBatch(batch_fn)
         .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .start()
     )
+    conf = stream.sparkSession.conf
+    before = conf.get(STATE_STORE)
+    if on_disk:
+        conf.set(STATE_STORE, ON_DISK)
+    try:
+        query = writer.start()  # takes the settings of this moment
+    finally:
+        conf.set(STATE_STORE, before)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -116,37 +124,51 @@ def _month_filter(months: list) -> Column:
     return cond
 
 
-def _land_and_touched(batch: DataFrame, batch_id: int, raw_path: str, month: Column) -> list:
-    """Append the batch to the month-partitioned copy; return the months it touched."""
-    rows = batch.withColumn("month_key", month).withColumn("batch_id", F.lit(batch_id).cast("long"))
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(rows, raw_path, ["month_key", "batch_id"], replace="partitions")
-        return [r[0] for r in rows.select("month_key").distinct().collect()]
-    finally:
-        rows.unpersist()
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def _refresh_months(spark, raw_path, raw_schema, months, result_fn, out_path) -> None:
-    if not months:
-        return
-    raw = read_back(spark, raw_path, raw_schema).where(_month_filter(months))
-    write_table(result_fn(raw), out_path, ["month_key"], replace="partitions")
+def _first_of_group(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each id of a group once over all batches."""
+    return stream.where(F.col("_id").isNotNull()).dropDuplicates([*keys, "_id"])
 
 
-def _sentiment_refresh(
-    spark: SparkSession, root: str, job: str, result_fn, schema: str, files_per_batch: int
+def _refresh_rollup(
+    spark: SparkSession, root: str, job: str, period: str, period_of: Column, month_of: Column, schema: str, files_per_batch: int
 ) -> DataFrame:
-    base = job_dir(spark, root, job)
-    raw_path, out_path = f"{base}/raw", f"{base}/published"
-    raw_schema = f"{SCHEMAS['social_sentiments']}, month_key INT, batch_id BIGINT"
-
-    def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        months = _land_and_touched(batch, batch_id, raw_path, month_key(leading_day(F.col("atTime"))))
-        _refresh_months(spark, raw_path, raw_schema, months, result_fn, out_path)
-
-    stream = stream_table(spark, root, "social_sentiments", files_per_batch)
-    run_available(stream, checkpoint_path(spark, root, job), batch_fn)
+    """Bring a sentiment rollup by ``period``, company and media up to date and return it.
+
+    ``parts`` holds the totals of each batch and the new ids of each batch, as two kinds of rows.
+    A replayed batch replaces its own. Months count as published only once their partitions are
+    written, so a run that stops before that leaves them to the next one."""
+    base, keys = job_dir(spark, root, job), [period, "company", "media"]
+    parts, out_path, progress = f"{base}/parts", f"{base}/published", f"{base}/progress"
+    rows = stream_table(spark, root, "social_sentiments", files_per_batch).withColumn(period, period_of)
+
+    def keep(kind: str, totals: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame, int], None]:
+        def batch_fn(batch: DataFrame, batch_id: int) -> None:
+            write_table(totals(batch).withColumn("month_key", month_of), f"{parts}/kind={kind}/batch_id={batch_id}", replace="table")
+
+        return batch_fn
+
+    ids = _first_of_group(rows.select(*keys, "_id"), keys)
+    count = F.count(F.lit(1)).alias("observations")
+    run_available(ids, f"{base}/_checkpoint_ids", keep("ids", lambda batch: batch.groupBy(*keys).agg(count)), on_disk=True)
+    run_available(rows, f"{base}/_checkpoint", keep("totals", lambda batch: sentiment_totals(batch, *keys)))
+    if not path_exists(spark, parts):
+        return spark.createDataFrame([], schema)
+    empty = spark.createDataFrame([], SCHEMAS["social_sentiments"]).withColumn(period, period_of)
+    stored = sentiment_totals(empty, *keys).withColumn("month_key", month_of).schema.add("observations", "long").add("kind", "string").add("batch_id", "long")
+    stored = spark.read.schema(stored).parquet(parts)
+    done = {r.kind: r.batch_id for r in read_back(spark, progress, PROGRESS_SCHEMA).collect()}
+    fresh = reduce(Column.__or__, ((F.col("kind") == kind) & (F.col("batch_id") > done.get(kind, -1)) for kind in ("ids", "totals")))
+    months = [r.month_key for r in stored.where(fresh).select("month_key").distinct().collect()]
+    if months:
+        latest = stored.where(fresh).groupBy("kind").agg(F.max("batch_id").alias("batch_id")).collect()
+        result = merged_sentiment(stored.where(_month_filter(months)), *keys, "month_key")
+        write_table(result, out_path, ["month_key"], replace="partitions")
+        done |= {r.kind: r.batch_id for r in latest}
+        write_table(spark.createDataFrame(list(done.items()), PROGRESS_SCHEMA), progress, replace="table")
     return read_back(spark, out_path, schema)
 
 
@@ -154,34 +176,35 @@ def incremental_daily_sentiment(
     spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the published daily sentiment table current as documents arrive, late ones included."""
-    return _sentiment_refresh(spark, root, "daily_sentiment", daily_result, DAILY_SCHEMA, files_per_batch)
+    day = leading_day(F.col("atTime"))
+    return _refresh_rollup(spark, root, "daily_sentiment", "date", day, month_key(F.col("date")), DAILY_SCHEMA, files_per_batch)
 
 
 def incremental_monthly_sentiment(
     spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep the published monthly sentiment table current as documents arrive, late ones included."""
-    return _sentiment_refresh(
-        spark, root, "monthly_sentiment", monthly_result, MONTHLY_SCHEMA, files_per_batch
-    )
+    month = month_label(leading_day(F.col("atTime")))
+    return _refresh_rollup(spark, root, "monthly_sentiment", "month", month, month_key_of_label("month"), MONTHLY_SCHEMA, files_per_batch)
 
 
 def incremental_monthly_recommendations(
     spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Keep the published monthly recommendation listing current as rows arrive."""
+    """Keep the published monthly recommendation listing current as rows arrive.
+
+    The listing has a row for each document, so a batch adds a part to the months that it touches
+    and reads nothing again."""
     job = "monthly_recommendations"
-    base = job_dir(spark, root, job)
-    raw_path, out_path = f"{base}/raw", f"{base}/published"
-    raw_schema = f"{SCHEMAS['recommendations']}, month_key INT, batch_id BIGINT"
+    out_path = f"{job_dir(spark, root, job)}/published"
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        months = _land_and_touched(batch, batch_id, raw_path, month_key(leading_day(F.col("period"))))
-        _refresh_months(spark, raw_path, raw_schema, months, recommendations_result, out_path)
+        rows = recommendations_result(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        write_table(rows, out_path, ["month_key", "batch_id"], replace="partitions")
 
     stream = stream_table(spark, root, "recommendations", files_per_batch)
     run_available(stream, checkpoint_path(spark, root, job), batch_fn)
-    return read_back(spark, out_path, RECOMMENDATIONS_SCHEMA)
+    return read_back(spark, out_path, f"{RECOMMENDATIONS_SCHEMA}, batch_id BIGINT").drop("batch_id")
 
 
 def upsert_quote_bars(spark: SparkSession, root: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

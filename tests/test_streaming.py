@@ -64,6 +64,29 @@ def test_daily_and_monthly_sentiment_restart_equals_batch(spark, scale, fresh_la
     assert again.count() == daily.count()
 
 
+def test_a_late_document_reads_no_earlier_one(spark, sf0001, fresh_lake, monkeypatch):
+    landing = f"{fresh_lake}/landing"
+    rest = land_in_slices(spark, sf0001, "social_sentiments", "loaded_at", landing, 2, first=1)
+    rest()
+    incremental.incremental_daily_sentiment(spark, landing, files_per_batch=1)
+    raw = read_table(spark, landing, "social_sentiments").cache()
+    first = raw.where("company is not null and atTime like '2022-%'").orderBy("atTime", "_id").limit(1)
+    late = first.withColumn("mention", F.lit(5)).union(first.withColumn("_id", F.lit("new")).withColumn("mention", F.lit(7)))
+    everything = raw.union(late).cache()
+    want = spark_rows(daily_sentiment(everything))
+    for name in os.listdir(f"{landing}/social_sentiments.parquet"):  # earlier files turn unreadable
+        if name.startswith("part-"):
+            with open(f"{landing}/social_sentiments.parquet/{name}", "r+b") as file:
+                file.truncate(8)
+    late.coalesce(1).write.mode("append").parquet(f"{landing}/social_sentiments.parquet")
+    # A run that stops before it has published leaves that to the next one.
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(incremental, "merged_sentiment", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        incremental.incremental_daily_sentiment(spark, landing, files_per_batch=1)
+    got = incremental.incremental_daily_sentiment(spark, landing, files_per_batch=1)
+    assert_same_rows(spark_rows(got.drop("month_key")), want)
+
+
 def test_monthly_recommendations_keeps_every_row_once(spark, sf0001, fresh_lake):
     landing = f"{fresh_lake}/landing"
     rest = land_in_slices(spark, sf0001, "recommendations", "loaded_at", landing, 3, first=1)
