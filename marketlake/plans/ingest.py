@@ -35,7 +35,7 @@ from marketlake.operators.responses import (
     stage,
 )
 from marketlake.operators.responses import records as record_rows
-from marketlake.sources.sinks import lake_root, read_back, write_runs, write_table
+from marketlake.sources.sinks import lake_root, of_runs, read_back, write_runs, write_table
 from marketlake.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
@@ -360,8 +360,9 @@ def _partitions(feed: Feed) -> list[str]:
     return ["run_id", "month_key"] if feed.time_field else ["run_id"]
 
 
-def write_rejects(staged: DataFrame, lake: str, landed: DataFrame) -> int:
-    return write_runs(rejects(staged).select(*REJECT_COLUMNS), f"{lake}/rejects", ["feed", "run_id"], landed)
+def run_ids(landed: DataFrame) -> list[str | None]:
+    """The runs that landed the responses; a load has few of them."""
+    return [r.run_id for r in landed.select("run_id").distinct().collect()]
 
 
 @dataclass
@@ -377,10 +378,12 @@ def load_responses(
     feeds: tuple[str, ...] = FEEDS,
     batch_id: int | None = None,
     days: tuple[dt.date, dt.date] | None = None,
+    runs: list[str | None] | None = None,
 ) -> LoadResult:
     """Load landed responses of ``feeds`` into their raw tables under ``lake``.
 
-    With ``days``, only records from the first to the last of them are loaded, and all profiles.
+    They replace what their runs, or those in ``runs``, loaded of these feeds before. A run that
+    is named and has no response is left without records. With ``days``, only records from the first to the last of them are loaded, and all profiles.
 
     The responses are parsed once; the staged outcomes are kept (memory, then
     disk) while the record tables and the rejects are written from them, and a
@@ -412,6 +415,8 @@ def load_responses(
         f"{lake}/rejects",
         lead + ["feed", "run_id"],
     )
+    if runs is None and batch_id is None:
+        runs = run_ids(landed.where(F.col("feed").isin(*feeds)))
     try:
         most_rows = staged.count()  # parse once, before the writes share the persisted result
         # The tables are independent Spark jobs over one persisted parse; submitting
@@ -420,7 +425,7 @@ def load_responses(
             futures = {
                 key: pool.submit(write_table, *args, most_rows=most_rows)
                 if batch_id is not None
-                else pool.submit(write_runs, *args, landed, most_rows)
+                else pool.submit(write_runs, *args, runs, feeds, most_rows)
                 for key, args in writes.items()
             }
             counts = {key: f.result() for key, f in futures.items()}
@@ -449,18 +454,14 @@ def loaded_records(spark: SparkSession, lake: str, feed: Feed, batched: bool = F
     return read_back(spark, f"{lake}/{feed.table}", schema)
 
 
-def of_responses(stored: DataFrame, landed: DataFrame) -> DataFrame:
-    """Stored rows that came from ``landed`` responses (a lake may hold other sources' loads)."""
-    return stored.join(landed.select("response_id"), "response_id", "left_semi")
-
-
 def _ingest(spark: SparkSession, root: str, feed_name: str) -> DataFrame:
     feed = FEED_SPECS[feed_name]
     lake = lake_root(spark, root)
     landed = responses(spark, root, feed_name)
-    load_responses(spark, landed, lake, (feed_name,))
-    stored = of_responses(loaded_records(spark, lake, feed), landed)
-    return stored.select(*RESPONSE_KEYS, *feed.columns)
+    runs = run_ids(landed)
+    load_responses(spark, landed, lake, (feed_name,), runs=runs)
+    keys = [k for k in RESPONSE_KEYS if k != "pos" or feed_name not in OBJECT_FEEDS]
+    return of_runs(loaded_records(spark, lake, feed), runs).select(*keys, *feed.columns)
 
 
 def ingest_social_sentiment(spark: SparkSession, root: str) -> DataFrame:
@@ -485,21 +486,15 @@ def ingest_news(spark: SparkSession, root: str) -> DataFrame:
 
 def ingest_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Append one profile snapshot per successful profile response."""
-    feed = FEED_SPECS["profile"]
-    lake = lake_root(spark, root)
-    landed = responses(spark, root, "profile")
-    load_responses(spark, landed, lake, ("profile",))
-    stored = of_responses(loaded_records(spark, lake, feed), landed)
-    return stored.select("response_id", "run_id", "request_ticker", *feed.columns)
+    return _ingest(spark, root, "profile")
 
 
 def rejected_records(spark: SparkSession, root: str) -> DataFrame:
     """Every response or array element that cannot be loaded, with its reason; stored as a table."""
-    lake = lake_root(spark, root)
-    landed = responses(spark, root)
-    write_rejects(stage(classify(landed)), lake, landed)
-    stored = read_back(spark, f"{lake}/rejects", REJECTS_SCHEMA)
-    return of_responses(stored, landed).select(*REJECT_COLUMNS)
+    path, landed = f"{lake_root(spark, root)}/rejects", responses(spark, root)
+    runs = run_ids(landed)
+    write_runs(rejects(stage(classify(landed))).select(*REJECT_COLUMNS), path, ["feed", "run_id"], runs, FEEDS)
+    return of_runs(read_back(spark, path, REJECTS_SCHEMA), runs).select(*REJECT_COLUMNS)
 
 
 def explode_responses(spark: SparkSession, root: str) -> DataFrame:
@@ -638,7 +633,7 @@ def load_requested_range(
     landed = responses(spark, root).join(requests, ["request_ticker", "feed"], "left_semi")
     landed = landed.where(F.col("feed").isin(*feeds)).withColumn("run_id", F.lit(run_id))
     lake = f"{lake_root(spark, root)}/requested"
-    load_responses(spark, landed, lake, feeds, days=days)
+    load_responses(spark, landed, lake, feeds, days=days, runs=[run_id])
 
     def loaded(feed: Feed) -> DataFrame:
         rows = loaded_records(spark, lake, feed).where(F.col("run_id") == run_id)
@@ -663,4 +658,4 @@ def fetch_and_load(
     lake = lake_root(spark, root)
     requests = feed_fanout(spark, root, date_from, date_to)
     landed = land_responses(spark, requests, lake, run_id, base_urls, token)
-    return load_responses(spark, landed, lake)
+    return load_responses(spark, landed, lake, runs=[run_id])

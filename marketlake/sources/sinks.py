@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from urllib.parse import unquote
+from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -99,29 +99,54 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def write_runs(df: DataFrame, path: str, partition_by: list[str], runs: DataFrame, most_rows: int | None = None) -> int:
-    """Write all that the ``runs`` have in a table, replacing what they had.
+def _folders(spark: SparkSession, path: str, partition_by: list[str], runs: list[str | None], feeds: tuple[str, ...]) -> list[str]:
+    """The folder that each run has in a table, by its name."""
+    name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
+    levels = [[name(c, v) for v in (runs if c == "run_id" else feeds)] for c in partition_by if c in ("feed", "run_id")]
+    return ["/".join([path, *parts]) for parts in product(*levels)]
 
-    ``runs`` are told apart by ``run_id``, and by ``feed`` in a table partitioned by it.
-    A partition that an earlier try of a run filled, and this one does not, is left empty."""
+
+def _files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each folder under ``folder`` that has data files: one of these."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system, found = place.getFileSystem(spark._jsc.hadoopConfiguration()), {}
+    listed = system.listFiles(place, True) if system.exists(place) else None
+    while listed is not None and listed.hasNext():
+        file = listed.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found[file.getParent().toString()] = file.toString()
+    return found
+
+
+def write_runs(
+    df: DataFrame, path: str, partition_by: list[str], runs: list[str | None], feeds: tuple[str, ...] = (), most_rows: int | None = None
+) -> int:
+    """Write all that ``runs`` have in a table, replacing what they had there.
+
+    In a table partitioned by ``feed`` too, that is what they had of ``feeds``. A run's folders are
+    found by their names, so a load costs the same whatever other runs have stored. A partition
+    that an earlier try filled and this one does not is left without rows."""
     spark = df.sparkSession
-    rerun = path_exists(spark, path)
+    if len(runs) == 1 and partition_by[0] == "run_id":
+        return write_table(df.drop("run_id"), _folders(spark, path, partition_by, runs, feeds)[0], partition_by[1:], "table", most_rows)
+    before: dict[str, str] = {}
+    if path_exists(spark, path):
+        for folder in _folders(spark, path, partition_by, runs, feeds):
+            before |= _files(spark, folder)
     written = write_table(df, path, partition_by, most_rows=most_rows)
-    if rerun:
-        schema = df.select(*(c for c in df.columns if c not in partition_by), *partition_by).schema
-        old = read_back(spark, path, schema).select(*partition_by, F.col("_metadata.file_path").alias("file"))
-        own = [c for c in partition_by if c in ("feed", "run_id")]
-        again = runs.select(*(F.col(c).alias(f"own_{c}") for c in own)).distinct()
-        old = old.join(again, [F.col(c).eqNullSafe(F.col(f"own_{c}")) for c in own], "left_semi")
-        old = old.groupBy(*partition_by).agg(F.min("file").alias("file"))
-        new = df.select(*(F.col(c).alias(f"new_{c}") for c in partition_by)).distinct()
-        same = [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in partition_by]
-        empty = spark.createDataFrame([], df.drop(*partition_by).schema)
-        for row in old.join(new, same, "left_anti").select("file").collect():
-            empty.write.mode("overwrite").parquet(unquote(row.file).rsplit("/", 1)[0])
+    empty = spark.createDataFrame([], df.drop(*partition_by).schema)
+    for folder, file in before.items():
+        if path_exists(spark, file):  # not replaced
+            empty.write.mode("overwrite").parquet(folder)
     return written
 
 
+def of_runs(rows: DataFrame, runs: list[str | None]) -> DataFrame:
+    """The rows of ``runs``, read from their partitions alone."""
+    known = [run for run in runs if run is not None]
+    return rows.where(F.col("run_id").isin(known) | (F.col("run_id").isNull() if None in runs else F.lit(False)))
+
+
 def read_back(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """Read a table this library wrote; ``schema`` keeps partition column types exact, and a
     table that was never written is then empty."""
