@@ -44,8 +44,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def source_key(root: str) -> str:
-    """One name for a source root: a URI as it is, a local path made absolute."""
-    return root.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", root) else os.path.abspath(root)
+    """One name for a source root: a URI as it is, a local path made absolute, and any format but Parquet."""
+    name = root.rstrip("/") if re.match(r"[A-Za-z][\w+.-]*:", root) else os.path.abspath(root)
+    return name if getattr(root, "format", "parquet") == "parquet" else f"{name}#{root.format}"
 
 
 def lake_root(spark: SparkSession, source_root: str) -> str:

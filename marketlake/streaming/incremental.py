@@ -35,7 +35,7 @@ from marketlake.plans.publish import (
 )
 from marketlake.plans.quotes import BAR_FIELDS, bar_versions
 from marketlake.sources.sinks import lake_root, path_exists, read_back, source_key, write_table
-from marketlake.sources.tables import SCHEMAS, table_path
+from marketlake.sources.tables import SCHEMAS, bound, table_path
 
 # Reference SQL for the response monitor's final counts.
 STREAMING_RESPONSE_MONITOR_SQL = """
@@ -70,16 +70,18 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 
 def stream_table(spark: SparkSession, root: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Read a table as a stream of its Parquet files, ``files_per_batch`` at a time.
+    """Read a table as a stream of its files, ``files_per_batch`` at a time.
 
     A table that is one file is streamed from its folder with a file-name filter.
     """
     path = table_path(root, table)
-    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
+    reader = bound(spark.readStream, root, table).option("maxFilesPerTrigger", files_per_batch)
+    if path is None:
+        return reader.load()
     exists, is_dir = _path_exists(spark, path)
     if exists and not is_dir:
-        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
-    return reader.parquet(path)
+        return reader.option("pathGlobFilter", os.path.basename(path)).load(os.path.dirname(path))
+    return reader.load(path)
 
 
 def job_dir(spark: SparkSession, root: str, job: str) -> str:
