@@ -27,7 +27,7 @@ from marketlake.llm.trie import Trie, merged, restored, write_trie
 
 DISCOUNT = 0.75
 #: Bytes of text whose successors go to one trie file, about; a task builds it in memory.
-FILE_BYTES = 32 << 20
+FILE_BYTES = 8 << 20
 _TABLE = byte_map(WHITE_SPACE)
 _START, _END = -1, 1  # stand for the beginning and the end of a text; no word hashes to them in practice
 _WORD = np.int64(-1 << 63)  # set in the keys of single words, clear in those of pairs

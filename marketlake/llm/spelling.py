@@ -23,6 +23,8 @@ from marketlake.llm.text import byte_map, by_size, separated, text_bytes
 
 #: Words of a cell, about, and of a leaf of the tree that a task builds for a cell.
 CELL, LEAF = 1 << 16, 48
+#: Words that a task looks up at a time.
+QUERIES = 1 << 15
 #: Words whose counts shape the cells. They decide how evenly words are dealt, never which are compared.
 SAMPLE = 1 << 17
 _LOWER = byte_map(b"")
@@ -52,7 +54,7 @@ def word_counts(documents: DataFrame, *, text: str = "text", min_length: int = 5
 def letter_counts(words: np.ndarray) -> np.ndarray:
     """How often each letter occurs in each row of a matrix of characters."""
     rows = np.arange(len(words))[:, None] * 90
-    return np.bincount((rows + _LETTER[words]).ravel(), minlength=len(words) * 90).reshape(-1, 90).astype(np.int32)
+    return np.bincount((rows + _LETTER[words]).ravel(), minlength=len(words) * 90).astype(np.int32).reshape(-1, 90)
 
 
 class Split(NamedTuple):
@@ -135,12 +137,14 @@ def near_pairs(points: np.ndarray, queries: np.ndarray) -> Iterator[tuple[np.nda
     members: list[np.ndarray] = [np.zeros(0, np.int64)] * leaves
     for leaf, rows in within(tree, counts, 0):
         members[leaf] = rows
-    for leaf, rows in within(tree, letter_counts(queries), 2 if same else 1):
-        for part in np.array_split(members[leaf], len(members[leaf]) // 4096 + 1):
-            for some in np.array_split(rows, len(rows) * len(part) // (1 << 20) + 1):
-                found = one_replaced(queries[some], points[part]) if same else one_inserted(queries[some], points[part])
-                i, j = np.nonzero(found)
-                yield part[j], some[i]
+    for at in range(0, len(queries), QUERIES):
+        block = queries[at : at + QUERIES]
+        for leaf, rows in within(tree, letter_counts(block), 2 if same else 1):
+            for part in np.array_split(members[leaf], len(members[leaf]) // 4096 + 1):
+                for some in np.array_split(rows, len(rows) * len(part) // (1 << 20) + 1):
+                    found = one_replaced(block[some], points[part]) if same else one_inserted(block[some], points[part])
+                    i, j = np.nonzero(found)
+                    yield part[j], at + some[i]
 
 
 def _deal(forest: dict[int, Split | int]):
