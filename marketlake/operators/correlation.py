@@ -21,6 +21,15 @@ from pyspark.sql import functions as F
 OUTPUT_SCHEMA = "key_a STRING, key_b STRING, overlap BIGINT, correlation DOUBLE"
 
 
+def _centred_correlation(x: np.ndarray, y: np.ndarray) -> float | None:
+    """Correlation of two series around their means; null if either is constant."""
+    if x.min() == x.max() or y.min() == y.max():
+        return None
+    x, y = x - x.mean(), y - y.mean()
+    x, y = x / np.abs(x).max(), y / np.abs(y).max()
+    return float(x @ y / math.sqrt((x @ x) * (y @ y)))
+
+
 def _pair_stats(pdf: pd.DataFrame, min_overlap: int) -> pd.DataFrame:
     bi, bj = int(pdf["bi"].iloc[0]), int(pdf["bj"].iloc[0])
     wide = pdf.pivot_table(index="t", columns="key", values="v", aggfunc="first")
@@ -43,11 +52,10 @@ def _pair_stats(pdf: pd.DataFrame, min_overlap: int) -> pd.DataFrame:
             if (bi == bj and not ka < kb) or n[a, b] < min_overlap:
                 continue
             first, second = (ka, kb) if ka < kb else (kb, ka)
-            # A variance that is zero up to rounding means a constant series.
-            tiny_x = vx[a, b] <= 1e-12 * max(n[a, b] * sxx[a, b], 1e-300)
-            tiny_y = vy[a, b] <= 1e-12 * max(n[a, b] * syy[a, b], 1e-300)
-            if tiny_x or tiny_y:
-                corr = None
+            # Products leave few digits of a small variance: look at those series themselves.
+            if vx[a, b] <= 1e-6 * n[a, b] * sxx[a, b] or vy[a, b] <= 1e-6 * n[a, b] * syy[a, b]:
+                both = mx[:, a] & my[:, b]
+                corr = _centred_correlation(x[both, a], y[both, b])
             else:
                 corr = (n[a, b] * sxy[a, b] - sx[a, b] * sy[a, b]) / math.sqrt(vx[a, b] * vy[a, b])
             out.append((first, second, int(n[a, b]), corr))

@@ -103,15 +103,18 @@ def industry_return_correlation(spark: SparkSession, root: str) -> DataFrame:
     industries = current_profiles(read_table(spark, root, "profiles")).select("ticker", "industry")
     returns = daily_returns(spark, root).where(F.col("daily_return").isNotNull()).select("ticker", "day", "daily_return")
     returns = returns.join(industries.where(F.col("industry").isNotNull()), "ticker")
-    returns = returns.withColumn("exact", F.col("daily_return").try_cast("decimal(28,20)"))
-    totals = returns.groupBy("industry", "day").agg(F.sum("exact").alias("total"), F.count("exact").alias("tickers"))
+    # Returns of 1e12 and more, after a price of nearly 0, are added up as doubles.
+    usual = F.abs("daily_return") < 1e12
+    returns = returns.withColumn("exact", F.when(usual, F.col("daily_return").cast("decimal(38,20)")).otherwise(F.lit(0)).cast("decimal(38,20)"))
+    returns = returns.withColumn("large", F.when(usual, F.lit(0.0)).otherwise(F.col("daily_return")))
+    totals = returns.groupBy("industry", "day").agg(F.sum("exact").alias("total"), F.sum("large").alias("larger"), F.count(F.lit(1)).alias("tickers"))
+    rest = (F.col("total") - F.col("exact")).cast("double") + (F.col("larger") - F.col("large"))
     others = returns.join(totals.where("tickers > 1"), ["industry", "day"]).select(
-        "ticker", "industry", "daily_return", ((F.col("total") - F.col("exact")).cast("double") / (F.col("tickers") - 1)).alias("peers")
+        "ticker", "industry", "daily_return", (rest / (F.col("tickers") - 1)).alias("peers")
     )
-    moves = (F.min("daily_return") < F.max("daily_return")) & (F.min("peers") < F.max("peers"))
     days = F.count(F.lit(1))
     return others.groupBy("ticker", "industry").agg(
-        days.alias("days"), F.when((days >= 3) & moves, correlation("daily_return", "peers")).alias("correlation")
+        days.alias("days"), F.when(days >= 3, correlation("daily_return", "peers")).alias("correlation")
     )
 
 

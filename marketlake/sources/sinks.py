@@ -128,14 +128,18 @@ def write_runs(
     found by their names, so a load costs the same whatever other runs have stored. A partition
     that an earlier try filled and this one does not is left without rows."""
     spark = df.sparkSession
+    empty = spark.createDataFrame([], df.drop(*partition_by).schema)
     if len(runs) == 1 and partition_by[0] == "run_id":
-        return write_table(df.drop("run_id"), _folders(spark, path, partition_by, runs, feeds)[0], partition_by[1:], "table", most_rows)
+        folder = _folders(spark, path, partition_by, runs, feeds)[0]
+        written = write_table(df.drop("run_id"), folder, partition_by[1:], "table", most_rows)
+        if not written and partition_by[1:]:  # leaves the schema, for a table that has no other run
+            empty.write.mode("overwrite").parquet("/".join([folder, *(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by[1:])]))
+        return written
     before: dict[str, str] = {}
     if path_exists(spark, path):
         for folder in _folders(spark, path, partition_by, runs, feeds):
             before |= _files(spark, folder)
     written = write_table(df, path, partition_by, most_rows=most_rows)
-    empty = spark.createDataFrame([], df.drop(*partition_by).schema)
     for folder, file in before.items():
         if path_exists(spark, file):  # not replaced
             empty.write.mode("overwrite").parquet(folder)

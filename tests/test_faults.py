@@ -112,3 +112,38 @@ def test_backfill_of_an_emptied_month_leaves_no_rows(spark, scratch_dir):
     assert backfill_sentiment_month(spark, scratch_dir).count() == 1
     rows.limit(0).write.mode("overwrite").parquet(path)
     assert backfill_sentiment_month(spark, scratch_dir).count() == 0
+
+
+def made_up_table(spark, root, name, rows):
+    from marketlake.sources.tables import SCHEMAS
+
+    schema = spark.createDataFrame([], SCHEMAS[name]).schema
+    spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema).write.parquet(f"{root}/{name}.parquet")
+
+
+def test_a_constant_score_has_no_correlation_with_returns(spark, scratch_dir):
+    from marketlake.plans.analytics import sentiment_return_correlation, sentiment_return_regression
+
+    days = [f"2024-03-{d:02}" for d in (4, 5, 6, 7, 8, 11)]
+    counts = [3, 1, 3, 7, 1, 3]  # floating-point means of 0.1 differ in their last digit
+    made_up_table(spark, scratch_dir, "social_sentiments", [
+        {"_id": f"{c}{d}{k}", "atTime": d, "company": c, "score": x}
+        for d, n in zip(days, counts) for k in range(n) for c, x in (("K", 0.1), ("L", 0.123456789012), ("M", n / 10))
+    ])
+    made_up_table(spark, scratch_dir, "quotes", [
+        {"_id": f"{c}{d}", "date": f"{d}T00:00:00.000Z", "ticker": c, "data": (1.0, 1.0, 1.0, close, 1, False)}
+        for d, close in zip(days, (10.0, 11.0, 10.5, 12.0, 11.0, 13.0)) for c in "KLM"
+    ])
+    found = {r.company: r.correlation for r in sentiment_return_correlation(spark, scratch_dir).collect()}
+    assert found["K"] is None and found["L"] is None and found["M"] is not None
+    assert [r.company for r in sentiment_return_regression(spark, scratch_dir).collect()] == ["M"]
+
+
+def test_proportional_series_of_small_spread_correlate(spark):
+    from marketlake.operators.correlation import pairwise_correlation
+
+    steps = [0, 1, 3, 2, 5]
+    series = {"a": [1 + s * 2.0**-40 for s in steps], "b": [2 + s * 2.0**-39 for s in steps], "c": [0.1] * 5, "d": [float(s) for s in steps]}
+    rows = spark.createDataFrame([(k, t, v) for k, vs in series.items() for t, v in enumerate(vs)], "k string, t int, v double")
+    found = {(r.key_a, r.key_b): r.correlation for r in pairwise_correlation(rows, "k", "t", "v", 3).collect()}
+    assert all(v is None if "c" in k else abs(v - 1) < 1e-9 for k, v in found.items()) and len(found) == 6
