@@ -79,7 +79,7 @@ def test_backfill_replaces_only_its_month(spark, sf001, fresh_lake):
     before = spark_rows(published.where("month_key <> 202303 OR month_key IS NULL"))
     got = spark_rows(publish.backfill_sentiment_month(spark, sf001, "2023-03"))
     lake = lake_root(spark, sf001)
-    after = spark.read.schema(publish.DAILY_SCHEMA).parquet(f"{lake}/{publish.DAILY_TABLE}")
+    after = publish.published(spark, f"{lake}/{publish.DAILY_TABLE}", publish.DAILY_SCHEMA)
     assert_same_rows(spark_rows(after.where("month_key <> 202303 OR month_key IS NULL")), before)
     full = daily_sentiment(sentiment.sentiment_rows(spark, sf001)).where(
         (F.year("date") == 2023) & (F.month("date") == 3))
@@ -173,12 +173,12 @@ def test_publications_match_sql(spark, job, sql, tables, scale, fresh_lake):
 
 
 def test_refresh_counts_every_new_record_as_a_document(spark, sf001, fresh_lake):
-    from marketlake.plans.publish import DAILY_SCHEMA, DAILY_TABLE
+    from marketlake.plans.publish import DAILY_SCHEMA, DAILY_TABLE, published
     from marketlake.sources.sinks import lake_root as root_of
 
     refresh.end_to_end_refresh(spark, sf001)
-    published = spark.read.schema(DAILY_SCHEMA).parquet(f"{root_of(spark, sf001)}/{DAILY_TABLE}")
-    total = published.agg(F.sum("observations")).collect()[0][0]
+    daily = published(spark, f"{root_of(spark, sf001)}/{DAILY_TABLE}", DAILY_SCHEMA)
+    total = daily.agg(F.sum("observations")).collect()[0][0]
     old = read_table(spark, sf001, "social_sentiments")
     from marketlake.functions.dates import leading_day
 
@@ -210,3 +210,20 @@ def test_documents_written_as_json_lines(spark, sf001, scratch_dir):
     lines = [r[0] for r in spark.read.text(f"{scratch_dir}/docs").collect()]
     assert n == len(lines) > 0
     assert all(json.loads(line)["observations"] >= 0 for line in lines)
+
+
+def test_readers_see_whole_publications_only(spark, scratch_dir):
+    path = f"{scratch_dir}/daily"
+    rows = lambda day: spark.createDataFrame([(k, day, k // 10) for k in range(40)], "k int, day int, month_key int")
+    see = lambda: {(r.day, r["count"]) for r in publish.published(spark, path, "k int, day int, month_key int").groupBy("day").count().collect()}
+    assert see() == set()
+    publish.publish(rows(1), path)
+    before = publish.published(spark, path, "k int, day int, month_key int")
+    broken = rows(2).withColumn("day", F.when(F.col("k") < 35, 2).otherwise(F.raise_error(F.lit("stopped")).cast("int")))
+    with pytest.raises(Exception, match="stopped"):
+        publish.publish(broken, path)
+    assert see() == {(1, 40)}
+    publish.publish(rows(3), path)
+    assert see() == {(3, 40)} and before.count() == 40  # a reader that began earlier still has its version
+    publish.publish(rows(4), path, append=True)
+    assert see() == {(3, 40), (4, 40)}
