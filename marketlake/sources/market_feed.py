@@ -17,6 +17,7 @@ of the API (``file://``) in which each endpoint folder holds its answer as
 from __future__ import annotations
 
 import datetime as dt
+import math
 import http.client
 import urllib.error
 import urllib.request
@@ -103,6 +104,20 @@ def fetch_responses(
     return fetched.select(response_id.alias("response_id"), *[c.split()[0] for c in _FETCHED.split(", ")])
 
 
+#: Requests that are fetched before their answers are landed; a run that stops loses no more.
+WAVE = 10_000
+
+
+def unanswered(requests: DataFrame, landed: DataFrame) -> DataFrame:
+    """The requests without an answer among ``landed``. Server errors, broken answers and refusals
+    for too many requests do not count: such a request is made again."""
+    final = landed.where(F.col("status").between(1, 499) & (F.col("status") != 429))
+    same = [F.col("symbol").eqNullSafe(F.col("request_ticker"))]
+    same += [F.col(c).eqNullSafe(F.col(f"landed_{c}")) for c in ("feed", "date_from", "date_to")]
+    final = final.select("request_ticker", *(F.col(c).alias(f"landed_{c}") for c in ("feed", "date_from", "date_to")))
+    return requests.join(final, same, "left_anti")
+
+
 def land_responses(
     spark: SparkSession,
     requests: DataFrame,
@@ -110,11 +125,19 @@ def land_responses(
     run_id: str,
     base_urls: dict[str, str],
     token: str | None = None,
+    wave: int = WAVE,
 ) -> DataFrame:
-    """Fetch a run's requests once and land them in ``feed_responses`` (the run's partition
-    is replaced on a rerun); returns the landed rows of that run."""
+    """Fetch a run's requests and land the answers in ``feed_responses``; returns those of the run.
+
+    Answers are landed after every ``wave`` requests or so. Running it again asks only for what
+    the run still lacks, and adds that."""
     path = f"{lake}/feed_responses"
-    write_table(fetch_responses(requests, base_urls, run_id, token), path, ["run_id"])
+    landed = read_back(spark, path, SCHEMAS["feed_responses"]).where(F.col("run_id") == run_id)
+    missing = unanswered(requests, landed)
+    waves = math.ceil(missing.count() / wave)
+    number = F.pmod(F.xxhash64("symbol", "feed", "date_from", "date_to"), F.lit(max(1, waves)))
+    for k in range(waves):
+        write_table(fetch_responses(missing.where(number == k), base_urls, run_id, token), path, ["run_id"], replace="none")
     return read_back(spark, path, SCHEMAS["feed_responses"]).where(F.col("run_id") == run_id)
 
 

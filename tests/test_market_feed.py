@@ -83,6 +83,46 @@ def test_fetch_land_and_load_from_a_mirror(spark, scratch_dir):
     assert again.count() == 3
 
 
+def test_a_stopped_run_asks_only_for_the_rest(spark, scratch_dir, monkeypatch):
+    mirror, lake = os.path.join(scratch_dir, "mirror"), os.path.join(scratch_dir, "lake")
+    tickers = [f"T{k}" for k in range(12)]
+    rows = [(t, "profile", None, None) for t in tickers]
+    requests = spark.createDataFrame(rows, "symbol STRING, feed STRING, date_from STRING, date_to STRING")
+
+    def answer(name: str) -> None:  # made-up profiles
+        for t in tickers:
+            _mirror(mirror, f"profile/{t}", json.dumps({"ticker": t, "name": name}))
+
+    def land():
+        return land_responses(spark, requests, lake, "run 1", {"profile": "file://" + mirror}, wave=4)
+
+    answer("first")
+    write, calls = market_feed.write_table, []
+
+    def stopping(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 3:
+            raise RuntimeError("stopped")
+        return write(*args, **kwargs)
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped"):
+        patch.setattr(market_feed, "write_table", stopping)
+        land()
+    landed = {r.request_ticker for r in spark.read.parquet(f"{lake}/feed_responses").collect()}
+    assert 0 < len(landed) < 12
+    answer("second")
+    found = land().collect()
+    assert len(found) == 12
+    assert {r.request_ticker: json.loads(r.body)["name"] for r in found} == {t: "first" if t in landed else "second" for t in tickers}
+
+
+def test_failed_requests_are_made_again(spark):
+    requests = spark.createDataFrame([(c, "quotes", "a", "b") for c in "KLMNO"], "symbol string, feed string, date_from string, date_to string")
+    landed = spark.createDataFrame([("K", 200), ("L", 404), ("M", 500), ("N", 429), ("O", 0)], "request_ticker string, status int")
+    landed = landed.selectExpr("*", "'quotes' feed", "'a' date_from", "'b' date_to")
+    assert {r.symbol for r in market_feed.unanswered(requests, landed).collect()} == {"M", "N", "O"}
+
+
 def test_market_feed_reader_one_partition_per_ticker(spark, scratch_dir):
     from marketlake.sources.market_feed import register
 
