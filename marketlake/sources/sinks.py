@@ -16,7 +16,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from itertools import product
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -100,23 +99,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
-def _folders(spark: SparkSession, path: str, partition_by: list[str], runs: list[str | None], feeds: tuple[str, ...]) -> list[str]:
-    """The folder that each run has in a table, by its name."""
-    name = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString
-    levels = [[name(c, v) for v in (runs if c == "run_id" else feeds)] for c in partition_by if c in ("feed", "run_id")]
-    return ["/".join([path, *parts]) for parts in product(*levels)]
+def _partition(column: str, value: str | None) -> str:
+    """The name that Spark gives a partition's folder."""
+    escaped = re.sub(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda c: f"%{ord(c.group()):02X}", value or "__HIVE_DEFAULT_PARTITION__")
+    return f"{column}={escaped}"
 
 
-def _files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """For each folder under ``folder`` that has data files: one of these."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    system, found = place.getFileSystem(spark._jsc.hadoopConfiguration()), {}
-    listed = system.listFiles(place, True) if system.exists(place) else None
-    while listed is not None and listed.hasNext():
-        file = listed.next().getPath()
-        if not file.getName().startswith(("_", ".")):
-            found[file.getParent().toString()] = file.toString()
-    return found
+def _files(spark: SparkSession, path: str, partition_by: list[str], runs: list[str | None], feeds: tuple[str, ...]) -> set[str]:
+    """The data files that ``runs`` have in a table, found by the names of their folders alone."""
+    literal = lambda text: re.sub(r"([*?{}\[\],\\])", r"\\\1", text)
+    own = {"run_id": runs, "feed": feeds}
+    levels = ["{" + ",".join(literal(_partition(c, v)) for v in own[c]) + "}" if c in own else "*" for c in partition_by]
+    pattern = spark._jvm.org.apache.hadoop.fs.Path("/".join([literal(path), *levels, "part-*"]))
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    return {status.getPath().toString() for status in found or ()}
 
 
 def write_runs(
@@ -130,18 +126,16 @@ def write_runs(
     spark = df.sparkSession
     empty = spark.createDataFrame([], df.drop(*partition_by).schema)
     if len(runs) == 1 and partition_by[0] == "run_id":
-        folder = _folders(spark, path, partition_by, runs, feeds)[0]
+        folder = f"{path}/{_partition('run_id', runs[0])}"
         written = write_table(df.drop("run_id"), folder, partition_by[1:], "table", most_rows)
         if not written and partition_by[1:]:  # leaves the schema, for a table that has no other run
             empty.write.mode("overwrite").parquet("/".join([folder, *(f"{c}=__HIVE_DEFAULT_PARTITION__" for c in partition_by[1:])]))
         return written
-    before: dict[str, str] = {}
-    if path_exists(spark, path):
-        for folder in _folders(spark, path, partition_by, runs, feeds):
-            before |= _files(spark, folder)
+    before = _files(spark, path, partition_by, runs, feeds)
     written = write_table(df, path, partition_by, most_rows=most_rows)
-    for folder, file in before.items():
-        if path_exists(spark, file):  # not replaced
+    if before:
+        kept = before & _files(spark, path, partition_by, runs, feeds)
+        for folder in {file.rsplit("/", 1)[0] for file in kept}:
             empty.write.mode("overwrite").parquet(folder)
     return written
 
