@@ -1,13 +1,17 @@
-"""Removes passages of whole lines that repeat, by hashes of all windows of lines.
+"""Removes passages of whole lines that repeat, found by winnowing over line hashes.
 
 A window is the shortest run of lines with ``MIN_WORDS`` words from a line on, or back from
-one. Every window is kept and compared by its lowest line hash and the hash of all its lines;
-where both agree, the later window repeats the first. Neighbouring and overlapping repeated
-windows make up the whole repeated run, which is deleted wherever it is not the first copy.
+one. The lowest line hash of each window is its fingerprint, so equal passages have equal
+fingerprints, and neighbouring windows mostly share theirs. Only fingerprints that occur at two
+places or more go on: around them, windows are compared as a whole, and the matches extend both
+ways over all neighbouring windows that repeat. Such a run is deleted wherever it is not the
+first copy.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +19,11 @@ from pyspark.sql import functions as F
 MIN_WORDS = 50
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once, however often lambdas in it refer to it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _lines(text: Column) -> Column:
     """Number, hash and words of each line that is not blank."""
     lines = F.transform(
@@ -24,23 +33,35 @@ def _lines(text: Column) -> Column:
     return F.filter(lines, lambda x: x["words"] > 0)
 
 
-def _windows(lines: Column, min_words: int) -> Column:
-    """For each line, the shortest run from it on that has ``min_words`` words, if there is one."""
-
-    def window(line: Column, k: Column) -> Column:
-        ahead = F.slice(lines, k + 1, min_words)
-        count = F.aggregate(
-            ahead,
-            F.struct(F.lit(0).alias("words"), F.lit(0).alias("n")),
-            lambda a, x: F.when(a["words"] >= min_words, a).otherwise(
-                F.struct((a["words"] + x["words"]).alias("words"), (a["n"] + 1).alias("n"))
-            ),
-        )
-        return F.when(line["words"] >= min_words, F.array(line)).otherwise(
-            F.when(count["words"] >= min_words, F.slice(ahead, 1, count["n"]))
+def _window(lines: Column, min_words: int, seed: int) -> Column:
+    """The first of the lines that have ``min_words`` words together: how many words these are,
+    the line they end at, a hash of them all, and the lowest line hash with its line.
+
+    Lines read backwards need another seed, or they would equal the same lines in reverse order."""
+    start = F.struct(
+        F.lit(0).alias("words"), F.lit(-1).alias("stop"), F.lit(seed).cast("long").alias("hash"),
+        F.lit((1 << 63) - 1).alias("lowest"), F.lit(-1).alias("place"),
+    )
+
+    def add(a: Column, x: Column) -> Column:
+        lower = x["hash"] < a["lowest"]
+        longer = F.struct(
+            (a["words"] + x["words"]).alias("words"), x["i"].alias("stop"), F.xxhash64(a["hash"], x["hash"]).alias("hash"),
+            F.when(lower, x["hash"]).otherwise(a["lowest"]).alias("lowest"), F.when(lower, x["i"]).otherwise(a["place"]).alias("place"),
         )
+        return F.when(a["words"] >= min_words, a).otherwise(longer)
 
-    return F.filter(F.transform(lines, window), lambda w: w.isNotNull())
+    return F.aggregate(lines, start, add)
+
+
+def _windows(lines: Column, min_words: int) -> Column:
+    """The windows from each line on, and those back from it that are not among the former."""
+    ahead = F.transform(lines, lambda x, k: F.struct(x.alias("line"), _window(F.slice(lines, k + 1, min_words), min_words, 0).alias("w")))
+    behind = lambda k: F.reverse(F.slice(lines, F.greatest(k + 2 - min_words, F.lit(1)), F.least(k + 1, F.lit(min_words))))
+    back = F.transform(lines, lambda x, k: F.struct(x.alias("line"), _window(behind(k), min_words, 1).alias("w")))
+    # Without its last line, a window that is also the shortest one from its first line on has too few words.
+    back = F.filter(back, lambda b: b["w"]["words"] - b["line"]["words"] >= min_words)
+    return F.concat(F.filter(ahead, lambda a: a["w"]["words"] >= min_words), back)
 
 
 def repeated_runs(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -49,21 +70,24 @@ def repeated_runs(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "
     A run repeats if the same lines, blank ones aside, occur earlier: in a document with a
     smaller id, or before it in the same one without overlap. Documents without an id come last.
     Rows that repeat both an id and its text count as one document."""
-    lines = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), _lines(F.col(text)).alias("lines"))
-    back = F.transform(_windows(F.reverse("lines"), min_words), F.reverse)
-    windows = lines.select("doc_id", "text_hash", F.explode(F.array_distinct(F.concat(_windows(F.col("lines"), min_words), back))).alias("w"))
-    hashes = F.transform("w", lambda x: x["hash"])
-    windows = windows.select(
-        F.array_min(hashes).alias("fingerprint"),
-        F.struct(F.xxhash64(hashes).alias("hash"), F.aggregate("w", F.lit(0), lambda n, x: n + x["words"]).alias("words")).alias("content"),
-        F.struct(
-            F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", F.col("w")[0]["i"].alias("first"), F.element_at("w", -1)["i"].alias("end")
-        ).alias("at"),
+    found = _once(_lines(F.col(text)), lambda lines: _windows(lines, min_words))
+    # The text is hashed before the windows become rows, or each of them would hash it again.
+    windows = documents.select(F.col(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_hash"), found.alias("found"))
+    windows = windows.select("doc_id", "text_hash", F.explode("found").alias("found")).select(
+        "doc_id", "text_hash", F.col("found.w.lowest").alias("fingerprint"), F.col("found.w.place").alias("place"),
+        F.col("found.w.hash").alias("hash"), F.col("found.w.words").alias("words"),
+        F.least("found.line.i", "found.w.stop").alias("first"), F.greatest("found.line.i", "found.w.stop").alias("end"),
     )
-    origins = windows.groupBy("fingerprint", "content").agg(F.min("at").alias("origin"), F.max("at").alias("latest"))
+    place = F.xxhash64("doc_id", "text_hash", "place")
+    repeated = windows.groupBy("fingerprint").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a < b").select("fingerprint")
+    around = windows.join(repeated, "fingerprint", "left_semi").select(
+        F.struct("fingerprint", "hash", "words").alias("content"),
+        F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "text_hash", "first", "end").alias("at"),
+    )
+    origins = around.groupBy("content").agg(F.min("at").alias("origin"), F.max("at").alias("latest"))
     origins = origins.where("latest > origin").drop("latest")
     same = F.col("at.doc_id").eqNullSafe(F.col("origin.doc_id")) & (F.col("at.text_hash") == F.col("origin.text_hash"))
-    repeats = windows.join(origins, ["fingerprint", "content"]).where(~same | (F.col("at.first") > F.col("origin.end"))).select("at.*").distinct()
+    repeats = around.join(origins, "content").where(~same | (F.col("at.first") > F.col("origin.end"))).select("at.*").distinct()
     # Overlapping and neighbouring windows become one run.
     before = Window.partitionBy("doc_id", "text_hash").orderBy("first", "end")
     gap = F.col("first") > F.max("end").over(before.rowsBetween(Window.unboundedPreceding, -1)) + 1
@@ -72,6 +96,17 @@ def repeated_runs(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "
     return runs.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("runs"))
 
 
+def _outside(lines: Column, runs: Column) -> Column:
+    """The lines before, between and after the runs, which come in order and do not overlap."""
+
+    def before(run: Column, k: Column) -> Column:
+        start = F.when(k > 0, F.get(runs, k - 1)["last"] + 1).otherwise(0)
+        return F.slice(lines, start + 1, run["first"] - start)
+
+    rest = F.element_at(runs, -1)["last"] + 1
+    return F.concat(F.flatten(F.transform(runs, before)), F.slice(lines, rest + 1, F.size(lines) - rest))
+
+
 def without_repeated_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """``row`` (a struct of all columns), ``text`` without repeated runs, and the ``runs`` deleted.
 
@@ -80,8 +115,10 @@ def without_repeated_lines(documents: DataFrame, *, doc_id: str = "doc_id", text
     runs = repeated_runs(documents, doc_id=doc_id, text=text, min_words=min_words)
     rows = documents.select(F.struct("*").alias("row"), F.col(doc_id).alias("id"), F.xxhash64(text).alias("hash"))
     joined = rows.join(runs, F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash")), "left")
-    kept = F.filter(F.split(f"row.`{text}`", "\n"), lambda _, i: ~F.exists("runs", lambda r: i.between(r["first"], r["last"])))
-    return joined.select("row", F.when(F.col("runs").isNull(), F.col(f"row.`{text}`")).otherwise(F.array_join(kept, "\n")).alias("text"), "runs")
+    text_now = F.when(F.col("runs").isNull(), F.col(f"row.`{text}`")).otherwise(
+        _once(F.split(f"row.`{text}`", "\n"), lambda lines: F.array_join(_outside(lines, F.col("runs")), "\n"))
+    )
+    return joined.select("row", text_now.alias("text"), "runs")
 
 
 def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -78,6 +78,39 @@ def test_repeated_passages_go_wherever_they_are_not_first(spark):
     assert kept[4].count("x y") == 25  # the first 50 words of the repetition stay
 
 
+def plain_without_repeats(texts: list[str], min_words: int) -> list[str]:
+    """Every run of lines is looked up among all earlier ones."""
+    seen, kept = {}, []
+    for doc, text in enumerate(texts):
+        lines, gone = text.split("\n"), set()
+        full = [i for i, line in enumerate(lines) if line.split()]
+        for a in range(len(full)):
+            for b in range(a, len(full)):
+                run = tuple(lines[i] for i in full[a : b + 1])
+                if sum(len(line.split()) for line in run) >= min_words:
+                    before, end = seen.setdefault(run, (doc, full[b]))
+                    if before < doc or end < full[a]:
+                        gone.update(range(full[a], full[b] + 1))
+        kept.append("\n".join(line for i, line in enumerate(lines) if i not in gone))
+    return kept
+
+
+def test_repeated_passages_match_a_plain_search(spark):
+    rng = np.random.default_rng(6)
+    lines = ["", " ", "a", "b", "a b", "c d e", "f g h i j", "k " * 9]
+    texts = ["\n".join(rng.choice(lines, rng.integers(0, 40))) for _ in range(60)]
+    for k in range(10, 60, 3):
+        texts[k] += "\n" + texts[k - 7][5:60]
+    found = line_dedup.without_repeated_lines(table(spark, texts), min_words=12).select("row.doc_id", "text").collect()
+    assert [t for _, t in sorted(found)] == (want := plain_without_repeats(texts, 12)) and want != texts
+
+
+def test_time_grows_with_the_lines_of_a_text(spark):
+    text = "\n".join(f"{k % 25_000} x" for k in range(100_000))
+    found = line_dedup.without_repeated_lines(table(spark, [text]), min_words=20).first()
+    assert found.text.count("\n") == 24_999 and len(found.runs) == 1
+
+
 @pytest.mark.parametrize("bound", [2_000_000, 8])
 def test_benchmark_passages_match_a_plain_search(spark, monkeypatch, bound):
     monkeypatch.setattr(decontamination, "MAX_INDEX_WORDS", bound)
