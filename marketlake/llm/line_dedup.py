@@ -33,11 +33,13 @@ def _lines(text: Column) -> Column:
     return F.filter(lines, lambda x: x["words"] > 0)
 
 
-def _window(lines: Column, min_words: int, seed: int) -> Column:
+def _window(lines: Callable[[int, int], Column], min_words: int, seed: int) -> Column:
     """The first of the lines that have ``min_words`` words together: how many words these are,
     the line they end at, a hash of them all, and the lowest line hash with its line.
 
-    Lines read backwards need another seed, or they would equal the same lines in reverse order."""
+    ``lines(skip, n)`` gives the next ``n`` lines after the first ``skip``. A few are enough for
+    most windows. Lines read backwards need another seed, or they would equal the same lines in
+    reverse order."""
     start = F.struct(
         F.lit(0).alias("words"), F.lit(-1).alias("stop"), F.lit(seed).cast("long").alias("hash"),
         F.lit((1 << 63) - 1).alias("lowest"), F.lit(-1).alias("place"),
@@ -51,17 +53,24 @@ def _window(lines: Column, min_words: int, seed: int) -> Column:
         )
         return F.when(a["words"] >= min_words, a).otherwise(longer)
 
-    return F.aggregate(lines, start, add)
+    few = min(6, min_words)
+    more = lambda a: F.when(a["words"] >= min_words, a).otherwise(F.aggregate(lines(few, min_words - few), a, add))
+    return F.aggregate(lines(0, few), start, add, more)
 
 
 def _windows(lines: Column, min_words: int) -> Column:
     """The windows from each line on, and those back from it that are not among the former."""
-    ahead = F.transform(lines, lambda x, k: F.struct(x.alias("line"), _window(F.slice(lines, k + 1, min_words), min_words, 0).alias("w")))
-    behind = lambda k: F.reverse(F.slice(lines, F.greatest(k + 2 - min_words, F.lit(1)), F.least(k + 1, F.lit(min_words))))
-    back = F.transform(lines, lambda x, k: F.struct(x.alias("line"), _window(behind(k), min_words, 1).alias("w")))
+
+    def ahead(x: Column, k: Column) -> Column:
+        return F.struct(x.alias("line"), _window(lambda skip, n: F.slice(lines, k + 1 + skip, n), min_words, 0).alias("w"))
+
+    def back(x: Column, k: Column) -> Column:
+        behind = lambda skip, n: F.reverse(F.slice(lines, F.greatest(k + 2 - skip - n, F.lit(1)), F.greatest(F.least(k + 1 - skip, F.lit(n)), F.lit(0))))
+        return F.struct(x.alias("line"), _window(behind, min_words, 1).alias("w"))
+
     # Without its last line, a window that is also the shortest one from its first line on has too few words.
-    back = F.filter(back, lambda b: b["w"]["words"] - b["line"]["words"] >= min_words)
-    return F.concat(F.filter(ahead, lambda a: a["w"]["words"] >= min_words), back)
+    others = F.filter(F.transform(lines, back), lambda b: b["w"]["words"] - b["line"]["words"] >= min_words)
+    return F.concat(F.filter(F.transform(lines, ahead), lambda a: a["w"]["words"] >= min_words), others)
 
 
 def repeated_runs(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
