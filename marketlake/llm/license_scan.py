@@ -23,38 +23,110 @@ from pyspark.sql.types import StructType
 from marketlake.llm.sampling import bounded_sample
 from marketlake.llm.text import ASCII_NON_WORD, Words, byte_map, by_size, cut_words, sums
 
-#: Usual notices of each family.
+#: Usual notices of each family. Short ones are names that occur in many notices.
 NOTICES = {
+    "agpl": [
+        "GNU Affero General Public License",
+        "licensed under the AGPL",
+        "AGPL v3",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License",
+    ],
     "apache-2.0": [
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Licensed under Apache 2.0",
         "Licensed under the Apache License, Version 2.0.",
         "You may not use this file except in compliance with the Apache License, Version 2.0. You may obtain a copy of the License.",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "bsd": [
+        "BSD License",
         "Use of this source code is governed by a BSD-style license.",
-        "Released under the BSD 3-Clause License.",
+        "BSD 3-Clause License",
+        "BSD 2-Clause License",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     ],
-    "cc-by": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "cc-by-nc": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
-    "cc-by-sa": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "cc-by": [
+        "Licensed under CC BY 4.0.",
+        "CC BY",
+        "Creative Commons Attribution",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    ],
+    "cc-by-nc": [
+        "Licensed under CC BY-NC 4.0.",
+        "CC BY-NC",
+        "Creative Commons Attribution-NonCommercial",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ],
+    "cc-by-sa": [
+        "Licensed under CC BY-SA 4.0.",
+        "CC BY-SA",
+        "Creative Commons Attribution-ShareAlike",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "cc0": [
+        "CC0 1.0 Universal",
+        "Creative Commons Zero",
+        "released under CC0",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
     "gpl": [
+        "GNU General Public License",
+        "under the GPL",
+        "GPL v2",
+        "GPL v3",
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License",
     ],
+    "isc": [
+        "ISC License",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted",
+    ],
+    "lgpl": [
+        "GNU Lesser General Public License",
+        "GNU Library General Public License",
+        "licensed under the LGPL",
+        "LGPL v2.1",
+        "LGPL v3",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License",
+    ],
     "mit": [
+        "MIT License",
+        "governed by an MIT-style license",
         "Released under the MIT License.",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
     ],
-    "mpl-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
+    "mpl-2.0": [
+        "Mozilla Public License",
+        "MPL 2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    ],
     "proprietary": ["All rights reserved.", "Copyright. All rights reserved. No part may be reproduced without permission."],
+    "unlicense": ["released under the Unlicense", "This is free and unencumbered software released into the public domain."],
+}
+#: Identifiers of the Software Package Data Exchange, which stand alone in one line.
+IDENTIFIERS = {
+    "agpl": ["AGPL-3.0"], "apache-2.0": ["Apache-2.0"], "bsd": ["BSD-2-Clause", "BSD-3-Clause"], "cc-by": ["CC-BY-4.0"],
+    "cc-by-nc": ["CC-BY-NC-4.0"], "cc-by-sa": ["CC-BY-SA-4.0"], "cc0": ["CC0-1.0"], "gpl": ["GPL-2.0", "GPL-3.0"], "isc": ["ISC"],
+    "lgpl": ["LGPL-2.1", "LGPL-3.0"], "mit": ["MIT"], "mpl-2.0": ["MPL-2.0"], "unlicense": ["Unlicense"],
+}
+for _family, _names in IDENTIFIERS.items():
+    NOTICES[_family] += [f"SPDX-License-Identifier: {name}" for name in _names]
+#: Families named after another, and the words that set them apart from it.
+RELATIVES = {
+    "gpl": {"agpl": {b"affero", b"agpl"}, "lgpl": {b"lesser", b"library", b"lgpl"}},
+    "cc-by": {"cc-by-nc": {b"noncommercial", b"nc"}, "cc-by-sa": {b"sharealike", b"sa"}},
 }
 #: Notices of no family above; they teach what an unknown licence looks like.
 OTHER_NOTICES = ["Licensed under the terms of the license agreement.", "Released under the license of the publisher.", "This work is licensed. See the license."]
 FAMILIES = [*NOTICES, "unknown", "none"]
 #: Documents whose paragraphs stand for ordinary text, about.
 MAX_TRAINING_ROWS = 1_000
-#: Least share of a notice's words, in order, that confirms its family.
-MIN_OVERLAP = 0.6
+#: Most paragraphs taken from them, and the most characters of one, so that training fits in memory.
+MAX_PARAGRAPHS, MAX_PARAGRAPH = 20_000, 2_000
+#: Least share of a notice's word pairs that confirms its family. Notices of fewer than
+#: ``SHORT`` pairs must be there as a whole.
+MIN_OVERLAP, SHORT = 0.6, 7
 _TABLE = byte_map(ASCII_NON_WORD)
 
 
@@ -109,10 +181,10 @@ def fit(paragraphs: list[str], steps: int = 400) -> LicenseModel:
     fill = " ".join(plain[:200]).split() or ["text"]
     texts, labels = [], []
     for label, notices in enumerate([*NOTICES.values(), OTHER_NOTICES]):
-        for k in range(60):
-            notice = notices[k % len(notices)].split()
-            cut = [w for w in notice if rng.random() > 0.05 * (k > 5)]
-            around = [list(rng.choice(fill, rng.integers(0, 12))) if k > 5 else [] for _ in range(2)]
+        for k in range(15 * len(notices)):
+            notice, mixed = notices[k % len(notices)].split(), k >= 2 * len(notices)
+            cut = [w for w in notice if rng.random() > 0.05 * (mixed and len(notice) > SHORT)]
+            around = [list(rng.choice(fill, rng.integers(0, 12))) if mixed else [] for _ in range(2)]
             texts.append(" ".join([*around[0], *cut, *around[1]]))
             labels.append(label)
     texts, labels = texts + plain, np.array(labels + [len(FAMILIES) - 1] * len(plain))
@@ -141,10 +213,26 @@ def fit(paragraphs: list[str], steps: int = 400) -> LicenseModel:
     return model._replace(threshold=float(np.clip(top[wrong].max(initial=0), 0.5, 0.95)))
 
 
-def _overlap(text: str, family: str) -> float:
-    """The largest share of word pairs of one of the family's notices that the text has."""
+def _needed(notice: set[tuple[bytes, bytes]]) -> float:
+    """How many of a notice's word pairs confirm it."""
+    return len(notice) if len(notice) < SHORT else MIN_OVERLAP * len(notice)
+
+
+def _confirmed(text: str, family: str) -> bool:
     have = _pairs(text)
-    return max(len(have & own) / len(own) for own in _NOTICE_PAIRS[family])
+    return any(len(have & own) >= _needed(own) for own in _NOTICE_PAIRS[family])
+
+
+def _likeliest(text: str, chances: np.ndarray) -> tuple[str, float]:
+    """The family with the highest chance; relatives share theirs, and the text's words choose among them."""
+    chance = dict(zip(NOTICES, chances.tolist()))
+    words = {*text.encode().translate(_TABLE).split()}
+    for base, others in RELATIVES.items():
+        total = chance[base] + sum(chance[f] for f in others)
+        chosen = next((f for f, marks in others.items() if marks & words), base)
+        chance |= dict.fromkeys([base, *others], 0.0) | {chosen: total}
+    best = max(chance, key=chance.get)
+    return best, chance[best]
 
 
 def _wrapped(lines: list[str]) -> list[tuple[str, int]]:
@@ -154,7 +242,7 @@ def _wrapped(lines: list[str]) -> list[tuple[str, int]]:
     for family, notices in _NOTICE_PAIRS.items():
         for own in notices:
             shares = [len(h & own) for h in have]
-            if shares[-1] >= MIN_OVERLAP * len(own) and shares[-1] > max(shares[0], len(later & own)):
+            if shares[-1] >= _needed(own) and shares[-1] > max(shares[0], len(later & own)):
                 found[family] = max(found.get(family, 0), shares.index(shares[-1]) + 1)
     return list(found.items())
 
@@ -180,9 +268,10 @@ def find_licenses(texts: pa.Array, model: LicenseModel) -> list[list[dict]]:
     chances = _probabilities(words, model)
     notices: dict[int, tuple[str, float]] = {}
     for line in np.flatnonzero(chances.argmax(axis=1) < len(FAMILIES) - 1).tolist():
-        best = int(chances[line, : len(NOTICES)].argmax())
-        sure = chances[line, best] >= model.threshold and _overlap(lines[line].as_py(), FAMILIES[best]) >= MIN_OVERLAP
-        notices[line] = (FAMILIES[best], chances[line, best]) if sure else ("unknown", 1 - chances[line, -1])
+        text = lines[line].as_py()
+        family, chance = _likeliest(text, chances[line])
+        sure = chance >= model.threshold and _confirmed(text, family)
+        notices[line] = (family, chance) if sure else ("unknown", 1 - chances[line, -1])
     first, end = _runs(words, bounds)
     # Only runs with a word or pair of a notice can be one.
     hints = np.append(0, np.cumsum(chances[:, -1] < _probabilities(cut_words(pa.array([""]), _TABLE), model)[0, -1]))
@@ -196,13 +285,16 @@ def find_licenses(texts: pa.Array, model: LicenseModel) -> list[list[dict]]:
         own = lines[int(first[k]) : int(end[k])].to_pylist()
         spans += [(int(first[k]), n, family, " ".join(own[:n])) for family, n in _wrapped(own)]
     whole = _probabilities(cut_words(pa.array([s[3] for s in spans], pa.string()), _TABLE), model)
-    for (line, n, family, _), chance in zip(spans, whole):
-        best = int(chance[: len(NOTICES)].argmax())
-        if FAMILIES[best] == family and chance[best] >= model.threshold:
-            for part in range(line, line + n):
-                if notices.get(part, ("unknown",))[0] == "unknown":
-                    notices.pop(part, None)
-            notices.setdefault(line, (family, chance[best]))
+    for (line, n, family, text), chances in zip(spans, whole):
+        best, chance = _likeliest(text, chances)
+        if best == family and chance >= model.threshold:
+            part = line
+            # Unclear lines that go on where the notice ends belong to it as well.
+            while part < line + n or notices.get(part, ("",))[0] == "unknown":
+                if notices.get(part, ("",))[0] in ("unknown", family):
+                    del notices[part]
+                part += 1
+            notices.setdefault(line, (family, chance))
     found: list[list[dict]] = [[] for _ in range(len(texts))]
     for line, (family, chance) in sorted(notices.items()):
         text = int(np.searchsorted(bounds, line, "right")) - 1
@@ -228,6 +320,7 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """The licence families of every document and where their notices are."""
     documents = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
     sample = bounded_sample(documents.where("text is not null"), "doc_id", MAX_TRAINING_ROWS).select(F.explode(F.split("text", "\n")).alias("p"))
+    sample = sample.where(F.length("p") <= MAX_PARAGRAPH).orderBy(F.xxhash64("p")).limit(MAX_PARAGRAPHS)
     model = fit(sorted(r.p for r in sample.collect()))
     found = with_licenses(documents, model)
     return found.select("row.doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")

@@ -221,6 +221,37 @@ def test_notices_and_ordinary_text_are_told_apart():
     assert [[(n["paragraph"], n["family"]) for n in own] for own in found] == [[(1, "mit")], [(0, "apache-2.0")], [], []]
 
 
+#: Made-up files with usual headers, none of them worded like the notices that the scanner learns from.
+HEADERS = {
+    "agpl": ["Foo is free software: you can redistribute it and/or modify\nit under the terms of the GNU Affero General Public License as\npublished by the Free Software Foundation", "# SPDX-License-Identifier: AGPL-3.0-or-later"],
+    "apache-2.0": ["Licensed to the authors under the Apache License, Version 2.0 (the \"License\");", "// SPDX-License-Identifier: Apache-2.0", "This project uses the Apache License 2.0, see LICENSE."],
+    "bsd": ["Distributed under the BSD license, see the file COPYING.", "/* SPDX-License-Identifier: BSD-3-Clause */", "The 3 files here are under the BSD 2-Clause License"],
+    "cc-by": ["Text and images: Creative Commons Attribution 3.0 Unported", "Photo by Ann, CC BY 2.0"],
+    "cc-by-nc": ["Available under a Creative Commons Attribution-NonCommercial 3.0 licence", "Music: CC BY-NC 3.0"],
+    "cc-by-sa": ["Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply", "Map data CC BY-SA 2.0"],
+    "cc0": ["SPDX-License-Identifier: CC0-1.0", "The data set is published under CC0 1.0 Universal"],
+    "gpl": ["This module is distributed under the GPL v2", "This file may be copied under the terms of the GNU General Public License v2 or later", "SPDX-License-Identifier: GPL-2.0-only"],
+    "isc": ["Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that", "License: ISC License"],
+    "lgpl": ["Bar is free software; you can redistribute it and/or\nmodify it under the terms of the GNU Lesser General Public\nLicense as published by the Free Software Foundation", "SPDX-License-Identifier: LGPL-2.1-or-later"],
+    "mit": ["SPDX-License-Identifier: MIT", "MIT License", "Distributed under the MIT license (see LICENSE)."],
+    "mpl-2.0": ["The contents of this file are subject to the Mozilla Public License Version 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "unlicense": ["This is free and unencumbered software released into the\npublic domain. Anyone is free to copy", "SPDX-License-Identifier: Unlicense"],
+}
+
+
+def test_recall_and_precision_on_other_headers(spark, sf0001):
+    plain = [r.p for r in spark.read.parquet(f"{sf0001}/documents.parquet").select(F.explode(F.split("text", "\n")).alias("p")).limit(3000).collect()]
+    model = license_scan.fit(plain)
+    cases = [(family, f"Some file.\n\n{text}\n\nThe rest.") for family, texts in HEADERS.items() for text in texts]
+    found = [{n["family"] for n in own} for own in license_scan.find_licenses(pa.array([t for _, t in cases]), model)]
+    missed = [(t, f) for (family, t), f in zip(cases, found) if family not in f]
+    named = [(family, f) for (family, _), own in zip(cases, found) for f in own if f != "unknown"]
+    assert len(missed) <= 0.1 * len(cases), missed
+    assert sum(a == b for a, b in named) >= 0.9 * len(named), [n for n in named if n[0] != n[1]]
+    other = license_scan.find_licenses(pa.array(["SPDX-License-Identifier: Zlib", "The library has fewer rights than the public."]), model)
+    assert [{n["family"] for n in own} for own in other] == [{"unknown"}, set()]
+
+
 def test_wrapped_notices_are_found_whole():
     plain = ["The house of the version was all right.", "Some rights and a public form of work."] * 50
     gpl = """    This program is free software: you can redistribute it and/or modify
