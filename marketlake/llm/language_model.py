@@ -2,10 +2,10 @@
 
 Each word is scored by the two before it. A triple gets its discounted share of its pair, what
 is left to the pair goes by pairs, and what is left to a word by the frequency of all words.
-Tasks count the successors of every context of one or two words and deal them by the hash of
-the context, so that no frequent word gathers its triples in one place. The model lies in trie
-files in a shared folder, which tasks map into memory, so executors share it and none loads it
-whole.
+Tasks count pairs and triples and deal them by their first word to trie files in a shared folder.
+Frequent words are dealt over several files by the word that follows, so that none gathers
+its pairs in one place. Tasks map the files into memory one after the other, so none holds the
+model whole.
 """
 
 from __future__ import annotations
@@ -16,62 +16,82 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.sampling import in_fold
 from marketlake.llm.shared import new_folder
-from marketlake.llm.text import WHITE_SPACE, byte_map, by_size, cut_words, spread, sums
-from marketlake.llm.trie import Trie, merged, restored, write_trie
+from marketlake.llm.text import WHITE_SPACE, Words, byte_map, by_size, cut_words, spread, sums
+from marketlake.llm.trie import Grams, Trie, merged, write_trie
 
 DISCOUNT = 0.75
-#: Bytes of text whose successors go to one trie file, about; a task builds it in memory.
+#: Bytes of text whose pairs and triples go to one trie file, about; a task builds it in memory.
 FILE_BYTES = 8 << 20
+#: Bytes of text that a task counts or scores at a time, about.
+BATCH_BYTES = 2 << 20
+#: Triples that a task collects before it adds up those that are equal.
+MERGE_TRIPLES = 2_000_000
 _TABLE = byte_map(WHITE_SPACE)
 _START, _END = -1, 1  # stand for the beginning and the end of a text; no word hashes to them in practice
-_WORD = np.int64(-1 << 63)  # set in the keys of single words, clear in those of pairs
+
+
+class Frequent(NamedTuple):
+    """Words, by sorted hash, that are dealt over several files, and over how many."""
+
+    words: np.ndarray
+    files: np.ndarray
+
+    def places(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each word among these, -1 for all others."""
+        if not len(self.words):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
+        return np.where(self.words[at] == hashes, at, -1)
 
 
 class LanguageModel(NamedTuple):
-    """Trie files by the low bits of the context's key; tokens and distinct tokens learned."""
+    """Trie files by number; tokens and distinct tokens learned.
+
+    ``times`` and ``kinds`` say how often each frequent word occurs and with how many successors."""
 
     files: dict[int, str]
     bits: int
     tokens: int
     distinct: int
+    frequent: Frequent
+    times: np.ndarray
+    kinds: np.ndarray
 
 
-class Grams(NamedTuple):
-    """The tokens of several texts and the distinct pairs and triples that end at them.
+class Sequences(NamedTuple):
+    """The tokens of several texts and the distinct pairs and triples in them.
 
-    ``contexts`` has the keys of the distinct tokens, then those of the distinct pairs.
-    ``owner`` and ``word`` have the context's place and the last token of each distinct pair,
-    then of each distinct triple; ``times`` says how often each occurs."""
+    Pair ``k`` is ``first[k]``, ``second[k]``; triple ``k`` is the pair ``owner[k]`` and ``third[k]``."""
 
-    hashes: np.ndarray
+    hashes: np.ndarray  # of the distinct tokens, the last two being the beginning and the end of a text
     tokens: np.ndarray
     bounds: np.ndarray
-    contexts: np.ndarray
+    first: np.ndarray
+    second: np.ndarray
+    pair_times: np.ndarray
     owner: np.ndarray
-    word: np.ndarray
-    times: np.ndarray
+    third: np.ndarray
+    triple_times: np.ndarray
     pair_of: np.ndarray  # of each token
     triple_of: np.ndarray  # of each token in ``later``
     later: np.ndarray  # tokens that are not the first of their text
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    mixed = first.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + second.view(np.uint64)
-    mixed = (mixed ^ mixed >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return (mixed ^ mixed >> np.uint64(32)).view(np.int64) & ~_WORD
+def _hashes(words: Words) -> np.ndarray:
+    digest = xxhash.xxh64_intdigest
+    return np.fromiter((digest(w) for w in words.distinct.to_pylist()), np.uint64, len(words.distinct)).view(np.int64)
 
 
-def _grams(texts: pa.Array) -> Grams:
+def _sequences(texts: pa.Array) -> Sequences:
     words = cut_words(texts, _TABLE)
-    digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(w) for w in words.distinct.to_pylist()), np.uint64, len(words.distinct)).view(np.int64)
-    hashes = np.append(hashes, [_START, _END])
+    hashes = np.append(_hashes(words), [_START, _END])
     texts_before = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
     tokens = np.full(len(words.codes) + len(words.bounds) - 1, len(hashes) - 1)
     tokens[np.arange(len(words.codes)) + texts_before] = words.codes
@@ -79,75 +99,112 @@ def _grams(texts: pa.Array) -> Grams:
     before = np.append(len(hashes) - 2, tokens[:-1])[: len(tokens)]
     before[bounds[:-1]] = len(hashes) - 2
     pairs, pair_of, pair_times = np.unique(before * len(hashes) + tokens, return_inverse=True, return_counts=True)
-    first, second = pairs // len(hashes), pairs % len(hashes)
     later = np.ones(len(tokens), bool)
     later[bounds[:-1]] = False
     later = np.flatnonzero(later)
     triples, triple_of, triple_times = np.unique(pair_of[later - 1] * len(hashes) + tokens[later], return_inverse=True, return_counts=True)
-    return Grams(
-        hashes, tokens, bounds,
-        np.append(hashes | _WORD, _pair_keys(hashes[first], hashes[second])),
-        np.append(first, triples // len(hashes) + len(hashes)), np.append(second, triples % len(hashes)), np.append(pair_times, triple_times),
-        pair_of, triple_of, later,
+    return Sequences(
+        hashes, tokens, bounds, pairs // len(hashes), pairs % len(hashes), pair_times,
+        triples // len(hashes), triples % len(hashes), triple_times, pair_of, triple_of, later,
     )
 
 
-def _by_file(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The places of the keys in the order of their files, and where each file's begin."""
-    file = keys & (1 << bits) - 1
+def _by_file(found: Sequences, frequent: Frequent, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the pairs in the order of their files, and where each file's begin."""
+    place = frequent.places(found.hashes)
+    files = np.where(place >= 0, np.append(frequent.files, 1)[place], 1)
+    part = (found.hashes[found.second] >> 33 & 0x3FFFFFFF) % files[found.first]
+    file = found.hashes[found.first] + part & (1 << bits) - 1
     order = np.argsort(file.astype(np.uint16 if bits <= 16 else np.int64), kind="stable")
     return order, np.searchsorted(file[order], np.arange((1 << bits) + 1))
 
 
+def _frequent_words(texts: DataFrame, size: int, bits: int) -> Frequent:
+    """The words that make up more than half of an average file, counted over all texts."""
+    average = size / (1 << bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The share of each batch that its frequent words have, in bytes.
+
+        A word that is frequent on the whole has at least half of its share where it passes half the bound."""
+        for batch in by_size(batches, "text", BATCH_BYTES):
+            words = cut_words(batch.column("text"), _TABLE)
+            times = np.append(np.bincount(words.codes, minlength=len(words.distinct)), batch.num_rows)
+            share = times / (len(words.codes) + batch.num_rows)
+            often = np.flatnonzero(share >= 0.25 / (1 << bits))
+            known = often[often < len(words.distinct)]  # the last one is the beginning of a text
+            hashes = _hashes(words._replace(distinct=words.distinct.take(pa.array(known))))
+            hashes = np.append(hashes, np.full(len(often) - len(known), _START))
+            length = pc.sum(pc.binary_length(batch.column("text"))).as_py() or 0
+            yield pa.RecordBatch.from_pydict({"word": pa.array(hashes), "bytes": pa.array(share[often] * length)})
+
+    counted = texts.mapInArrow(count, "word long, bytes double").groupBy("word").agg(F.sum("bytes").alias("bytes"))
+    found = sorted(counted.where(F.col("bytes") >= average / 4).collect())
+    files = np.ceil(np.array([r.bytes for r in found]) / (average / 2)).astype(np.int64)
+    return Frequent(np.array([r.word for r in found], np.int64), np.clip(files, 1, 1 << bits))
+
+
+_COUNTED = dict(zip(Grams._fields, (np.int64, np.uint32, np.uint32, np.uint32, np.uint32, np.uint32, np.uint32)))
+
+
 def train(documents: DataFrame, folder: str, *, text: str = "text") -> LanguageModel:
     """Learns from all the documents and writes the model to ``folder``, which all executors share."""
     texts = documents.select(F.col(text).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = (size // FILE_BYTES).bit_length()
+    frequent = _frequent_words(texts, size, bits) if bits else Frequent(np.zeros(0, np.int64), np.zeros(0, np.int64))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each batch and file: contexts, how many successors each has, these and their counts."""
-        for batch in by_size(batches, "text", 4 << 20):
-            grams = _grams(batch.column("text"))
-            sizes = np.bincount(grams.owner, minlength=len(grams.contexts))
-            used = np.flatnonzero(sizes)
-            order, starts = _by_file(grams.contexts[used], bits)
-            order = used[order]
-            successors = spread(grams.hashes[grams.word].astype(np.uint32), sizes, order)
-            times = spread(grams.times.astype(np.uint32), sizes, order)
-            contexts, sizes = grams.contexts[order], sizes[order].astype(np.uint32)
-            ends = np.append(0, np.cumsum(sizes, dtype=np.int64))[starts]
+        """For each batch and file: its pairs and triples, counted."""
+        for batch in by_size(batches, "text", BATCH_BYTES):
+            found = _sequences(batch.column("text"))
+            order, starts = _by_file(found, frequent, bits)
             files = np.flatnonzero(np.diff(starts))
-            cut = lambda values, at: pa.array([values[at[k] : at[k + 1]].tobytes() for k in files], pa.binary())
-            yield pa.RecordBatch.from_pydict({
-                "file": pa.array(files, pa.int32()), "contexts": cut(contexts, starts), "sizes": cut(sizes, starts),
-                "successors": cut(successors, ends), "times": cut(times, ends),
-            })
+            first, triples = found.first[order], np.bincount(found.owner, minlength=len(found.first))
+            heads = np.ones(len(first), bool)
+            heads[1:] = first[1:] != first[:-1]
+            heads[starts[files]] = True
+            heads = np.flatnonzero(heads)
+            word_starts, triple_starts = np.searchsorted(heads, starts), np.append(0, np.cumsum(triples[order]))[starts]
+            values = (
+                (found.hashes[first[heads]], word_starts), (np.diff(np.append(heads, len(first))), word_starts),
+                (found.hashes[found.second[order]], starts), (found.pair_times[order], starts), (triples[order], starts),
+                (spread(found.hashes[found.third], triples, order), triple_starts), (spread(found.triple_times, triples, order), triple_starts),
+            )
+            columns = {"file": pa.array(files, pa.int32())}
+            for (name, kind), (value, at) in zip(_COUNTED.items(), values):
+                value = value.astype(kind)
+                columns[name] = pa.array([value[at[k] : at[k + 1]].tobytes() for k in files], pa.binary())
+            yield pa.RecordBatch.from_pydict(columns)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if not held:
-            return
-        table = pa.Table.from_batches(held)
-        del held
-        file_of = table["file"].to_numpy()
-        for file in np.unique(file_of):
-            part = table.filter(pa.array(file_of == file))
-            levels = merged(*(np.frombuffer(b"".join(part[k].to_pylist()), kind) for k, kind in _COUNTED.items()))
-            contexts, counts = levels[:2]
-            words = int((contexts < 0).sum())
-            path = write_trie(folder, *levels, words, DISCOUNT)
+        held: dict[int, list[Grams]] = {}
+        for batch in batches:
+            for row in range(batch.num_rows):
+                parts = held.setdefault(batch.column("file")[row].as_py(), [])
+                parts.append(Grams(*(np.frombuffer(batch.column(k)[row].as_py(), kind) for k, kind in _COUNTED.items())))
+                if len(parts) > 1 and sum(len(p.thirds) for p in parts[1:]) > max(MERGE_TRIPLES, len(parts[0].thirds)):
+                    parts[:] = [merged(parts)]
+        for file, parts in held.items():
+            grams = merged(parts)
+            parts.clear()
+            times = sums(grams.pair_times, np.append(0, np.cumsum(grams.pairs)))
+            place = frequent.places(grams.words)
+            shared = place >= 0
             yield pa.RecordBatch.from_pydict({
-                "file": pa.array([file], pa.int32()), "path": pa.array([path]), "tokens": pa.array([int(counts[:words].sum())]), "distinct": pa.array([words])
+                "file": pa.array([file], pa.int32()), "path": pa.array([write_trie(folder, grams)]),
+                "tokens": pa.array([int(times.sum())]), "distinct": pa.array([int((~shared).sum())]),
+                "places": pa.array([place[shared].tobytes()]), "times": pa.array([times[shared].tobytes()]), "kinds": pa.array([grams.pairs[shared].tobytes()]),
             })
 
-    blocks = texts.mapInArrow(count, "file int, contexts binary, sizes binary, successors binary, times binary")
-    written = blocks.repartitionById(1 << bits, F.col("file")).mapInArrow(build, "file int, path string, tokens long, distinct long").collect()
+    blocks = texts.mapInArrow(count, "file int, " + ", ".join(f"{k} binary" for k in _COUNTED))
+    schema = "file int, path string, tokens long, distinct long, places binary, times binary, kinds binary"
+    written = blocks.repartitionById(1 << bits, F.col("file")).mapInArrow(build, schema).collect()
+    places, times, kinds = (np.frombuffer(b"".join(bytes(r[k]) for r in written), np.int64) for k in ("places", "times", "kinds"))
+    times, kinds = (np.bincount(places, v, len(frequent.words)).astype(np.int64) for v in (times, kinds))
     # As a context, the beginning of a text occurs as often as its end does as a token.
-    return LanguageModel({r.file: r.path for r in written}, bits, sum(r.tokens for r in written), sum(r.distinct for r in written))
-
-
-_COUNTED = {"contexts": np.int64, "sizes": np.uint32, "successors": np.uint32, "times": np.uint32}
+    distinct = sum(r.distinct for r in written) + int((times > 0).sum())
+    return LanguageModel({r.file: r.path for r in written}, bits, sum(r.tokens for r in written), distinct, frequent, times, kinds)
 
 
 @cache
@@ -157,28 +214,41 @@ def _trie(path: str) -> Trie:
 
 def score_texts(texts: pa.Array, model: LanguageModel) -> dict[str, np.ndarray]:
     """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text."""
-    grams = _grams(texts)
-    distinct, tokens, bounds = len(grams.hashes), grams.tokens, grams.bounds
-    counts, backoff = np.zeros(distinct, np.int64), np.ones(len(grams.contexts))
-    places, share = np.full(len(grams.contexts), -1), np.zeros(len(grams.owner))
-    contexts, context_starts = _by_file(grams.contexts, model.bits)
-    entries, entry_starts = _by_file(grams.contexts[grams.owner], model.bits)
+    found = _sequences(texts)
+    hashes, tokens, bounds = found.hashes, found.tokens, found.bounds
+    counts, kinds = np.zeros((2, len(hashes)), np.int64)
+    pair_counts, pair_kinds = np.zeros((2, len(found.first)), np.int64)
+    triple_counts = np.zeros(len(found.owner), np.int64)
+    order, starts = _by_file(found, model.frequent, model.bits)
+    triples = np.bincount(found.owner, minlength=len(found.first))
+    triple_order = spread(np.arange(len(found.owner)), triples, order)
+    triple_starts = np.append(0, np.cumsum(triples[order]))[starts]
     for k, path in model.files.items():
-        trie, own = _trie(path), contexts[context_starts[k] : context_starts[k + 1]]
-        place = trie.places(grams.contexts[own])
-        own, place = own[place >= 0], place[place >= 0]
-        places[own], backoff[own] = place, restored(trie.levels["backoff"][place])
-        single = own < distinct
-        counts[own[single]] = trie.levels["counts"][place[single]]
-        here = entries[entry_starts[k] : entry_starts[k + 1]]
-        here = here[places[grams.owner[here]] >= 0]
-        share[here] = trie.shares(places[grams.owner[here]], grams.hashes[grams.word[here]])
+        own, longer = order[starts[k] : starts[k + 1]], triple_order[triple_starts[k] : triple_starts[k + 1]]
+        if not len(own):
+            continue
+        trie, first = _trie(path), found.first[own]
+        word, counts[first], kinds[first] = trie.find_words(hashes[first])
+        pair, pair_counts[own], pair_kinds[own] = trie.find_pairs(word, hashes[found.second[own]])
+        triple_counts[longer] = trie.count_triples(np.repeat(pair, triples[own]), hashes[found.third[longer]])
+        trie.release()
+    place = model.frequent.places(hashes)
+    often = np.flatnonzero(place >= 0)
+    counts[often], kinds[often] = model.times[place[often]], model.kinds[place[often]]
+
+    def shares(times: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return np.where(times > 0, times - DISCOUNT, 0) / np.maximum(of, 1)
+
+    def left(kinds: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return np.where(of > 0, DISCOUNT * kinds / np.maximum(of, 1), 1)
+
+    word_left, pair_left = left(kinds, counts), left(pair_kinds, pair_counts)
+    pair_share = shares(pair_counts, counts[found.first])
+    triple_share = shares(triple_counts, pair_counts[found.owner])
     counts[-2:] = 0, counts[-2]  # texts end as often as they begin
     base = (counts + 0.5) / (model.tokens + 0.5 * (model.distinct + 1))
-    pairs = len(grams.contexts) - distinct
-    chance = (share[:pairs] + backoff[grams.owner[:pairs]] * base[grams.word[:pairs]])[grams.pair_of]
-    longer = share[pairs:][grams.triple_of] + backoff[distinct + grams.pair_of[grams.later - 1]] * chance[grams.later]
-    chance[grams.later] = longer
+    chance = (pair_share + word_left[found.first] * base[found.second])[found.pair_of]
+    chance[found.later] = triple_share[found.triple_of] + pair_left[found.pair_of[found.later - 1]] * chance[found.later]
     return {
         "n_tokens": np.diff(bounds),
         "n_known": sums((counts > 0).astype(np.int64)[tokens], bounds),
@@ -193,7 +263,7 @@ def with_score(documents: DataFrame, model: LanguageModel, *, text: str = "text"
     A null text is scored like an empty one: by the chance that a text ends at once."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text", 4 << 20):
+        for batch in by_size(batches, "text", BATCH_BYTES):
             yield pa.RecordBatch.from_pydict({"row": batch.column("row")} | {k: pa.array(v) for k, v in score_texts(batch.column("text"), model).items()})
 
     rows = documents.select(F.struct(*(c for c in documents.columns if c != text)).alias("row"), F.col(text).alias("text"))

@@ -1,32 +1,24 @@
 """A trie of words, pairs and triples in one memory-mapped file.
 
-Contexts of one word and of two lie in the order of their 64-bit keys, those of one word
-first. The successors of each context lie in a row, in the order of the low half of their
-hashes, so a pair is searched among its word's successors and a triple among its pair's. Where a
-context's successors begin is a monotone sequence in Elias-Fano form: about two bits for each
-entry instead of eight bytes. Probabilities are logarithms in 16 bits.
+Words lie in the order of their 64-bit hashes. The words that follow each lie in a row, in the
+order of the low half of their hashes, and so do those that follow each pair: a pair is searched
+among its word's successors and a triple among its pair's, and neither needs a key of its own.
+Where a row begins is a monotone sequence in Elias-Fano form: about two bits for each entry
+instead of eight bytes. Counts take a byte, and more only from 255.
 """
 
 from __future__ import annotations
 
+import mmap
 import os
 import tempfile
 import uuid
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyarrow import fs
 
-_STEPS = 4096  # quanta of a probability for each power of ten
-
-
-def quantised(p: np.ndarray) -> np.ndarray:
-    """Probabilities as 16-bit logarithms, right to 0.03 percent; 10^-15 at least."""
-    return np.round(-np.log10(np.clip(p, 1e-15, 1)) * _STEPS).astype(np.uint16)
-
-
-def restored(q: np.ndarray) -> np.ndarray:
-    return 10 ** (q / -_STEPS)
+from marketlake.llm.text import sums
 
 
 def _low_bits(values: int, top: int) -> int:
@@ -60,74 +52,130 @@ def read_monotone(packed: dict[str, np.ndarray], i: np.ndarray) -> np.ndarray:
     return high << 8 | packed["low"][i] if len(packed["low"]) else high
 
 
-def merged(contexts: np.ndarray, sizes: np.ndarray, successors: np.ndarray, times: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Adds up counts of successors, where ``sizes`` says how many of them each context has.
+class Grams(NamedTuple):
+    """Counted pairs by their first word, and counted triples by their pair.
+
+    ``pairs`` says how many of ``seconds`` each word has, ``triples`` how many of ``thirds`` each
+    pair has; both are the low halves of hashes."""
+
+    words: np.ndarray
+    pairs: np.ndarray
+    seconds: np.ndarray
+    pair_times: np.ndarray
+    triples: np.ndarray
+    thirds: np.ndarray
+    triple_times: np.ndarray
 
-    Returns the sorted distinct contexts and their counts, and for each distinct pair of context
-    and successor the place of the context, the successor and its count."""
-    known, place = np.unique(contexts, return_inverse=True)
-    keys = np.repeat(place << 32, sizes) | successors
+
+def merged(parts: list[Grams]) -> Grams:
+    """Adds up the counts of several parts; words, and the successors of each, come out sorted."""
+    words, pairs, seconds, pair_times, triples, thirds, triple_times = map(np.concatenate, zip(*parts))
+    known, place = np.unique(words, return_inverse=True)
+    pair, pair_of = np.unique(np.repeat(place << 32, pairs) | seconds, return_inverse=True)
+    keys = np.repeat(pair_of << 32, triples) | thirds
     order = np.argsort(keys)
     keys = keys[order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    pairs = np.add.reduceat(times[order], first, dtype=np.int64)
-    owner = keys[first] >> 32
-    return known, np.bincount(owner, pairs, len(known)).astype(np.int64), owner, (keys[first] & 0xFFFFFFFF).astype(np.uint32), pairs
-
-
-def write_trie(folder: str, contexts: np.ndarray, counts: np.ndarray, owner: np.ndarray, successors: np.ndarray, pairs: np.ndarray, words: int, discount: float) -> str:
-    """Writes the trie of sorted ``contexts`` and returns its path.
-
-    ``owner`` has the place of each successor's context; successors come by owner and by the low
-    half of their hash. A successor's probability is its discounted share of the context. Counts
-    are kept for the first ``words`` contexts, which are single words."""
-    share = (pairs - discount) / counts[owner]
-    left = np.clip(1 - np.bincount(owner, share, len(contexts)), 0, 1)
-    starts = np.searchsorted(owner, np.arange(len(contexts) + 1))
-    levels = {
-        "contexts": contexts, "counts": counts[:words], "backoff": quantised(left), "successors": successors.astype(np.uint32), "shares": quantised(share),
-    } | pack_monotone(starts)
-    batch = pa.RecordBatch.from_pydict({k: pa.array([v.tobytes()], pa.large_binary()) for k, v in levels.items()})
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[: len(keys)])
+    times = np.add.reduceat(triple_times[order], first, dtype=np.int64) if len(first) else np.zeros(0, np.int64)
+    keys = keys[first]
+    return Grams(
+        known, np.bincount(pair >> 32, minlength=len(known)), (pair & 0xFFFFFFFF).astype(np.uint32),
+        np.bincount(pair_of, pair_times, len(pair)).astype(np.int64),
+        np.bincount(keys >> 32, minlength=len(pair)), (keys & 0xFFFFFFFF).astype(np.uint32), times,
+    )
+
+
+#: The arrays of a file, each padded to whole words of eight bytes; their sizes come first.
+_TYPES = {"words": np.int64, "word_times": np.int64, "seconds": np.uint32, "thirds": np.uint32}
+for _level in ("pair_times", "triple_times"):
+    _TYPES |= {_level: np.uint8, f"{_level}_at": np.int64, f"{_level}_large": np.int64}
+for _level in ("pairs", "triples"):
+    _TYPES |= {f"{_level}_words": np.uint64, f"{_level}_before": np.int64, f"{_level}_low": np.uint8}
+
+
+def _pack_counts(name: str, counts: np.ndarray) -> dict[str, np.ndarray]:
+    large = np.flatnonzero(counts >= 255)
+    return {name: np.minimum(counts, 255).astype(np.uint8), f"{name}_at": large, f"{name}_large": counts[large].astype(np.int64)}
+
+
+def write_trie(folder: str, grams: Grams) -> str:
+    """Writes the trie of merged ``grams`` and returns its path."""
+    levels = {"words": grams.words, "seconds": grams.seconds, "thirds": grams.thirds}
+    levels |= _pack_counts("pair_times", grams.pair_times) | _pack_counts("triple_times", grams.triple_times)
+    for name, sizes in (("pairs", grams.pairs), ("triples", grams.triples)):
+        starts = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        levels |= {f"{name}_{k}": v for k, v in pack_monotone(starts).items()}
+    levels["word_times"] = sums(grams.pair_times, np.append(0, np.cumsum(grams.pairs, dtype=np.int64)))
     system, path = fs.FileSystem.from_uri(folder)
     system.create_dir(path, recursive=True)
     name = uuid.uuid4().hex  # a repeated task writes a file of its own
-    with system.open_output_stream(f"{path}/{name}") as out, pa.ipc.new_file(out, batch.schema) as writer:
-        writer.write_batch(batch)
+    with system.open_output_stream(f"{path}/{name}") as out:
+        out.write(np.array([levels[k].nbytes for k in _TYPES], np.int64).tobytes())
+        for k in _TYPES:
+            out.write(levels[k].tobytes() + bytes(-levels[k].nbytes % 8))
     return f"{folder}/{name}"
 
 
-_TYPES = {"contexts": np.int64, "counts": np.int64, "backoff": np.uint16, "successors": np.uint32, "shares": np.uint16, "words": np.uint64, "before": np.int64, "low": np.uint8}
-
-
 class Trie:
     """A trie file, mapped into memory; from a remote store it is copied to a nameless file first."""
 
     def __init__(self, uri: str) -> None:
         system, path = fs.FileSystem.from_uri(uri)
         if isinstance(system, fs.LocalFileSystem):
-            source = pa.memory_map(path)
+            with open(path, "rb") as file:
+                self._map = mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ)
         else:
-            copy = tempfile.NamedTemporaryFile(delete=False)
-            with copy, system.open_input_stream(path) as stream:
+            with tempfile.TemporaryFile() as copy, system.open_input_stream(path) as stream:
                 while block := stream.read(1 << 24):
                     copy.write(block)
-            source = pa.memory_map(copy.name)
-            os.unlink(copy.name)
-        batch = pa.ipc.open_file(source).get_batch(0)
-        self.levels = {k: np.frombuffer(batch.column(k)[0].as_buffer(), kind) for k, kind in _TYPES.items()}
-
-    def places(self, hashes: np.ndarray) -> np.ndarray:
-        """The place of each context, -1 where it is unknown."""
-        known = self.levels["contexts"]
+                copy.flush()
+                self._map = mmap.mmap(copy.fileno(), 0, access=mmap.ACCESS_READ)
+        levels, at = {}, 8 * len(_TYPES)
+        for (name, kind), size in zip(_TYPES.items(), np.frombuffer(self._map, np.int64, len(_TYPES)).tolist()):
+            levels[name] = np.frombuffer(self._map, kind, size // np.dtype(kind).itemsize, at) if size else np.zeros(0, kind)
+            at += size + -size % 8
+        self._levels = levels
+        self._starts = {k: {part: levels[f"{k}_{part}"] for part in ("words", "before", "low")} for k in ("pairs", "triples")}
+
+    def release(self) -> None:
+        """Gives back the memory of the pages read so far; they are mapped again when needed."""
+        self._map.madvise(mmap.MADV_DONTNEED)
+
+    def find_words(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The place of each word (-1 where it is unknown), how often it occurs and with how many successors."""
+        known = self._levels["words"]
         at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-        return np.where(known[at] == hashes, at, -1) if len(known) else np.full(len(hashes), -1)
-
-    def shares(self, places: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The discounted share of each word (by its hash) after the context at each place.
-
-        A binary search among the successors of that context alone; 0 where the word is not one."""
-        low, end = read_monotone(self.levels, places), read_monotone(self.levels, places + 1)
-        stop, wanted, successors = end.copy(), (words & 0xFFFFFFFF).astype(np.uint32), self.levels["successors"]
+        found = known[at] == hashes
+        kinds = read_monotone(self._starts["pairs"], at + 1) - read_monotone(self._starts["pairs"], at)
+        return np.where(found, at, -1), np.where(found, self._levels["word_times"][at], 0), np.where(found, kinds, 0)
+
+    def find_pairs(self, words: np.ndarray, seconds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Like :meth:`find_words` for pairs, by the place of the first word and the hash of the second."""
+        at = self._search("pairs", "seconds", words, seconds)
+        times, kinds = np.zeros((2, len(at)), np.int64)
+        known = np.flatnonzero(at >= 0)
+        times[known] = self._times("pair_times", at[known])
+        kinds[known] = read_monotone(self._starts["triples"], at[known] + 1) - read_monotone(self._starts["triples"], at[known])
+        return at, times, kinds
+
+    def count_triples(self, pairs: np.ndarray, thirds: np.ndarray) -> np.ndarray:
+        """How often each pair, by its place, is followed by a word, by its hash."""
+        at = self._search("triples", "thirds", pairs, thirds)
+        times = np.zeros(len(at), np.int64)
+        times[at >= 0] = self._times("triple_times", at[at >= 0])
+        return times
+
+    def _times(self, name: str, at: np.ndarray) -> np.ndarray:
+        times = self._levels[name][at].astype(np.int64)
+        large = np.flatnonzero(times == 255)
+        times[large] = self._levels[f"{name}_large"][np.searchsorted(self._levels[f"{name}_at"], at[large])]
+        return times
+
+    def _search(self, level: str, successors: str, owners: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """A binary search among the successors of each owner alone; -1 where the word is not one."""
+        out, known = np.full(len(owners), -1), np.flatnonzero(owners >= 0)
+        low, end = (read_monotone(self._starts[level], owners[known] + k) for k in (0, 1))
+        stop, wanted, successors = end.copy(), (words[known] & 0xFFFFFFFF).astype(np.uint32), self._levels[successors]
         open_ = np.flatnonzero(low < end)
         while len(open_):
             middle = (low[open_] + end[open_]) // 2
@@ -137,6 +185,5 @@ class Trie:
             open_ = open_[low[open_] < end[open_]]
         found = np.flatnonzero(low < stop)
         found = found[successors[low[found]] == wanted[found]]
-        out = np.zeros(len(places))
-        out[found] = restored(self.levels["shares"][low[found]])
+        out[known[found]] = low[found]
         return out

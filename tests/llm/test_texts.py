@@ -192,6 +192,18 @@ def test_a_word_is_scored_by_the_two_before_it(spark, tmp_path, monkeypatch):
     assert np.isclose(seen, np.log10([a, b, c, end]).sum(), atol=1e-3)
 
 
+def test_a_frequent_word_is_dealt_over_several_files(spark, tmp_path, monkeypatch):
+    docs = table(spark, [" ".join(f"the w{i * 100 + k}" for k in range(100)) for i in range(20)])
+    texts = pa.array(["the w5 the w6", "w6 the w7", "the the", "x"])
+    whole = language_model.score_texts(texts, language_model.train(docs, f"file://{tmp_path}/whole"))
+    monkeypatch.setattr(language_model, "FILE_BYTES", 1000)
+    model = language_model.train(docs, f"file://{tmp_path}/dealt")
+    sizes = [os.path.getsize(path.removeprefix("file://")) for path in model.files.values()]
+    assert max(sizes) < 3 * sum(sizes) / len(sizes)
+    for name, values in language_model.score_texts(texts, model).items():
+        assert np.allclose(values, whole[name]), name
+
+
 def test_held_out_accuracy(spark, sf001):
     rows = language_id.predicted_languages(spark, sf001).join(spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "lang"), "doc_id")
     right = rows.where("held_out and lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
