@@ -27,9 +27,10 @@ from marketlake.llm.text import WHITE_SPACE, Words, byte_map, by_size, cut_words
 from marketlake.llm.trie import Grams, Trie, merged, write_trie
 
 DISCOUNT = 0.75
+_STEPS = 4096  # of a probability for each power of ten
 #: Bytes of text whose pairs and triples go to one trie file, about; a task builds it in memory.
 FILE_BYTES = 8 << 20
-#: Bytes of text that a task counts or scores at a time, about.
+#: Bytes of text that a task counts at a time, about. It scores twice as many, since each time it visits all files.
 BATCH_BYTES = 2 << 20
 #: Triples that a task collects before it adds up those that are equal.
 MERGE_TRIPLES = 2_000_000
@@ -212,6 +213,11 @@ def _trie(path: str) -> Trie:
     return Trie(path)
 
 
+def _rounded(p: np.ndarray) -> np.ndarray:
+    """Probabilities in the steps that scores are made of, right to 0.03 percent; 10^-15 at least."""
+    return 10 ** (np.round(np.log10(np.clip(p, 1e-15, 1)) * _STEPS) / _STEPS)
+
+
 def score_texts(texts: pa.Array, model: LanguageModel) -> dict[str, np.ndarray]:
     """``n_tokens``, ``n_known``, ``base_score`` and ``score`` of each text."""
     found = _sequences(texts)
@@ -237,10 +243,14 @@ def score_texts(texts: pa.Array, model: LanguageModel) -> dict[str, np.ndarray]:
     counts[often], kinds[often] = model.times[place[often]], model.kinds[place[often]]
 
     def shares(times: np.ndarray, of: np.ndarray) -> np.ndarray:
-        return np.where(times > 0, times - DISCOUNT, 0) / np.maximum(of, 1)
+        out, seen = np.zeros(len(times)), np.flatnonzero(times)
+        out[seen] = _rounded((times[seen] - DISCOUNT) / of[seen])
+        return out
 
     def left(kinds: np.ndarray, of: np.ndarray) -> np.ndarray:
-        return np.where(of > 0, DISCOUNT * kinds / np.maximum(of, 1), 1)
+        out, seen = np.ones(len(kinds)), np.flatnonzero(of)
+        out[seen] = _rounded(DISCOUNT * kinds[seen] / of[seen])
+        return out
 
     word_left, pair_left = left(kinds, counts), left(pair_kinds, pair_counts)
     pair_share = shares(pair_counts, counts[found.first])
@@ -263,7 +273,7 @@ def with_score(documents: DataFrame, model: LanguageModel, *, text: str = "text"
     A null text is scored like an empty one: by the chance that a text ends at once."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in by_size(batches, "text", BATCH_BYTES):
+        for batch in by_size(batches, "text", 2 * BATCH_BYTES):
             yield pa.RecordBatch.from_pydict({"row": batch.column("row")} | {k: pa.array(v) for k, v in score_texts(batch.column("text"), model).items()})
 
     rows = documents.select(F.struct(*(c for c in documents.columns if c != text)).alias("row"), F.col(text).alias("text"))
