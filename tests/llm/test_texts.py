@@ -213,6 +213,16 @@ def test_held_out_accuracy(spark, sf001):
     assert (toxic[:, None] > clean).mean() > 0.9
 
 
+def test_toxicity_is_learned_from_every_labelled_text(spark):
+    # Made-up texts: every third one shares its only telling word with two others.
+    word = "translate(substr(md5(string(id div 6 * 2 + id % 2)), 1, 12), '0123456789', 'ghijklmnop')"
+    docs = spark.range(18_000).selectExpr("id as doc_id", f"concat('some common words ', {word}) as text", "int(id % 2) as toxic").cache()
+    model = toxicity.fit_on(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    found = toxicity.with_toxicity(docs, model).groupBy("row.toxic").agg(F.avg((F.col("score") >= 0.5).cast("int")).alias("caught"))
+    caught = {r.toxic: r.caught for r in found.collect()}
+    assert caught[1] > 0.97 and caught[0] < 0.03
+
+
 def test_a_key_with_many_rows_does_not_fill_a_sample(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) as doc_id", "string(id) as text")
     found = [r.doc_id for r in bounded_sample(rows, "doc_id", 500).collect()]
