@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.functions.dates import day_between, epoch_timestamp, leading_day, utc_date
 from marketlake.plans.news import article_rows
@@ -86,6 +87,24 @@ def store_as(rows: DataFrame, path: str, storage: str) -> DataFrame:
     return rows.sparkSession.read.format(storage).options(**options).schema(rows.schema).load(path)
 
 
+def _null_flags(schema: StructType, path: str = "") -> list[Column]:
+    """Whether each column and each field within it is null."""
+    flags = []
+    for field in schema:
+        flags.append(F.col(f"{path}`{field.name}`").isNull())
+        if isinstance(field.dataType, StructType):
+            flags += _null_flags(field.dataType, f"{path}`{field.name}`.")
+    return flags
+
+
+def row_digests(rows: DataFrame) -> DataFrame:
+    """Each row's ``_id``, ``loaded_at`` and 128 bits that stand for all its values.
+
+    Hashes pass over nulls, so the places of nulls are hashed too."""
+    values = [*rows.columns, *_null_flags(rows.schema)]
+    return rows.select("_id", "loaded_at", *(F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in ((1, "digest"), (2, "digest_2"))))
+
+
 def convert_storage_format(spark: SparkSession, root: str, formats: tuple[str, ...] = ("json", "orc"), tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Copies each raw table into each format and counts the rows that differ in the copy."""
     reports = []
@@ -94,8 +113,9 @@ def convert_storage_format(spark: SparkSession, root: str, formats: tuple[str, .
         for storage in formats:
             copy = store_as(original, f"{lake_root(spark, root)}/formats/{storage}/{name}", storage)
             # Equal rows of both sides meet in one group and cancel out.
-            both = original.withColumn("side", F.lit(0)).unionByName(copy.withColumn("side", F.lit(1)))
-            groups = both.groupBy(*original.columns).agg(F.sum("side").alias("copies"), F.count(F.lit(1)).alias("both"))
+            sides = [row_digests(rows).withColumn("side", F.lit(side)) for side, rows in enumerate((original, copy))]
+            both = sides[0].unionByName(sides[1])
+            groups = both.groupBy("_id", "loaded_at", "digest", "digest_2").agg(F.sum("side").alias("copies"), F.count(F.lit(1)).alias("both"))
             copied = F.col("copies") > 0
             reports.append(
                 groups.agg(
