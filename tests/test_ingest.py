@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import json
+import os
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from marketlake.operators.responses import classify, outcome_counts, record_id, stage
 from marketlake.plans import ingest
+from marketlake.sources import sinks
 from marketlake.sources.sinks import read_back
 from tests.conftest import duckdb_rows, normalise, spark_rows
 
@@ -173,3 +176,16 @@ def test_feed_fanout_skips_unknown_and_repeated_feeds(spark, scratch_dir):
     wl.write.parquet(f"{scratch_dir}/watchlist.parquet")
     got = sorted(tuple(r) for r in ingest.feed_fanout(spark, scratch_dir).collect())
     assert got == [("AAA", "profile", None, None), ("AAA", "quotes", "2024-12-01", "2024-12-31")]
+
+
+def test_a_large_load_deals_its_folders_over_many_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(sinks, "SMALL_TABLE_ROWS", 100)
+    monkeypatch.setattr(sinks, "LOAD_TASK_ROWS", 100)
+    # Half of the rows are in one folder, the others in a folder each.
+    rows = spark.range(2000).selectExpr("id as response_id", "0 as pos", "if(id % 2 = 0, 'hot', string(id)) as run_id")
+    assert sinks.write_table(rows, f"{scratch_dir}/t", ["run_id"], most_rows=2000) == 2000
+    files = [(folder, name.split("-")[1]) for folder, _, names in os.walk(f"{scratch_dir}/t") for name in names if name.startswith("part-")]
+    by_task = Counter(task for folder, task in files if not folder.endswith("hot"))
+    assert len(by_task) >= 5 and max(by_task.values()) <= 300
+    assert 5 <= sum(folder.endswith("hot") for folder, _ in files) <= 20
+    assert spark.read.parquet(f"{scratch_dir}/t").count() == 2000
