@@ -83,7 +83,8 @@ def preview_collections(spark: SparkSession, root: str, tables: tuple[str, ...]
 def store_as(rows: DataFrame, path: str, storage: str) -> DataFrame:
     """Writes ``rows`` in the format named ``storage``, replacing ``path``; the copy as read back."""
     options = JSON_OPTIONS if storage == "json" else {}
-    rows.write.format(storage).options(**options).mode("overwrite").save(path)
+    packed = {"compression": "gzip"} if storage == "json" else {}  # text is several times as large as the other formats
+    rows.write.format(storage).options(**options, **packed).mode("overwrite").save(path)
     return rows.sparkSession.read.format(storage).options(**options).schema(rows.schema).load(path)
 
 
@@ -98,11 +99,11 @@ def _null_flags(schema: StructType, path: str = "") -> list[Column]:
 
 
 def row_digests(rows: DataFrame) -> DataFrame:
-    """Each row's ``_id``, ``loaded_at`` and 128 bits that stand for all its values.
+    """Each row's ``_id``, ``loaded_at`` and 64 bits that stand for all its values.
 
+    Rows are compared with those of their id alone, so 64 bits are enough to tell a changed one.
     Hashes pass over nulls, so the places of nulls are hashed too."""
-    values = [*rows.columns, *_null_flags(rows.schema)]
-    return rows.select("_id", "loaded_at", *(F.xxhash64(F.lit(seed), *values).alias(name) for seed, name in ((1, "digest"), (2, "digest_2"))))
+    return rows.select("_id", "loaded_at", F.xxhash64(*rows.columns, *_null_flags(rows.schema)).alias("digest"))
 
 
 def convert_storage_format(spark: SparkSession, root: str, formats: tuple[str, ...] = ("json", "orc"), tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
@@ -115,7 +116,7 @@ def convert_storage_format(spark: SparkSession, root: str, formats: tuple[str, .
             # Equal rows of both sides meet in one group and cancel out.
             sides = [row_digests(rows).withColumn("side", F.lit(side)) for side, rows in enumerate((original, copy))]
             both = sides[0].unionByName(sides[1])
-            groups = both.groupBy("_id", "loaded_at", "digest", "digest_2").agg(F.sum("side").alias("copies"), F.count(F.lit(1)).alias("both"))
+            groups = both.groupBy("_id", "loaded_at", "digest").agg(F.sum("side").alias("copies"), F.count(F.lit(1)).alias("both"))
             copied = F.col("copies") > 0
             reports.append(
                 groups.agg(
