@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlake.llm import byte_bpe, decontamination, language_id, language_model, license_scan, line_dedup, packing, simhash, token_counts, toxicity
-from marketlake.llm.sampling import bounded_sample
+from marketlake.llm.sampling import bounded_sample, likely_in
 
 # Made-up texts: null, empty, blank, repeated, very long, and without ASCII letters.
 ODD = [None, "", " \n\t ", "one", "one", "a" * 5000, "word " * 3000, "日本語 テキスト", "é è  ü", "<|endoftext|> x", "🙂\n\n🙃  !"]
@@ -223,6 +223,14 @@ def test_toxicity_is_learned_from_every_labelled_text(spark):
     assert caught[1] > 0.97 and caught[0] < 0.03
 
 
+def test_rows_without_a_partner_are_left_out_before_a_join(spark):
+    rows = spark.range(20_000).selectExpr("if(id = 5, null, id) as doc_id", "string(id) as text")
+    others = spark.range(0, 20_000, 4).selectExpr("int(id) as doc_id")
+    left = likely_in(rows, others, "doc_id")
+    assert left.columns == rows.columns and left.join(others, "doc_id").count() == 5000
+    assert left.count() < 5050 and likely_in(rows, others.limit(0), "doc_id").count() == 0
+
+
 def test_a_key_with_many_rows_does_not_fill_a_sample(spark):
     rows = spark.range(3000).selectExpr("if(id < 1000, -1, id) as doc_id", "string(id) as text")
     found = [r.doc_id for r in bounded_sample(rows, "doc_id", 500).collect()]
