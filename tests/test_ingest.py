@@ -189,3 +189,16 @@ def test_a_large_load_deals_its_folders_over_many_tasks(spark, scratch_dir, monk
     assert len(by_task) >= 5 and max(by_task.values()) <= 300
     assert 5 <= sum(folder.endswith("hot") for folder, _ in files) <= 20
     assert spark.read.parquet(f"{scratch_dir}/t").count() == 2000
+
+
+def test_responses_of_one_file_are_parsed_by_several_tasks(spark, scratch_dir):
+    # Made-up responses: 12 MB of bodies that shrink to one small file.
+    body = "concat('[', repeat('{\"ticker\": \"A\"}, ', 600), '{}]')"
+    made = spark.range(0, 1000, 1, 1).selectExpr(
+        "id as response_id", "'r' as run_id", "'quotes' as feed", "'A' as request_ticker", "string(null) as date_from",
+        "string(null) as date_to", "200 as status", "timestamp'2024-01-01' as fetched_at", f"{body} as body",
+    )
+    made.write.parquet(f"{scratch_dir}/feed_responses.parquet")
+    found = ingest.explode_responses(spark, scratch_dir)
+    tasks = found.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 1 and sum(r["count"] for r in tasks) == 601_000
